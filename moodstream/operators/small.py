@@ -1,0 +1,18 @@
+"""Broadcast hints for sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may hold and still be shipped to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast join for ``df`` when it has at most ``limit`` rows.
+
+    Larger sides are left to the planner, which then shuffles both sides.  The check
+    runs one cheap count over the (small, list-like) table.
+    """
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
