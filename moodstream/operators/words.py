@@ -69,3 +69,26 @@ def approx_vocabulary(words: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("tokens"),
         F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"),
     )
+
+
+def words_by_length(df: DataFrame, text_col: str, order: Sequence[str], chunk_seconds: int = 3600,
+                    time_col: str = "msg_ts") -> DataFrame:
+    """Words (case, punctuation and repeats kept) grouped by code-point length, joined by
+    single spaces in message ``order`` and then position: ``length, count, words``.
+
+    The text of a length is built in two ordered steps, first per ``chunk_seconds`` of
+    ``time_col`` (chunks are order-preserving because ``order`` starts with time), then
+    across chunks, so no task sorts all words of a common length at once.
+    """
+    pieces = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), " "), lambda t: t != "")
+    w = df.select(*order, F.posexplode(pieces).alias("position", "word"))
+    w = w.withColumn("length", F.length("word").cast("int")).withColumn(
+        "_chunk", F.floor(F.unix_micros(time_col) / (chunk_seconds * 1_000_000)).cast("bigint"))
+    item = F.struct(*[F.col(o) for o in order], F.col("position"), F.col("word"))
+    chunks = w.groupBy("length", "_chunk").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda s: s["word"]), " ").alias("_text"),
+        F.count(F.lit(1)).alias("_n"))
+    out = chunks.groupBy("length").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "_text"))), lambda s: s["_text"]), " ").alias("words"),
+        F.sum("_n").alias("count"))
+    return out.select("length", F.col("count").cast("bigint"), "words")

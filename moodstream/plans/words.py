@@ -76,3 +76,8 @@ def vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
 def approx_vocabulary_size(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Exact kept tokens and an estimate of distinct comment words."""
     return W.approx_vocabulary(W.kept_words(scored_comments(spark, root), "body", stop_words(spark, root)), rsd)
+
+
+def words_by_length(spark: SparkSession, root: str) -> DataFrame:
+    """Scored comment words grouped by length, in arrival order, case and repeats kept."""
+    return W.words_by_length(scored_comments(spark, root), "body", ("msg_ts", "topic_partition", "msg_offset"))
