@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,3 +14,16 @@ def table_path(root: str, name: str) -> str:
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` (a parquet file or folder ``<root>/<name>.parquet``)."""
     return spark.read.parquet(table_path(root, name))
+
+
+def stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` as a file stream: new parquet files in its folder become new rows."""
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path.replace("file:", "", 1)
+    if os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
