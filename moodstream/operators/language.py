@@ -29,3 +29,35 @@ def flag_english(df: DataFrame, text_col: str, min_ratio: float = 0.15) -> DataF
     n, ratio = function_word_share(F.col(text_col))
     return (df.withColumn("tokens", n.cast("int")).withColumn("ratio", ratio)
               .withColumn("english", (F.col("tokens") > 0) & F.coalesce(F.col("ratio") >= min_ratio, F.lit(False))))
+
+
+def language_model(train: DataFrame, text_col: str = "text", label_col: str = "lang", num_features: int = 1 << 18,
+                   smoothing: float = 0.5):
+    """Fit a multinomial naive Bayes language identifier on lower-cased words.
+
+    The tokenizer lower-cases and splits on whitespace runs, so case and surrounding
+    whitespace never change a prediction.  Returns a fitted ``PipelineModel`` whose
+    ``transform`` adds ``predicted`` (a training label).
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+
+    labels = StringIndexer(inputCol=label_col, outputCol="_label").fit(train)
+    stages = [
+        labels,
+        RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=r"[\s\p{Punct}]+", toLowercase=True, minTokenLength=1),
+        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
+        NaiveBayes(featuresCol="_tf", labelCol="_label", predictionCol="_pred", modelType="multinomial", smoothing=smoothing),
+        IndexToString(inputCol="_pred", outputCol="predicted", labels=labels.labels),
+    ]
+    return Pipeline(stages=stages).fit(train)
+
+
+def predict_language(model, df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``predicted`` to ``df`` (texts that are NULL are scored as empty)."""
+    scored = model.stages[1:]
+    from pyspark.ml import PipelineModel
+    prepared = df.withColumn(text_col, F.coalesce(F.col(text_col), F.lit("")))
+    out = PipelineModel(stages=scored).transform(prepared)
+    return out.drop("_words", "_tf", "rawPrediction", "probability", "_pred")

@@ -92,3 +92,11 @@ def words_by_length(df: DataFrame, text_col: str, order: Sequence[str], chunk_se
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "_text"))), lambda s: s["_text"]), " ").alias("words"),
         F.sum("_n").alias("count"))
     return out.select("length", F.col("count").cast("bigint"), "words")
+
+
+def running_totals(batch_counts: DataFrame, batch_col: str = "batch_id", keys: Sequence[str] = ("word",)) -> DataFrame:
+    """The change set of an upsert table of running counts: for each batch, every key
+    occurring in it with its total over that and all earlier batches.  The window is
+    per key, so no key's history is larger than its number of batches."""
+    upto = Window.partitionBy(*keys).orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
+    return batch_counts.withColumn("count", F.sum("count").over(upto).cast("bigint"))

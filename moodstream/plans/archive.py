@@ -59,3 +59,22 @@ def latest_comment_versions(spark: SparkSession, root: str) -> DataFrame:
     """One current row per comment id: the latest crawl, plus the number of versions."""
     a = load(spark, root, "comment_archive")
     return latest_per_key(a, "id", crawl_rank(a), VERSION_FIELDS).select("id", *[f for f in VERSION_FIELDS if f != "id"], "versions")
+
+
+def language_id_model(spark: SparkSession, root: str, holdout_mod: int = 5) -> DataFrame:
+    """Train a language identifier on the tagged documents (all but every
+    ``holdout_mod``-th doc_id), store it, tag every archive comment, and return the
+    held-out documents with their predicted language."""
+    from moodstream.operators.language import language_model, predict_language
+
+    docs = load(spark, root, "documents")
+    held = (F.col("doc_id") % holdout_mod) == 0
+    train = docs.where(~held & F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
+    model = language_model(train)
+    out = job_dir(spark, "language_id_model", table_path(root, "documents"))
+    model.write().overwrite().save(f"{out}/model")
+    comments = load(spark, root, "comment_archive").select(*ROW_KEY, "id", F.col("body").alias("text"))
+    predict_language(model, comments).select(*ROW_KEY, "id", F.col("predicted").alias("lang")).write.mode(
+        "overwrite").parquet(f"{out}/comment_languages")
+    test = docs.where(held & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
+    return predict_language(model, test).select("doc_id", "lang", "predicted")
