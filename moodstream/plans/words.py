@@ -81,3 +81,13 @@ def approx_vocabulary_size(spark: SparkSession, root: str, rsd: float = 0.01) ->
 def words_by_length(spark: SparkSession, root: str) -> DataFrame:
     """Scored comment words grouped by length, in arrival order, case and repeats kept."""
     return W.words_by_length(scored_comments(spark, root), "body", ("msg_ts", "topic_partition", "msg_offset"))
+
+
+def approx_top_words(spark: SparkSession, root: str, k: int = 30, eps: float = 0.001) -> DataFrame:
+    """The ``k`` most frequent comment words from bounded-memory summaries; estimated
+    counts are within ``eps`` times the kept tokens of the exact ones."""
+    from moodstream.operators.sketches import heavy_hitters
+
+    words = W.kept_words(scored_comments(spark, root), "body", stop_words(spark, root))
+    est = heavy_hitters(words, "word", eps).withColumnRenamed("item", "word")
+    return W.top_k(est, k, value="est_count").select("rank", "word", "est_count")
