@@ -36,7 +36,7 @@ def read_tweet_archive(spark: SparkSession, root: str) -> DataFrame:
     Each file is read whole so that line numbers are exact; archive files are small
     hourly chunks, so a file fits one task.
     """
-    files = spark.read.option("recursiveFileLookup", True).option("wholetext", True).text(root)
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("file_path"), "value")
     lines = files.select("file_path", F.posexplode(F.split("value", "\n")).alias("i", "line"))
     return lines.where(F.col("line") != "").select("file_path", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
