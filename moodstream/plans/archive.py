@@ -78,3 +78,20 @@ def language_id_model(spark: SparkSession, root: str, holdout_mod: int = 5) -> D
         "overwrite").parquet(f"{out}/comment_languages")
     test = docs.where(held & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     return predict_language(model, test).select("doc_id", "lang", "predicted")
+
+
+# Archive bodies without unusual characters in DuckDB SQL.
+STRIP_UNUSUAL_CHARACTERS_SQL = """SELECT source_file, line_no, id, regexp_replace(body, '[^\\x20-\\x7E\\t\\n\\r]', '', 'g') AS body_clean,
+  CAST(coalesce(length(body) - length(regexp_replace(body, '[^\\x20-\\x7E\\t\\n\\r]', '', 'g')), 0) AS INTEGER) AS removed
+FROM comment_archive"""
+
+# Current version of every archive comment in DuckDB SQL.
+LATEST_COMMENT_VERSIONS_SQL = """WITH r AS (
+  SELECT *, (regexp_full_match(coalesce(retrieved_on, ''), '[+-]?[0-9]+'),
+             CASE WHEN regexp_full_match(coalesce(retrieved_on, ''), '[+-]?[0-9]+') THEN CAST(retrieved_on AS HUGEINT) END,
+             source_file, line_no) AS rank FROM comment_archive)
+SELECT id, arg_max(author, rank) AS author, arg_max(created_utc, rank) AS created_utc, arg_max(link_id, rank) AS link_id,
+  arg_max(parent_id, rank) AS parent_id, arg_max(subreddit_id, rank) AS subreddit_id, arg_max(score, rank) AS score,
+  arg_max(edited, rank) AS edited, arg_max(body, rank) AS body, arg_max(retrieved_on, rank) AS retrieved_on,
+  arg_max(source_file, rank) AS source_file, arg_max(line_no, rank) AS line_no, count(*) AS versions
+FROM r GROUP BY id"""

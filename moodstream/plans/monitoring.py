@@ -73,3 +73,50 @@ def dedupe_tweet_archive(spark: SparkSession, root: str) -> DataFrame:
     ids = lines.where(is_object).withColumn("id_str", F.from_json("line", "id_str string")["id_str"])
     ids = ids.where(F.col("id_str").isNotNull() & (F.col("id_str") != ""))
     return first_per_key(ids, "id_str", ["file_path", "line_no"], ["line"]).select("id_str", "file_path", "line_no", "line", "copies")
+
+
+def _classify_sql(table: str, required: dict[str, tuple[str, ...]]) -> str:
+    cases = " ".join(f"WHEN '{t}' THEN [{', '.join(repr(k) for k in sorted(keys))}]" for t, keys in required.items())
+    return f"""SELECT *, CASE WHEN t IS NULL THEN 'not_utf8'
+    WHEN NOT json_valid(t) OR json_type(t) <> 'OBJECT' THEN 'not_json'
+    WHEN req IS NULL THEN 'unknown_topic'
+    WHEN len(list_filter(req, lambda k: NOT list_contains(json_keys(t), k))) > 0 THEN 'missing_keys' END AS reason,
+  CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+    THEN list_sort(list_filter(req, lambda k: NOT list_contains(json_keys(t), k))) ELSE [] END AS missing
+FROM (SELECT *, try(decode(payload)) AS t, CASE topic {cases} END AS req FROM {table})"""
+
+
+_RAW_REQUIRED = {M.COMMENTS_RAW: M.COMMENT_FIELDS, M.TWEETS_RAW: M.TWEET_FIELDS}
+
+# Quarantined raw messages in DuckDB SQL.
+MALFORMED_MESSAGES_SQL = f"""SELECT topic, topic_partition, msg_offset, reason,
+  CASE WHEN reason = 'missing_keys' THEN missing ELSE [] END AS missing
+FROM ({_classify_sql('raw_messages', _RAW_REQUIRED)}) WHERE reason IS NOT NULL"""
+
+# Raw messages per topic and outcome in DuckDB SQL.
+REJECT_SUMMARY_SQL = f"""SELECT topic, coalesce(reason, 'valid') AS outcome, count(*) AS messages
+FROM ({_classify_sql('raw_messages', _RAW_REQUIRED)}) GROUP BY 1, 2"""
+
+# Hourly load per stage and topic in DuckDB SQL.
+HOURLY_MESSAGE_VOLUME_SQL = f"""SELECT stage, topic, date_trunc('hour', msg_ts) AS hour, count(*) AS messages,
+  sum(octet_length(payload)) AS bytes, count(*) FILTER (WHERE reason IS NULL) AS valid
+FROM (SELECT 'raw' AS stage, * FROM ({_classify_sql('raw_messages', M.REQUIRED_KEYS)})
+      UNION ALL SELECT 'scored' AS stage, * FROM ({_classify_sql('scored_messages', M.REQUIRED_KEYS)}))
+GROUP BY 1, 2, 3"""
+
+# Rejected tweet archive lines in DuckDB SQL.
+TWEET_LINE_REJECTS_SQL = f"""SELECT file_path, line_no, reason, missing FROM (
+  SELECT file_path, line_no,
+    CASE WHEN NOT json_valid(line) OR json_type(line) <> 'OBJECT' THEN 'not_json'
+         WHEN len(list_filter(req, lambda k: NOT list_contains(json_keys(line), k))) > 0 THEN 'missing_keys' END AS reason,
+    CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+         THEN list_sort(list_filter(req, lambda k: NOT list_contains(json_keys(line), k))) ELSE [] END AS missing
+  FROM (SELECT *, [{', '.join(repr(k) for k in sorted(M.TWEET_FIELDS))}] AS req FROM tweet_lines))
+WHERE reason IS NOT NULL"""
+
+# One archive line per tweet id in DuckDB SQL.
+DEDUPE_TWEET_ARCHIVE_SQL = """SELECT id_str, arg_min(file_path, (file_path, line_no)) AS file_path,
+  arg_min(line_no, (file_path, line_no)) AS line_no, arg_min(line, (file_path, line_no)) AS line, count(*) AS copies
+FROM (SELECT *, line->>'$.id_str' AS id_str FROM tweet_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+      AND json_type(line, '$.id_str') = 'VARCHAR')
+WHERE id_str <> '' GROUP BY id_str"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodstream.functions.timefmt import digit_label, digits_only, utc_text
 from moodstream.operators import trend as TR
-from moodstream.plans.inputs import scored_comments, scored_tweets
+from moodstream.plans.inputs import VALID_SCORED_COMMENTS_SQL, scored_comments, scored_tweets
 
 ORDER = TR.ARRIVAL_ORDER
 
@@ -73,3 +73,15 @@ def latest_trend(spark: SparkSession, root: str, k: int = 20, n: int = 100) -> D
     top = trend.orderBy(F.col("label").desc_nulls_last(), F.col("window_id").desc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("label").desc_nulls_last(), F.col("window_id").desc()))
     return top.select(rank.cast("int").alias("rank"), "window_id", utc_text(F.col("label")).alias("time"), "neu", "neg", "pos")
+
+
+# Normalised shares per scored comment in DuckDB SQL.
+NORMALIZE_SHARES_SQL = f"""SELECT topic_partition, msg_offset, id,
+  CASE WHEN neg + neu + pos <> 0 THEN neg / (neg + neu + pos) END AS neg,
+  CASE WHEN neg + neu + pos <> 0 THEN neu / (neg + neu + pos) END AS neu,
+  CASE WHEN neg + neu + pos <> 0 THEN pos / (neg + neu + pos) END AS pos
+FROM ({VALID_SCORED_COMMENTS_SQL})"""
+
+# Trend points with a digits-only creation time in DuckDB SQL.
+NUMERIC_TIME_POINTS_SQL = f"""SELECT topic_partition, msg_offset, CASE WHEN created_utc <> '' THEN TRY_CAST(created_utc AS BIGINT) END AS label,
+  neg, neu, pos FROM ({VALID_SCORED_COMMENTS_SQL}) WHERE regexp_full_match(created_utc, '[0-9]*')"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from moodstream.operators import words as W
 from moodstream.operators.keywords import DEFAULT_TERMS, mentions_any
-from moodstream.plans.inputs import scored_comments, scored_tweets, stop_words
+from moodstream.plans.inputs import (STOP_WORDS_SQL, VALID_SCORED_COMMENTS_SQL, VALID_SCORED_TWEETS_SQL, scored_comments,
+                                   scored_tweets, stop_words)
 from moodstream.tables import load
 
 MESSAGE_KEY = ("topic_partition", "msg_offset")
@@ -91,3 +92,42 @@ def approx_top_words(spark: SparkSession, root: str, k: int = 30, eps: float = 0
     words = W.kept_words(scored_comments(spark, root), "body", stop_words(spark, root))
     est = heavy_hitters(words, "word", eps).withColumnRenamed("item", "word")
     return W.top_k(est, k, value="est_count").select("rank", "word", "est_count")
+
+
+def _kept_words_sql(source: str, text: str, extra: str = "") -> str:
+    return f"""WITH src AS ({source}),
+tok AS (SELECT {extra} unnest(string_split(lower(coalesce({text}, '')), ' ')) AS word FROM src)
+SELECT {extra} word FROM tok
+WHERE regexp_full_match(word, '[a-z]+') AND word NOT IN ({STOP_WORDS_SQL})"""
+
+
+# Comment word counts in DuckDB SQL.
+COMMENT_WORD_COUNTS_SQL = f"""SELECT word, count(*) AS count FROM (
+{_kept_words_sql(VALID_SCORED_COMMENTS_SQL, "body")}) GROUP BY word"""
+
+# English tweet word counts in DuckDB SQL.
+TWEET_WORD_COUNTS_SQL = f"""SELECT word, count(*) AS count FROM (
+{_kept_words_sql(VALID_SCORED_TWEETS_SQL + " AND t->>'$.lang' = 'en'", "text")}) GROUP BY word"""
+
+# Word counts per community in DuckDB SQL.
+COMMUNITY_WORD_COUNTS_SQL = f"""SELECT subreddit_id, word, count(*) AS count FROM (
+{_kept_words_sql(VALID_SCORED_COMMENTS_SQL, "body", "coalesce(subreddit_id, '') AS subreddit_id,")})
+GROUP BY subreddit_id, word"""
+
+# The 30 most frequent comment words in DuckDB SQL.
+TOP_WORDS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY count DESC, word DESC) AS INTEGER) AS rank, word, count
+FROM ({COMMENT_WORD_COUNTS_SQL}) ORDER BY count DESC, word DESC LIMIT 30"""
+
+# The top comment words with display buckets in DuckDB SQL.
+RANK_BUCKETS_SQL = f"SELECT rank, word, count, CAST(floor(rank / 4) + 1 AS INTEGER) AS bucket FROM ({TOP_WORDS_SQL})"
+
+# The 30 most frequent words of English documents in DuckDB SQL.
+DOCUMENT_TOP_WORDS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY count DESC, word DESC) AS INTEGER) AS rank, word, count
+FROM (SELECT word, count(*) AS count FROM (
+{_kept_words_sql("SELECT text FROM documents WHERE lang = 'en'", "text")}) GROUP BY word)
+ORDER BY count DESC, word DESC LIMIT 30"""
+
+# Exact vocabulary size of the comment words in DuckDB SQL.
+VOCABULARY_SIZE_SQL = f"""SELECT (SELECT count(*) FROM ({VALID_SCORED_COMMENTS_SQL})) AS messages,
+  (SELECT count(*) FROM ({_kept_words_sql(VALID_SCORED_COMMENTS_SQL, "body")})) AS tokens,
+  (SELECT count(DISTINCT word) FROM ({_kept_words_sql(VALID_SCORED_COMMENTS_SQL, "body")})) AS words"""
