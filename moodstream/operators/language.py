@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.text import ascii_whitespace_tokens
+from moodstream.functions.text import ASCII_PUNCT
 
 # Common English function words whose share marks a text as English.
 FUNCTION_WORDS = (
@@ -14,21 +14,32 @@ FUNCTION_WORDS = (
 ).split()
 
 
+# Outer punctuation of whitespace-separated tokens: at the text's ends or next to whitespace.
+_OUTER_PUNCT = rf"(?:\A|(?<=\s))[{ASCII_PUNCT}]+|[{ASCII_PUNCT}]+(?=\s|\z)"
+
+
 def function_word_share(text: Column) -> tuple[Column, Column]:
     """``(tokens, ratio)``: token count and share of function-word tokens (NULL ratio
-    for no tokens)."""
-    toks = ascii_whitespace_tokens(text)
-    words = F.array(*[F.lit(w) for w in FUNCTION_WORDS])
-    n = F.size(toks)
-    hits = F.size(F.filter(toks, lambda t: F.array_contains(words, t)))
-    return n, F.try_divide(hits.cast("double"), n.cast("double"))
+    for no tokens).
+
+    Tokens are the lower-cased text split on runs of ASCII whitespace with outer ASCII
+    punctuation removed (stripped from the whole text at once).  One ``aggregate`` pass
+    over the tokens counts both numbers, so the token array is built once per row.
+    """
+    clean = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _OUTER_PUNCT, "")
+    toks = F.filter(F.split(clean, r"\s+"), lambda t: t != "")
+    zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("h"))
+    counts = F.aggregate(toks, zero, lambda acc, t: F.struct(
+        (acc["n"] + 1).alias("n"), (acc["h"] + t.isin(FUNCTION_WORDS).cast("int")).alias("h")))
+    return counts["n"], F.try_divide(counts["h"].cast("double"), counts["n"].cast("double"))
 
 
 def flag_english(df: DataFrame, text_col: str, min_ratio: float = 0.15) -> DataFrame:
     """Add ``tokens``, ``ratio`` and ``english`` (a token and ratio >= min_ratio)."""
     n, ratio = function_word_share(F.col(text_col))
-    return (df.withColumn("tokens", n.cast("int")).withColumn("ratio", ratio)
-              .withColumn("english", (F.col("tokens") > 0) & F.coalesce(F.col("ratio") >= min_ratio, F.lit(False))))
+    out = df.withColumn("_fw", F.struct(n.alias("n"), ratio.alias("r")))
+    out = out.withColumn("tokens", F.col("_fw.n").cast("int")).withColumn("ratio", F.col("_fw.r")).drop("_fw")
+    return out.withColumn("english", (F.col("tokens") > 0) & F.coalesce(F.col("ratio") >= min_ratio, F.lit(False)))
 
 
 def language_model(train: DataFrame, text_col: str = "text", label_col: str = "lang", num_features: int = 1 << 18,
