@@ -101,3 +101,20 @@ def read_topic(spark: SparkSession, source: str, topic: str, start: str = "earli
             "overwrite").parquet(commits + ".next")
         spark.read.parquet(commits + ".next").write.mode("overwrite").parquet(commits)
     return out
+
+
+def write_topic(df: DataFrame, target: str, batch_id: int | None = None) -> None:
+    """Publish topic rows (``topic``, ``payload`` and optional ``msg_key``) to Kafka
+    (``kafka://host:port``) or to a topic folder.
+
+    In a folder, rows keep their partition and offset columns; with ``batch_id`` they go
+    to their own ``batch_id=N`` sub-folder, replaced if the batch is written again.
+    Kafka delivery is at-least-once, as the connector gives it.
+    """
+    if target.startswith("kafka://"):
+        key = F.col("msg_key") if "msg_key" in df.columns else F.lit(None).cast("binary")
+        (df.select(F.col("topic"), key.alias("key"), F.col("payload").alias("value")).write.format("kafka")
+           .option("kafka.bootstrap.servers", target[len("kafka://"):]).save())
+        return
+    path = target if batch_id is None else f"{target}/batch_id={batch_id}"
+    df.write.mode("overwrite" if batch_id is not None else "append").parquet(path)
