@@ -182,3 +182,11 @@ def replay_tweet_archive(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "replay_tweet_archive", table_path(root, "tweet_lines"))
     J.run_to_end([R.replay_tweets(spark, stream(spark, root, "tweet_lines"), out)])
     return R.decoded(spark, out, ("file_path", "line_no"), M.TWEET_FIELDS)
+
+
+def dedupe_resent_messages(spark: SparkSession, root: str, horizon_seconds: int = 600) -> DataFrame:
+    """Raw topic messages without copies resent within ``horizon_seconds``, as a
+    streaming job writing a deduplicated table."""
+    out = job_dir(spark, f"dedupe_resent_messages_{horizon_seconds}", _raw(root))
+    J.run_to_end([J.dedupe_stream(spark, _raw(root), out, horizon_seconds)])
+    return sinks.read_appended(spark, out, "topic string, topic_partition int, msg_offset bigint, msg_ts timestamp, payload binary")

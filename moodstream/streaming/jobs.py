@@ -23,7 +23,7 @@ from moodstream.operators import words as W
 from moodstream.operators.sentiment import score_text
 from moodstream.sources.topics import topic_stream
 from moodstream.streaming import sinks
-from moodstream.streaming.state import STATE_SCHEMA, count_window_fold, time_window_fold
+from moodstream.streaming.state import DEDUPE_STATE_SCHEMA, STATE_SCHEMA, count_window_fold, resend_filter, time_window_fold
 
 ARRIVAL = ["msg_ts", "topic_partition", "msg_offset"]
 NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -254,3 +254,28 @@ def enrich_stream(spark: SparkSession, source: str, topic: str, out: str, lexico
         sinks.write_batch(published, f"{out}/topic", batch_id)
 
     return _start(stream.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
+
+
+# ---------------------------------------------------------------- resend dedupe
+
+def dedupe_stream(spark: SparkSession, source: str, out: str, horizon_seconds: int = 600, trigger: dict | None = None,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the messages of a topic stream that are not resent copies to ``out``.
+
+    Copies are grouped by topic and the SHA-256 of the payload bytes.  A copy at most
+    ``horizon_seconds`` after the previous copy is dropped; state keeps one timestamp per
+    payload and expires one horizon after its last copy, with the watermark one horizon
+    behind the newest message.
+    """
+    stream = topic_stream(spark, source, None, max_files_per_trigger)
+    keyed = (stream.select("topic", "topic_partition", "msg_offset", "msg_ts", "payload")
+             .withWatermark("msg_ts", f"{horizon_seconds} seconds")
+             .withColumn("_digest", F.sha2(F.col("payload"), 256)).withColumn("_us", F.unix_micros("msg_ts")))
+    schema = "topic string, topic_partition int, msg_offset long, msg_ts timestamp, payload binary"
+    kept = keyed.groupBy("topic", "_digest").applyInPandasWithState(
+        resend_filter(horizon_seconds * 1_000_000), schema, DEDUPE_STATE_SCHEMA, "append", "EventTimeTimeout")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(df, out, batch_id)
+
+    return _start(kept.writeStream.outputMode("append").foreachBatch(batch), f"{out}/_checkpoint", trigger)

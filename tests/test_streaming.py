@@ -140,3 +140,16 @@ def test_time_window_points_match_batch_windows(spark, sf001):
     got = TR.time_window_trend(pts, "msg_ts", 3600).count()
     hours = pts.select((F.floor(F.unix_seconds("msg_ts") / 3600)).alias("h")).distinct().count()
     assert got == hours
+
+
+def test_dedupe_stream_equals_batch(spark, sf001, tmp_path):
+    from moodstream.plans import monitoring
+    folder = str(tmp_path / "raw")
+    split_topic(f"{sf001}/raw_messages.parquet", folder, 3)
+    out = str(tmp_path / "dedupe")
+    J.run_to_end([J.dedupe_stream(spark, folder, out, 600, max_files_per_trigger=1)])
+    got = {(r.topic, r.topic_partition, r.msg_offset) for r in sinks.read_appended(spark, out).collect()}
+    want = {(r.topic, r.topic_partition, r.msg_offset) for r in monitoring.dedupe_resent_messages(spark, sf001).collect()}
+    assert got == want
+    J.run_to_end([J.dedupe_stream(spark, folder, out, 600, max_files_per_trigger=1)])
+    assert sinks.read_appended(spark, out).count() == len(want)
