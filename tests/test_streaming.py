@@ -153,3 +153,64 @@ def test_dedupe_stream_equals_batch(spark, sf001, tmp_path):
     assert got == want
     J.run_to_end([J.dedupe_stream(spark, folder, out, 600, max_files_per_trigger=1)])
     assert sinks.read_appended(spark, out).count() == len(want)
+
+
+def test_archive_daily_folders_hold_their_days(spark, sf001, tmp_path):
+    import datetime as dt
+    import glob
+    folder = str(tmp_path / "raw")
+    split_topic(f"{sf001}/raw_messages.parquet", folder, 2)
+    out = str(tmp_path / "daily")
+    J.run_to_end([J.archive_daily(spark, folder, M.TWEETS_RAW, out, max_files_per_trigger=1)])
+    J.run_to_end([J.archive_daily(spark, folder, M.TWEETS_RAW, out, max_files_per_trigger=1)])
+    index = sinks.read_appended(spark, f"{out}/index").collect()
+    raw = [r for r in pq.read_table(f"{sf001}/raw_messages.parquet").to_pylist() if r["topic"] == M.TWEETS_RAW]
+    from tests import brute
+    valid = {(r["topic_partition"], r["msg_offset"]): r for r in raw
+             if brute.classify(brute.TWEET, r["payload"])[0] is None}
+    assert {(r.topic_partition, r.msg_offset) for r in index} == set(valid) and len(index) == len(valid)
+    for day_dir in glob.glob(f"{out}/lines/day=*"):
+        day = day_dir.rsplit("=", 1)[1]
+        lines = [ln for f in glob.glob(f"{day_dir}/*/*.txt") for ln in open(f, encoding="utf-8").read().splitlines()]
+        want = [r["payload"].decode() for r in valid.values()
+                if r["msg_ts"].astimezone(dt.timezone.utc).strftime("%Y%m%d") == day]
+        assert sorted(lines) == sorted(want)
+
+
+def test_replay_round_trip_and_resume(spark, sf001, tmp_path):
+    from moodstream.sources.archives import normalized_comments
+    from moodstream.streaming import replay as R
+    from moodstream.tables import stream
+    out = str(tmp_path / "replay")
+    J.run_to_end([R.replay_comments(spark, stream(spark, sf001, "comment_archive"), out)])
+    J.run_to_end([R.replay_comments(spark, stream(spark, sf001, "comment_archive"), out)])
+    got = R.decoded(spark, out, ("source_file", "line_no"), M.COMMENT_FIELDS)
+    want = normalized_comments(spark.read.parquet(f"{sf001}/comment_archive.parquet"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    published = sinks.read_appended(spark, f"{out}/topic")
+    sample = published.select(F.col("payload").cast("string").alias("p")).first().p
+    import json
+    assert sorted(json.loads(sample)) == sorted(M.COMMENT_FIELDS)
+    assert "\n" not in "".join(r.body for r in got.select("body").collect())
+
+
+def test_enrich_keeps_record_bytes_and_adds_sentiment(spark, sf001, tmp_path):
+    import json
+    out = str(tmp_path / "enrich")
+    lex = spark.read.parquet(f"{sf001}/lexicon.parquet")
+    mods = spark.read.parquet(f"{sf001}/modifier_words.parquet")
+    J.run_to_end([J.enrich_stream(spark, f"{sf001}/raw_messages.parquet", M.COMMENTS_RAW, out, lex, mods)])
+    pub = {(r.topic_partition, r.msg_offset): r for r in sinks.read_appended(spark, f"{out}/topic").collect()}
+    raw = {(r["topic_partition"], r["msg_offset"]): r for r in pq.read_table(f"{sf001}/raw_messages.parquet").to_pylist()
+           if r["topic"] == M.COMMENTS_RAW}
+    from tests import brute
+    valid = {k for k, r in raw.items() if brute.classify(brute.COMMENT, r["payload"])[0] is None}
+    assert set(pub) == valid
+    for k in list(valid)[:50]:
+        before = json.loads(raw[k]["payload"])
+        after = json.loads(bytes(pub[k].payload))
+        assert pub[k].topic == M.COMMENTS_SCORED
+        assert {a: b for a, b in after.items() if a != "sentiment"} == before
+        assert set(after["sentiment"]) == {"neg", "neu", "pos", "compound"}
+        assert -1 <= after["sentiment"]["compound"] <= 1
