@@ -38,14 +38,6 @@ def strip_unusual(text: Column) -> Column:
     return F.regexp_replace(text, UNUSUAL_CHARS, "")
 
 
-def ascii_whitespace_tokens(text: Column) -> Column:
-    """Lower-cased tokens split on runs of ASCII whitespace, outer ASCII punctuation
-    removed, empty results dropped."""
-    pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t\n\r\f\x0B]+")
-    trimmed = F.transform(pieces, lambda t: F.regexp_replace(t, f"^[{ASCII_PUNCT}]+|[{ASCII_PUNCT}]+$", ""))
-    return F.filter(trimmed, lambda t: t != "")
-
-
 def alnum_words(text: Column) -> Column:
     """Maximal runs of ASCII letters and digits, lower-cased."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"([a-z0-9]+)"), 1)

@@ -80,15 +80,20 @@ def score_text(df: DataFrame, text_col: str, keys: Sequence[str], lexicon: DataF
     is_caps = (F.upper("raw") == F.col("raw")) & (F.lower("raw") != F.col("raw"))
     t = t.withColumn("_caps", is_caps)
 
-    whole = Window.partitionBy(*keys)
+    # All window columns in one projection: one sort by (message, position) serves both
+    # the whole-message aggregates and the look-back of three tokens.
     ordered = Window.partitionBy(*keys).orderBy("pos")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     real = F.col("raw").isNotNull()
-    t = t.withColumn("_n", F.count(F.when(real, 1)).over(whole)).withColumn(
-        "_ncaps", F.count(F.when(real & F.col("_caps"), 1)).over(whole)).withColumn(
-        "_but", F.min(F.when(F.col("kind") == "contrast", F.col("pos"))).over(whole)).withColumn(
-        "_but_w", F.max(F.when(F.col("kind") == "contrast", F.col("weight"))).over(whole))
+    context = [
+        F.count(F.when(real, 1)).over(whole).alias("_n"),
+        F.count(F.when(real & F.col("_caps"), 1)).over(whole).alias("_ncaps"),
+        F.min(F.when(F.col("kind") == "contrast", F.col("pos"))).over(whole).alias("_but"),
+        F.max(F.when(F.col("kind") == "contrast", F.col("weight"))).over(whole).alias("_but_w"),
+    ]
     for d in (1, 2, 3):
-        t = t.withColumn(f"_k{d}", F.lag("kind", d).over(ordered)).withColumn(f"_w{d}", F.lag("weight", d).over(ordered))
+        context += [F.lag("kind", d).over(ordered).alias(f"_k{d}"), F.lag("weight", d).over(ordered).alias(f"_w{d}")]
+    t = t.select("*", *context)
 
     # Each rule reads the previous rule's column, so no step re-inlines the ones before it.
     v = F.col("_v")

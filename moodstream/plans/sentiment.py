@@ -15,8 +15,8 @@ def score_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Our lexicon-and-rule scores for each valid scored comment's body:
     ``topic_partition, msg_offset, id, neg, neu, pos, compound``."""
     comments = scored_comments(spark, root).select(*KEY, "id", "body")
-    scores = score_text(comments, "body", KEY, load(spark, root, "lexicon"), load(spark, root, "modifier_words"))
-    return comments.select(*KEY, "id").join(scores, list(KEY)).select(*KEY, "id", "neg", "neu", "pos", "compound")
+    # The id rides along as a key, so the scores need no join back to the messages.
+    return score_text(comments, "body", [*KEY, "id"], load(spark, root, "lexicon"), load(spark, root, "modifier_words"))
 
 
 def score_agreement(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from moodstream.operators import words as W
 from moodstream.operators.sentiment import score_text
 from moodstream.sources.topics import topic_stream
 from moodstream.streaming import sinks
-from moodstream.streaming.state import DEDUPE_STATE_SCHEMA, STATE_SCHEMA, count_window_fold, resend_filter, time_window_fold
+from moodstream.streaming.state import STATE_SCHEMA, count_window_fold, time_window_fold
 
 ARRIVAL = ["msg_ts", "topic_partition", "msg_offset"]
 NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -262,20 +262,37 @@ def dedupe_stream(spark: SparkSession, source: str, out: str, horizon_seconds: i
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the messages of a topic stream that are not resent copies to ``out``.
 
-    Copies are grouped by topic and the SHA-256 of the payload bytes.  A copy at most
-    ``horizon_seconds`` after the previous copy is dropped; state keeps one timestamp per
-    payload and expires one horizon after its last copy, with the watermark one horizon
-    behind the newest message.
+    Copies are identified by topic and the SHA-256 of the payload bytes.  Each
+    micro-batch is deduplicated with ``drop_resent`` together with the remembered copies:
+    a state table ``out/_state/batch_id=N`` holding, per payload digest, the time of its
+    last copy, kept only while it is within one horizon of the newest message.  Batch
+    N reads the state of batch N-1, so a replayed batch rewrites the same output and
+    state.  Everything is aggregation and joins; memory is bounded by the horizon.
     """
-    stream = topic_stream(spark, source, None, max_files_per_trigger)
-    keyed = (stream.select("topic", "topic_partition", "msg_offset", "msg_ts", "payload")
-             .withWatermark("msg_ts", f"{horizon_seconds} seconds")
-             .withColumn("_digest", F.sha2(F.col("payload"), 256)).withColumn("_us", F.unix_micros("msg_ts")))
-    schema = "topic string, topic_partition int, msg_offset long, msg_ts timestamp, payload binary"
-    kept = keyed.groupBy("topic", "_digest").applyInPandasWithState(
-        resend_filter(horizon_seconds * 1_000_000), schema, DEDUPE_STATE_SCHEMA, "append", "EventTimeTimeout")
+    from moodstream.operators.dedupe import drop_resent
+
+    stream = topic_stream(spark, source, None, max_files_per_trigger).select(
+        "topic", "topic_partition", "msg_offset", "msg_ts", "payload")
+    state_root = f"{out}/_state"
+    state_schema = "topic string, _digest string, msg_ts timestamp"
+    h = horizon_seconds * 1_000_000
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(df, out, batch_id)
+        rows = df.withColumn("_digest", F.sha2(F.col("payload"), 256)).persist()
+        try:
+            prev = spark.read.parquet(f"{state_root}/batch_id={batch_id - 1}")
+        except Exception:
+            prev = spark.createDataFrame([], state_schema)
+        remembered = prev.select("topic", "_digest", F.lit(-1).alias("topic_partition"),
+                                 F.lit(-1).cast("long").alias("msg_offset"), "msg_ts")
+        candidates = rows.select("topic", "_digest", "topic_partition", "msg_offset", "msg_ts").unionByName(remembered)
+        kept = drop_resent(candidates, horizon_seconds, group=("topic", "_digest")).where(F.col("topic_partition") >= 0)
+        out_rows = rows.join(kept.select("topic", "topic_partition", "msg_offset"), ["topic", "topic_partition", "msg_offset"])
+        sinks.write_batch(out_rows.select("topic", "topic_partition", "msg_offset", "msg_ts", "payload"), out, batch_id)
+        newest = candidates.agg(F.max("msg_ts").alias("_newest"))
+        last = candidates.groupBy("topic", "_digest").agg(F.max("msg_ts").alias("msg_ts"))
+        fresh = last.join(F.broadcast(newest), F.unix_micros("msg_ts") >= F.unix_micros("_newest") - h).drop("_newest")
+        fresh.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        rows.unpersist()
 
-    return _start(kept.writeStream.outputMode("append").foreachBatch(batch), f"{out}/_checkpoint", trigger)
+    return _start(stream.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)

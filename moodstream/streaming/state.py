@@ -84,30 +84,3 @@ def time_window_fold(alpha: float = 0.05):
         yield pd.DataFrame([], columns=cols)
 
     return fold
-
-
-DEDUPE_STATE_SCHEMA = "last_us long"
-
-
-def resend_filter(horizon_us: int):
-    """A state function over groups of identical payloads: drop a message whose previous
-    copy (kept or dropped) is at most ``horizon_us`` microseconds older; remember only
-    the last copy's time, until the event-time timeout one horizon later."""
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        cols = ["topic", "topic_partition", "msg_offset", "msg_ts", "payload"]
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame([], columns=cols)
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["_us", "topic_partition", "msg_offset"], kind="stable")
-        us = rows["_us"].astype("int64").to_numpy()
-        prev = pd.Series(us).shift(1).to_numpy()
-        if state.exists:
-            prev[0] = state.get[0]
-        keep = ~((us - prev) <= horizon_us)
-        state.update((int(us[-1]),))
-        state.setTimeoutTimestamp(int(us[-1] // 1000 + horizon_us // 1000))
-        yield rows.loc[keep, cols]
-
-    return run
