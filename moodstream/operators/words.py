@@ -71,21 +71,25 @@ def approx_vocabulary(words: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def words_by_length(df: DataFrame, text_col: str, order: Sequence[str], chunk_seconds: int = 3600,
-                    time_col: str = "msg_ts") -> DataFrame:
+def words_by_length(df: DataFrame, text_col: str, order: Sequence[str], chunk_words: int = 10_000) -> DataFrame:
     """Words (case, punctuation and repeats kept) grouped by code-point length, joined by
     single spaces in message ``order`` and then position: ``length, count, words``.
 
-    The text of a length is built in two ordered steps, first per ``chunk_seconds`` of
-    ``time_col`` (chunks are order-preserving because ``order`` starts with time), then
-    across chunks, so no task sorts all words of a common length at once.
+    Words get their position within their length from ``ordered_index`` (range
+    partitioned, so a common length spreads over many tasks), and are joined in chunks
+    of ``chunk_words`` consecutive words; only the chunk texts of a length are put
+    together at the end.  That last step is the result row itself, which holds every
+    word of the length.
     """
+    from moodstream.operators.sequence import ordered_index
+
     pieces = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), " "), lambda t: t != "")
     w = df.select(*order, F.posexplode(pieces).alias("position", "word"))
-    w = w.withColumn("length", F.length("word").cast("int")).withColumn(
-        "_chunk", F.floor(F.unix_micros(time_col) / (chunk_seconds * 1_000_000)).cast("bigint"))
-    item = F.struct(*[F.col(o) for o in order], F.col("position"), F.col("word"))
-    chunks = w.groupBy("length", "_chunk").agg(
+    w = w.withColumn("length", F.length("word").cast("int"))
+    idx = ordered_index(w, [*order, "position"], ["length"])
+    idx = idx.withColumn("_chunk", F.floor(F.col("_idx") / chunk_words).cast("bigint"))
+    item = F.struct(F.col("_idx"), F.col("word"))
+    chunks = idx.groupBy("length", "_chunk").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda s: s["word"]), " ").alias("_text"),
         F.count(F.lit(1)).alias("_n"))
     out = chunks.groupBy("length").agg(

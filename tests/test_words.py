@@ -95,5 +95,16 @@ def test_words_by_length_keeps_every_word_in_order(spark):
     rows = [("2018-01-01 00:00:02", 0, 2, "bb a"), ("2018-01-01 00:00:01", 1, 1, "A  cc b"), ("2018-01-01 05:00:00", 0, 3, None)]
     df = spark.createDataFrame(rows, "ts string, topic_partition int, msg_offset bigint, body string").withColumn(
         "msg_ts", F.col("ts").cast("timestamp"))
-    got = {r.length: (r["count"], r.words) for r in W.words_by_length(df, "body", ("msg_ts", "topic_partition", "msg_offset"), chunk_seconds=1).collect()}
+    got = {r.length: (r["count"], r.words) for r in W.words_by_length(df, "body", ("msg_ts", "topic_partition", "msg_offset"), chunk_words=1).collect()}
     assert got == {1: (3, "A b a"), 2: (2, "cc bb")}
+
+
+def test_words_by_length_matches_brute_force(spark, sf001):
+    rows = sorted(brute.valid(sf001, "scored_messages", "comments.scored"), key=brute.arrival)
+    groups = {}
+    for r in rows:
+        for w in (r["rec"]["body"] or "").split(" "):
+            if w:
+                groups.setdefault(len(w), []).append(w)
+    got = {r.length: (r["count"], r.words) for r in P.words_by_length(spark, sf001).collect()}
+    assert got == {k: (len(v), " ".join(v)) for k, v in groups.items()}
