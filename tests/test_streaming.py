@@ -214,3 +214,29 @@ def test_enrich_keeps_record_bytes_and_adds_sentiment(spark, sf001, tmp_path):
         assert {a: b for a, b in after.items() if a != "sentiment"} == before
         assert set(after["sentiment"]) == {"neg", "neu", "pos", "compound"}
         assert -1 <= after["sentiment"]["compound"] <= 1
+
+
+def test_time_window_stream_equals_batch_for_closed_windows(spark, sf001, topic_dir, tmp_path):
+    out = str(tmp_path / "tw")
+    valid = M.valid_records(topic_stream(spark, topic_dir, M.TWEETS_SCORED, 1), M.TWEETS_SCORED).where(F.col("lang") == "en")
+    points = valid.select(*J.ARRIVAL, F.unix_seconds("msg_ts").alias("label"), "neg", "neu", "pos")
+    J.run_to_end([J.time_window_trend_stream(spark, points, "msg_ts", out, seconds=5, delay="10 seconds")])
+    got = {r.window_id: r for r in sinks.read_appended(spark, out).collect()}
+    want = {r.window_id: r for r in PT.tweet_time_trend(spark, sf001).collect()}
+    assert got and set(got) <= set(want)
+    # Every window but the ones still open behind the final watermark has been emitted.
+    assert len(want) - len(got) <= 2
+    for w, r in got.items():
+        assert r.label == want[w].label
+        assert all(abs(a - b) < 1e-12 for a, b in zip(r[2:], want[w][2:]) if a is not None)
+
+
+def test_dashboard_snapshot_reads_serving_tables(spark, sf001):
+    from moodstream.plans import streams
+    from moodstream.plans import summaries
+    snap = streams.dashboard_snapshot(spark, sf001).first()
+    top = PW.top_words(spark, sf001).collect()
+    assert [(w.word, w["count"]) for w in snap.words] == [(r.word, r["count"]) for r in top]
+    assert [w.bucket for w in snap.words][:4] == [1, 1, 1, 2]
+    assert snap.stats.messages == summaries.processing_stats(spark, sf001).first().messages
+    assert len(snap.trend) == min(20, PT.count_window_trend(spark, sf001).count())

@@ -127,3 +127,39 @@ def test_normalize_shares_law(spark, sf001):
     for r in P.normalize_shares(spark, sf001).collect():
         if r.neg is not None:
             assert math.isclose(r.neg + r.neu + r.pos, 1.0, rel_tol=1e-12)
+
+
+def test_thread_ewma_matches_fold(spark, sf001):
+    groups = {}
+    for r in brute.valid(sf001, "scored_messages", "comments.scored"):
+        groups.setdefault(r["rec"]["link_id"] or "", []).append((brute.arrival(r), r["rec"]["created_utc"], brute.shares(r["rec"])[:3]))
+    got = {r.link_id: r for r in P.thread_sentiment_ewma(spark, sf001).collect()}
+    assert got.keys() == groups.keys()
+    for k, rows in groups.items():
+        rows.sort()
+        e = brute.fold([x[2] for x in rows])
+        assert (got[k].rows, got[k].label) == (len(rows), rows[-1][1])
+        assert all(_close(a, b) for a, b in zip([got[k].neg, got[k].neu, got[k].pos], e))
+
+
+def test_community_and_comment_time_trends_match_fold(spark, sf001):
+    expected = {}
+    for k, pts in _points(sf001, "subreddit_id").items():
+        for w, v in _expected_windows(pts, 100).items():
+            expected[(k, w)] = v
+    got = {(r.subreddit_id, r.window_id): (r.label, [r.neg, r.neu, r.pos]) for r in P.community_count_window_trend(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k][0] == v[0] and all(_close(a, b) for a, b in zip(got[k][1], v[1])) for k, v in expected.items())
+    windows = {}
+    for r in brute.valid(sf001, "scored_messages", "comments.scored"):
+        c = r["rec"]["created_utc"]
+        if isinstance(c, str) and c.isascii() and (c == "" or c.isdigit()):
+            secs = int(r["msg_ts"].replace(tzinfo=dt.timezone.utc).timestamp() // 1)
+            windows.setdefault(secs // 5 * 5, []).append((brute.arrival(r), int(c) if c else None, brute.shares(r["rec"])[:3]))
+    got = {r.window_id: r for r in P.comment_time_trend(spark, sf001).collect()}
+    assert got.keys() == windows.keys()
+    for w, rows in windows.items():
+        rows.sort()
+        vals = brute.normalised(brute.fold([x[2] for x in rows]))
+        assert got[w].label == rows[-1][1]
+        assert all(_close(a, b) for a, b in zip([got[w].neg, got[w].neu, got[w].pos], vals))
