@@ -131,3 +131,18 @@ ORDER BY count DESC, word DESC LIMIT 30"""
 VOCABULARY_SIZE_SQL = f"""SELECT (SELECT count(*) FROM ({VALID_SCORED_COMMENTS_SQL})) AS messages,
   (SELECT count(*) FROM ({_kept_words_sql(VALID_SCORED_COMMENTS_SQL, "body")})) AS tokens,
   (SELECT count(DISTINCT word) FROM ({_kept_words_sql(VALID_SCORED_COMMENTS_SQL, "body")})) AS words"""
+
+
+def thread_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts per discussion thread (``link_id``; null is ''), so a busy pinned
+    thread's word cloud can be drawn apart from the rest.  Partial counts per task
+    combine a hot thread's words before the shuffle."""
+    comments = scored_comments(spark, root).withColumn("link_id", F.coalesce("link_id", F.lit("")))
+    words = W.kept_words(comments, "body", stop_words(spark, root), keep=["link_id"])
+    return W.word_counts(words, ["link_id"])
+
+
+# Word counts per thread in DuckDB SQL.
+THREAD_WORD_COUNTS_SQL = f"""SELECT link_id, word, count(*) AS count FROM (
+{_kept_words_sql(VALID_SCORED_COMMENTS_SQL, "body", "coalesce(link_id, '') AS link_id,")})
+GROUP BY link_id, word"""
