@@ -26,3 +26,17 @@ def test_top_influential_order(spark, sf001):
     scores = sorted(((-r.influence, r.id_str) for r in P.influence_score(spark, sf001).collect()))[:10]
     assert [r.id_str for r in top] == [s[1] for s in scores]
     assert [r.rank for r in top] == list(range(1, 11))
+
+
+def test_keyword_tweet_word_counts_match_brute_force(spark, sf001):
+    from collections import Counter
+
+    from moodstream.plans import words as PW
+    stops = brute.stop_set(sf001)
+    want = Counter()
+    for r in brute.valid(sf001, "scored_messages", "tweets.scored"):
+        text = r["rec"]["text"] or ""
+        if r["rec"]["lang"] == "en" and set(re.findall(r"[a-z0-9]+", text.lower())) & TERMS:
+            want.update(brute.kept_words(text, stops))
+    got = {r.word: r["count"] for r in PW.keyword_tweet_word_counts(spark, sf001).collect()}
+    assert got == dict(want) and want
