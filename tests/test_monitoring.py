@@ -17,6 +17,7 @@ def _topic_rows(spark, payloads, topic="comments.raw"):
 
 
 def test_reasons_in_order(spark):
+    # Payloads made up for the test, including deliberately broken bytes and JSON.
     full = '{"id": "a", "created_utc": null, "link_id": "t3_x", "subreddit_id": "t5_y", "score": "1", "stickied": "False", "body": "hi"}'
     payloads = [b"\xff\xfe{}", b"your_sentence", b'{"id": "a", "body"', b"[1, 2]", b'{"id": "a"}', full.encode(),
                 (full[:-1] + ', "extra": {"k": 1}}').encode()]
@@ -86,6 +87,7 @@ def _naive_drop_resent(rows, horizon):
 
 
 def test_drop_resent_chains_and_boundaries(spark):
+    # Messages made up for the test.
     t0 = dt.datetime(2018, 1, 1)
 
     def at(s):

@@ -2,7 +2,7 @@ import pytest
 
 from moodstream.operators.sentiment import score_text
 
-# Texts and the scores the rules give them with a two-word lexicon.
+# Texts made up for the test, and the scores the rules give them with a two-word lexicon.
 CASES = [
     ("your_sentence", (0.0, 1.0, 0.0, 0.0)),
     ("price is good", (0.0, 0.4, 0.6, 0.4588)),

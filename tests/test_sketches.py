@@ -23,7 +23,7 @@ def test_heavy_hitters_error_bound(spark):
     assert all(w in est for w, c in exact.items() if c > 0.01 * n)
 
 
-def test_approx_top_words_contract(spark, sf001):
+def test_approx_top_words_error_bounds(spark, sf001):
     exact = {r.word: r["count"] for r in P.comment_word_counts(spark, sf001).collect()}
     n = sum(exact.values())
     c30 = sorted(exact.values(), reverse=True)[29]

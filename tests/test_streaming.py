@@ -53,6 +53,7 @@ def test_landing_equals_batch_and_restart_adds_nothing(spark, sf001, topic_dir,
 
 
 def test_typed_comment_defaults(spark):
+    # Payloads made up for the test.
     rows = [(0, 1, '{"id": "a", "created_utc": "1", "link_id": null, "subreddit_id": "s", "score": "12", "stickied": "False", "body": "x", "sentiment": {"neg": 0.1}}'),
             (0, 2, '{"id": "b", "created_utc": "1", "link_id": "l", "subreddit_id": "s", "score": "None", "stickied": "False", "body": null, "sentiment": "None"}'),
             (0, 3, '{"id": "c", "created_utc": "1", "link_id": "l", "subreddit_id": "s", "score": null, "stickied": "False", "body": "y", "sentiment": {}}')]
@@ -135,7 +136,7 @@ def test_read_topic_commits_and_resumes(spark, sf001, tmp_path):
 
 
 def test_time_window_points_match_batch_windows(spark, sf001):
-    # The batch operator is the reference for the streaming time windows' contents.
+    # The batch operator gives the expected window contents.
     pts = PT.comment_points(scored_comments(spark, sf001))
     got = TR.time_window_trend(pts, "msg_ts", 3600).count()
     hours = pts.select((F.floor(F.unix_seconds("msg_ts") / 3600)).alias("h")).distinct().count()

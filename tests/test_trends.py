@@ -26,6 +26,7 @@ def _comments(spark, rows):
 
 
 def test_hand_worked_count_windows(spark):
+    # Comment times and shares made up for the test.
     rows = [("100", 0, 1, 0), ("101", .5, .5, 0), ("102.0", 1, 0, 0), ("99", 0, .2, .8), ("103", 0, 0, 0),
             ("104", 0, 0, 0), ("105", .2, .6, .2), ("106", 0, 0, 0), ("107", 0, 0, 0), ("108", 0, 0, 0), ("109", 0, 1, 0)]
     df = _comments(spark, [(*r, "t") for r in rows])

@@ -8,6 +8,7 @@ from tests import brute
 
 
 def test_hand_worked_word_ranking(spark):
+    # Comment bodies made up for the test.
     bodies = ["Bitcoin is GOOD", "bitcoin,  to the moon", "don't sell BTC2 bitcoin", "good\nnews café",
               "moon\tshot [deleted]", None]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
