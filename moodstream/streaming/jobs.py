@@ -94,9 +94,10 @@ def land_scored(spark: SparkSession, source: str, out: str, topic: str, trigger:
 
 def word_counts_stream(spark: SparkSession, source: str, topic: str, text_col: str, stop_words: DataFrame, out: str,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                       english_only: bool = False) -> StreamingQuery:
+                       english_only: bool = False, compact_every: int = 50) -> StreamingQuery:
     """Running word totals upserted into ``out`` once per micro-batch (changed words
-    only); read the table with ``sinks.read_upserted(spark, out, ["word"])``."""
+    only); read the table with ``sinks.read_upserted(spark, out, ["word"])``.  Every
+    ``compact_every`` batches a snapshot bounds what readers have to scan."""
     valid = _valid_stream(topic_stream(spark, source, topic, max_files_per_trigger), topic)
     if english_only:
         valid = valid.where(F.col("lang") == "en")
@@ -104,6 +105,8 @@ def word_counts_stream(spark: SparkSession, source: str, topic: str, text_col: s
 
     def batch(df: DataFrame, batch_id: int) -> None:
         sinks.upsert_changes(df, out, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            sinks.compact_upserted(spark, out, ["word"], batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(batch)
     return _start(writer, f"{out}/_checkpoint", trigger)

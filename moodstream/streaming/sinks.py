@@ -33,14 +33,46 @@ def read_appended(spark: SparkSession, table: str, schema: str | None = None) ->
     return _read(spark, table, schema).drop("batch_id")
 
 
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot of an upsert table and the batch it covers."""
+    try:
+        snaps = spark.read.parquet(f"{table}/_snapshot")
+    except Exception:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Per key, the values of the newest batch that changed it."""
+    """Per key, the values of the newest batch that changed it.
+
+    Starts from the newest snapshot written by ``compact_upserted`` and reads only the
+    batch folders after it, so the cost does not grow with the table's history.
+    """
     df = _read(spark, table, schema)
+    snapshot, upto = _latest_snapshot(spark, table)
+    if snapshot is not None:
+        df = df.where(F.col("batch_id") > upto).unionByName(snapshot.withColumn("batch_id", F.lit(upto).cast("bigint")))
     values = [c for c in df.columns if c not in set(keys) | {"batch_id"}]
     newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_upserted(spark: SparkSession, table: str, keys: Sequence[str], upto: int) -> None:
+    """Write the table's state as of batch ``upto`` as a snapshot ``_snapshot/upto=N``.
+
+    Batch folders stay where they are; later reads skip those covered by the snapshot.
+    """
+    df = _read(spark, table, None).where(F.col("batch_id") <= upto)
+    snapshot, covered = _latest_snapshot(spark, table)
+    if snapshot is not None:
+        df = df.where(F.col("batch_id") > covered).unionByName(snapshot.withColumn("batch_id", F.lit(covered).cast("bigint")))
+    values = [c for c in df.columns if c not in set(keys) | {"batch_id"}]
+    newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).write.mode("overwrite").parquet(
+        f"{table}/_snapshot/upto={upto}")
+
+
 def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """The rows of the newest batch only."""
     df = _read(spark, table, schema)

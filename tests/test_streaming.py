@@ -241,3 +241,18 @@ def test_dashboard_snapshot_reads_serving_tables(spark, sf001):
     assert [w.bucket for w in snap.words][:4] == [1, 1, 1, 2]
     assert snap.stats.messages == summaries.processing_stats(spark, sf001).first().messages
     assert len(snap.trend) == min(20, PT.count_window_trend(spark, sf001).count())
+
+
+def test_compacted_upsert_table_reads_the_same(spark, tmp_path):
+    table = str(tmp_path / "wc")
+    batches = [[("btc", 2), ("eth", 1)], [("btc", 5)], [("xrp", 1), ("eth", 4)], [("btc", 7)]]
+    for b, rows in enumerate(batches):
+        sinks.upsert_changes(spark.createDataFrame(rows, "word string, count bigint"), table, b)
+        if b == 1:
+            sinks.compact_upserted(spark, table, ["word"], 1)
+    before = {r.word: r["count"] for r in sinks.read_upserted(spark, table, ["word"]).collect()}
+    assert before == {"btc": 7, "eth": 4, "xrp": 1}
+    sinks.compact_upserted(spark, table, ["word"], 3)
+    # A replayed batch after compaction rewrites its folder; the snapshot already covers it.
+    sinks.upsert_changes(spark.createDataFrame([("btc", 7)], "word string, count bigint"), table, 3)
+    assert {r.word: r["count"] for r in sinks.read_upserted(spark, table, ["word"]).collect()} == before
