@@ -190,3 +190,21 @@ def dedupe_resent_messages(spark: SparkSession, root: str, horizon_seconds: int
     out = job_dir(spark, f"dedupe_resent_messages_{horizon_seconds}", _raw(root))
     J.run_to_end([J.dedupe_stream(spark, _raw(root), out, horizon_seconds)])
     return sinks.read_appended(spark, out, "topic string, topic_partition int, msg_offset bigint, msg_ts timestamp, payload binary")
+
+
+def comment_archive_pipeline(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """The whole comment flow as three chained streaming stages: replay the archive into
+    a raw topic, score it into a scored topic, and run the word-count, trend and
+    statistics branches on the scored topic.  Returns the trend table."""
+    out = job_dir(spark, "comment_archive_pipeline", table_path(root, "comment_archive"))
+    J.run_to_end([R.replay_comments(spark, stream(spark, root, "comment_archive"), f"{out}/replay")])
+    J.run_to_end([J.enrich_stream(spark, f"{out}/replay/topic", M.COMMENTS_RAW, f"{out}/enrich",
+                                  load(spark, root, "lexicon"), load(spark, root, "modifier_words"))])
+    scored = f"{out}/enrich/topic"
+    valid = M.valid_records(topic_stream(spark, scored, M.COMMENTS_SCORED), M.COMMENTS_SCORED)
+    J.run_to_end([
+        J.word_counts_stream(spark, scored, M.COMMENTS_SCORED, "body", load(spark, root, "stop_words"), f"{out}/words"),
+        J.count_window_trend_stream(spark, J.comment_points_stream(valid), f"{out}/trend", n=n),
+        J.stats_stream(spark, scored, M.COMMENTS_SCORED, f"{out}/stats"),
+    ])
+    return sinks.read_appended(spark, f"{out}/trend", TREND_SCHEMA)

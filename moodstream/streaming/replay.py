@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,12 +16,28 @@ COMMENT_PARTITIONS = 16
 TWEET_PARTITIONS = 8
 
 
-def _published(df: DataFrame, topic: str, partitions: int, row_key: tuple[str, str], fields) -> DataFrame:
-    """Topic rows for normalised records: keyless, spread over the topic's partitions."""
+def _published(spark: SparkSession, df: DataFrame, topic: str, partitions: int, row_key: tuple[str, str], fields,
+               out: str, batch_id: int) -> DataFrame:
+    """Topic rows for normalised records: keyless, spread over the topic's partitions,
+    with offsets that continue each partition's offsets from the previous batch in
+    archive order.  The end offsets are kept in ``out/_offsets/batch_id=N``, so a
+    replayed batch gets the same offsets again."""
+    try:
+        prev = spark.read.parquet(f"{out}/_offsets/batch_id={batch_id - 1}")
+    except Exception:
+        prev = spark.createDataFrame([], "topic_partition int, end_offset bigint")
     part = F.pmod(F.xxhash64(*row_key), F.lit(partitions)).cast("int")
-    return df.select(F.lit(topic).alias("topic"), part.alias("topic_partition"), *row_key,
-                     F.current_timestamp().alias("msg_ts"), F.lit(None).cast("binary").alias("msg_key"),
-                     to_payload(df, fields).alias("payload"))
+    rows = df.withColumn("topic_partition", part)
+    order = Window.partitionBy("topic_partition").orderBy(*row_key)
+    # At most one row per partition of the topic.
+    rows = rows.withColumn("_n", F.row_number().over(order)).join(F.broadcast(prev), "topic_partition", "left")
+    rows = rows.withColumn("msg_offset", F.coalesce("end_offset", F.lit(-1)) + F.col("_n")).persist()
+    ends = rows.groupBy("topic_partition").agg(F.max("msg_offset").alias("end_offset"))
+    ends = ends.unionByName(prev.join(ends.select("topic_partition"), "topic_partition", "left_anti"))
+    ends.write.mode("overwrite").parquet(f"{out}/_offsets/batch_id={batch_id}")
+    return rows.select(F.lit(topic).alias("topic"), "topic_partition", "msg_offset", *row_key,
+                       F.current_timestamp().alias("msg_ts"), F.lit(None).cast("binary").alias("msg_key"),
+                       to_payload(rows, fields).alias("payload"))
 
 
 def replay_comments(spark: SparkSession, archive_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
@@ -29,8 +45,8 @@ def replay_comments(spark: SparkSession, archive_stream: DataFrame, out: str, tr
     rows = normalized_comments(archive_stream)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(_published(df, M.COMMENTS_RAW, COMMENT_PARTITIONS, ("source_file", "line_no"), M.COMMENT_FIELDS),
-                          f"{out}/topic", batch_id)
+        sinks.write_batch(_published(spark, df, M.COMMENTS_RAW, COMMENT_PARTITIONS, ("source_file", "line_no"),
+                                     M.COMMENT_FIELDS, out, batch_id), f"{out}/topic", batch_id)
 
     return _start(rows.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
 
@@ -42,8 +58,8 @@ def replay_tweets(spark: SparkSession, lines_stream: DataFrame, out: str, trigge
     def batch(df: DataFrame, batch_id: int) -> None:
         good, rejects = parse_tweet_lines(df)
         sinks.write_batch(rejects, f"{out}/rejects", batch_id)
-        sinks.write_batch(_published(good, M.TWEETS_RAW, TWEET_PARTITIONS, ("file_path", "line_no"), M.TWEET_FIELDS),
-                          f"{out}/topic", batch_id)
+        sinks.write_batch(_published(spark, good, M.TWEETS_RAW, TWEET_PARTITIONS, ("file_path", "line_no"),
+                                     M.TWEET_FIELDS, out, batch_id), f"{out}/topic", batch_id)
 
     return _start(lines_stream.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
 

@@ -256,3 +256,20 @@ def test_compacted_upsert_table_reads_the_same(spark, tmp_path):
     # A replayed batch after compaction rewrites its folder; the snapshot already covers it.
     sinks.upsert_changes(spark.createDataFrame([("btc", 7)], "word string, count bigint"), table, 3)
     assert {r.word: r["count"] for r in sinks.read_upserted(spark, table, ["word"]).collect()} == before
+
+
+def test_archive_pipeline_trend_equals_batch_over_its_scored_topic(spark, data_root):
+    from moodstream.plans import streams
+    from moodstream.plans.trends import comment_points
+    from moodstream.session import job_dir
+    from moodstream.tables import table_path
+    root = os.path.join(data_root, "sf0.001")
+    got = {r.window_id: r for r in streams.comment_archive_pipeline(spark, root, n=20).collect()}
+    out = job_dir(spark, "comment_archive_pipeline", table_path(root, "comment_archive"))
+    scored = sinks.read_appended(spark, f"{out}/enrich/topic")
+    assert scored.count() == spark.read.parquet(f"{root}/comment_archive.parquet").count()
+    want = {r.window_id: r for r in TR.count_window_trend(comment_points(M.valid_records(scored, M.COMMENTS_SCORED)), 20).collect()}
+    assert got.keys() == want.keys() and got
+    for w in want:
+        assert got[w].label == want[w].label
+        assert all(abs(a - b) < 1e-12 for a, b in zip(got[w][2:], want[w][2:]) if a is not None)
