@@ -23,7 +23,7 @@ from moodstream.operators import words as W
 from moodstream.operators.sentiment import score_text
 from moodstream.sources.topics import topic_stream
 from moodstream.streaming import sinks
-from moodstream.streaming.state import STATE_SCHEMA, count_window_fold, time_window_fold
+from moodstream.streaming.state import STATE_SCHEMA, time_window_fold
 
 ARRIVAL = ["msg_ts", "topic_partition", "msg_offset"]
 NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -157,22 +157,69 @@ def comment_points_stream(valid: DataFrame, *keys: str) -> DataFrame:
 
 def count_window_trend_stream(spark: SparkSession, points: DataFrame, out: str, n: int = 100, keys: Sequence[str] = (),
                               alpha: float = 0.05, trigger: dict | None = None) -> StreamingQuery:
-    """Append one trend row per closed window of ``n`` rows (per key) to ``out``."""
+    """Append one trend row per closed window of ``n`` rows (per key) to ``out``.
+
+    In the closed form of the fold, a row's weight depends only on its position ``p`` in
+    its window (``(1 - alpha)^(n-1)`` for the first row, ``alpha (1 - alpha)^(n-1-p)``
+    after it), so an open window is carried between micro-batches as partial weighted
+    sums.  Each micro-batch numbers its rows with the distributed ``ordered_index``
+    (never one task per batch), continues each key's open window from the state table
+    ``out/_state/batch_id=N-1``, emits the windows that reach ``n`` rows and writes the
+    new state: one row per key with its next window number, rows so far and sums.
+    """
+    from moodstream.operators.sequence import ordered_index
+    from moodstream.operators.trend import SHARES, normalize
+
     key_names = list(keys) if keys else ["_all"]
-    if not keys:
-        points = points.withColumn("_all", F.lit(""))
-    schema = ", ".join([f"{k} string" for k in key_names] + ["window_id long", "label long", "neg double", "neu double",
-                                                               "pos double"])
-    grouped = points.groupBy(*key_names)
-    trend = grouped.applyInPandasWithState(count_window_fold(key_names, n, alpha), schema, STATE_SCHEMA, "append",
-                                           "NoTimeout")
-    if not keys:
-        trend = trend.drop("_all")
+    keep = 1.0 - alpha
+    sums = [f"{kind}_{x}" for x in SHARES for kind in ("a", "lo", "hi")]
+    state_schema = ", ".join([f"{k} string" for k in key_names] + ["next_window bigint", "in_window bigint"]
+                             + [f"{c} double" for c in sums])
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(df, out, batch_id)
-
-    return _start(trend.writeStream.outputMode("append").foreachBatch(batch), f"{out}/_checkpoint", trigger)
+        rows = df if keys else df.withColumn("_all", F.lit(""))
+        try:
+            prev = spark.read.parquet(f"{out}/_state/batch_id={batch_id - 1}")
+        except Exception:
+            prev = spark.createDataFrame([], state_schema)
+        idx = ordered_index(rows, ARRIVAL, key_names)
+        # The state has one row per key; without keys it is a single row.
+        state = F.broadcast(prev) if not keys else prev
+        j = idx.join(state, key_names, "left")
+        g = F.coalesce(F.col("in_window"), F.lit(0)) + F.col("_idx")
+        j = (j.withColumn("window_id", F.coalesce(F.col("next_window"), F.lit(0)) + F.floor(g / n).cast("bigint"))
+              .withColumn("_p", (g % n).cast("int")))
+        weight = F.when(F.col("_p") == 0, F.lit(keep ** (n - 1))).otherwise(F.lit(alpha) * F.pow(F.lit(keep), n - 1 - F.col("_p")))
+        aggs = [F.max("_p").alias("_last"), F.max_by("label", "_p").alias("label"),
+                F.first("next_window").alias("_state_window"), F.first("in_window").alias("_state_rows")]
+        for x in SHARES:
+            aggs += [F.sum(weight * F.col(x)).alias(f"_a_{x}"), F.min(x).alias(f"_lo_{x}"), F.max(x).alias(f"_hi_{x}")]
+            aggs += [F.first(f"a_{x}").alias(f"_sa_{x}"), F.first(f"lo_{x}").alias(f"_slo_{x}"), F.first(f"hi_{x}").alias(f"_shi_{x}")]
+        w = j.groupBy(*key_names, "window_id").agg(*aggs)
+        carried = (F.col("window_id") == F.col("_state_window")) & (F.coalesce(F.col("_state_rows"), F.lit(0)) > 0)
+        cols = [*key_names, "window_id", "label", "_last"]
+        for x in SHARES:
+            cols += [(F.col(f"_a_{x}") + F.when(carried, F.col(f"_sa_{x}")).otherwise(F.lit(0.0))).alias(f"a_{x}"),
+                     F.when(carried, F.least(F.col(f"_lo_{x}"), F.col(f"_slo_{x}"))).otherwise(F.col(f"_lo_{x}")).alias(f"lo_{x}"),
+                     F.when(carried, F.greatest(F.col(f"_hi_{x}"), F.col(f"_shi_{x}"))).otherwise(F.col(f"_hi_{x}")).alias(f"hi_{x}")]
+        w = w.select(*cols).persist()
+        done = w.where(F.col("_last") == n - 1).select(
+            *key_names, "window_id", "label",
+            *[F.least(F.greatest(F.col(f"a_{x}"), F.col(f"lo_{x}")), F.col(f"hi_{x}")).alias(x) for x in SHARES])
+        emitted = normalize(done, SHARES)
+        sinks.write_batch(emitted.drop("_all") if not keys else emitted, out, batch_id)
+        last = w.groupBy(*key_names).agg(F.max_by(F.struct(*w.columns), F.col("window_id")).alias("_w")).select("_w.*")
+        closed = F.col("_last") == n - 1
+        new_state = last.select(
+            *key_names,
+            F.when(closed, F.col("window_id") + 1).otherwise(F.col("window_id")).alias("next_window"),
+            F.when(closed, F.lit(0)).otherwise(F.col("_last") + 1).cast("bigint").alias("in_window"),
+            *[F.when(closed, F.lit(None).cast("double")).otherwise(F.col(c)).alias(c) for c in sums])
+        untouched = prev.join(new_state.select(*key_names), key_names, "left_anti")
+        new_state.unionByName(untouched).write.mode("overwrite").parquet(f"{out}/_state/batch_id={batch_id}")
+        w.unpersist()
+
+    return _start(points.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
 
 
 def time_window_trend_stream(spark: SparkSession, points: DataFrame, time_col: str, out: str, seconds: int = 5,
@@ -248,9 +295,11 @@ def enrich_stream(spark: SparkSession, source: str, topic: str, out: str, lexico
     key = ["topic_partition", "msg_offset"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        # Recomputed for each use rather than cached: the scorer needs only the text field,
+        # the republished rows only the payload, and each projection prunes the parse.
         recs = M.valid_records(df, topic, keep=[*key, "msg_ts", "payload"])
-        scores = score_text(recs, text_field, key, lexicon, modifiers)
-        joined = recs.join(scores, key)
+        scores = score_text(recs.select(*key, text_field), text_field, key, lexicon, modifiers)
+        joined = recs.select(*key, "msg_ts", "payload").join(scores, key)
         sentiment = F.struct("neg", "neu", "pos", "compound")
         published = joined.select(F.lit(scored_topic).alias("topic"), *key, "msg_ts", F.lit(None).cast("binary").alias("msg_key"),
                                   with_nested_sentiment(F.col("payload").cast("string"), sentiment).cast("binary").alias("payload"))

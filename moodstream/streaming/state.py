@@ -1,9 +1,8 @@
 """Stateful smoothing for streams, run with ``applyInPandasWithState``.
 
-Spark's streaming engine has no ordered fold over a count of rows, so these functions
-keep the fold's running values as group state: for count windows the open window's
-number, its row count so far and the three smoothed values; for time windows the same
-per open window, emitted when the watermark passes the window's end.  Rows of one group
+Spark's streaming engine has no ordered fold, so the time-window fold keeps its running
+values as group state: per open window its row count, the three smoothed values and the
+last label, emitted when the watermark passes the window's end.  Rows of one group
 within a micro-batch are sorted by arrival order before folding; across micro-batches
 the stream must arrive in that order for the result to equal the batch operator's.
 Only a few numbers per group are stored, never the rows.
@@ -31,31 +30,6 @@ def _share(e: list[float]) -> list[float | None]:
     return [v / total if total else None for v in e]
 
 
-def count_window_fold(keys: Sequence[str], n: int, alpha: float = 0.05):
-    """A state function emitting ``keys..., window_id, label, neg, neu, pos`` per
-    ``n`` rows of a group."""
-    keep = 1.0 - alpha
-
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            nxt, cnt, en, eu, ep, _, _ = state.get
-            e = [en, eu, ep]
-        else:
-            nxt, cnt, e = 0, 0, [0.0, 0.0, 0.0]
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
-        out = []
-        for x, y, z, label in zip(rows["neg"], rows["neu"], rows["pos"], rows["label"]):
-            e = [x, y, z] if cnt == 0 else [keep * e[0] + alpha * x, keep * e[1] + alpha * y, keep * e[2] + alpha * z]
-            cnt += 1
-            if cnt == n:
-                out.append((*key, nxt, None if pd.isna(label) else int(label), *_share(e)))
-                nxt, cnt = nxt + 1, 0
-        state.update((nxt, cnt, *e, None, None))
-        yield pd.DataFrame(out, columns=[*keys, "window_id", "label", "neg", "neu", "pos"])
-
-    return fold
-
-
 def time_window_fold(alpha: float = 0.05):
     """A state function over groups keyed by ``window_id`` (start second) that folds
     each window's rows and emits ``window_id, label, neg, neu, pos`` once the event-time
