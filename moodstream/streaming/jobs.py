@@ -23,7 +23,6 @@ from moodstream.operators import words as W
 from moodstream.operators.sentiment import score_text
 from moodstream.sources.topics import topic_stream
 from moodstream.streaming import sinks
-from moodstream.streaming.state import STATE_SCHEMA, time_window_fold
 
 ARRIVAL = ["msg_ts", "topic_partition", "msg_offset"]
 NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -225,19 +224,78 @@ def count_window_trend_stream(spark: SparkSession, points: DataFrame, out: str,
 def time_window_trend_stream(spark: SparkSession, points: DataFrame, time_col: str, out: str, seconds: int = 5,
                              delay: str = "10 seconds", alpha: float = 0.05, trigger: dict | None = None) -> StreamingQuery:
     """Append one smoothed point per tumbling window of ``time_col`` to ``out`` once the
-    watermark (``delay`` behind the newest time) passes the window's end; rows behind
-    the watermark are dropped."""
-    start = F.floor(F.unix_seconds(F.col(time_col)) / seconds) * seconds
-    keyed = (points.withWatermark(time_col, delay).withColumn("window_id", start.cast("long"))
-             .withColumn("_end_ms", ((F.col("window_id") + seconds) * 1000).cast("long")))
-    schema = "window_id long, label long, neg double, neu double, pos double"
-    trend = keyed.groupBy("window_id").applyInPandasWithState(time_window_fold(alpha), schema, STATE_SCHEMA, "append",
-                                                              "EventTimeTimeout")
+    watermark (``delay`` behind the newest time seen) passes the window's end.
+
+    Each micro-batch folds its rows per window in closed form, using each row's distance
+    from the batch's last row of that window (distributed ``ordered_index``), and
+    continues the windows left open by the previous batch: ``e = (1 - alpha)^m e_open +
+    sum``.  Open windows and the clock are kept in ``out/_state`` and ``out/_clock`` per
+    batch; rows of windows that have already closed arrive too late and are dropped.
+    """
+    from moodstream.operators.sequence import ordered_index
+    from moodstream.operators.trend import SHARES, normalize
+
+    keep = 1.0 - alpha
+    delay_us = _interval_micros(spark, delay)
+    vals = [f"{kind}_{x}" for x in SHARES for kind in ("e", "lo", "hi")]
+    state_schema = ", ".join(["window_id bigint", "rows bigint", "label bigint"] + [f"{c} double" for c in vals])
+
+    def _prev(path: str, schema: str) -> DataFrame:
+        try:
+            return spark.read.parquet(path)
+        except Exception:
+            return spark.createDataFrame([], schema)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(df, out, batch_id)
+        prev = _prev(f"{out}/_state/batch_id={batch_id - 1}", state_schema)
+        clock = _prev(f"{out}/_clock/batch_id={batch_id - 1}", "newest_us bigint").first()
+        old_newest = clock["newest_us"] if clock else None
+        old_mark = None if old_newest is None else old_newest - delay_us
+        start = F.floor(F.unix_seconds(F.col(time_col)) / seconds) * seconds
+        rows = df.withColumn("window_id", start.cast("bigint"))
+        if old_mark is not None:
+            # Windows that ended at or before the previous watermark are closed.
+            rows = rows.where((F.col("window_id") + seconds) * 1_000_000 > F.lit(old_mark))
+        newest = rows.agg(F.max(F.unix_micros(F.col(time_col)))).first()[0]
+        new_newest = max(x for x in (old_newest, newest) if x is not None) if (old_newest or newest) else None
+        idx = ordered_index(rows, ARRIVAL, ["window_id"], descending=True, name="_j")
+        aggs = [F.count(F.lit(1)).alias("_m"), F.min_by("label", "_j").alias("_label")]
+        for x in SHARES:
+            aggs += [F.sum(F.lit(alpha) * F.pow(F.lit(keep), F.col("_j")) * F.col(x)).alias(f"_s_{x}"),
+                     F.max_by(x, "_j").alias(f"_f_{x}"), F.min(x).alias(f"_lo_{x}"), F.max(x).alias(f"_hi_{x}")]
+        fresh = idx.groupBy("window_id").agg(*aggs)
+        both = fresh.join(prev, "window_id", "full")
+        m = F.coalesce(F.col("_m"), F.lit(0))
+        opened = F.coalesce(F.col("rows"), F.lit(0)) > 0
+        cols = [F.col("window_id"), (m + F.coalesce(F.col("rows"), F.lit(0))).alias("rows"),
+                F.coalesce(F.col("_label"), F.col("label")).alias("label")]
+        for x in SHARES:
+            decay = F.pow(F.lit(keep), m)
+            e = (F.when(F.col("_m").isNull(), F.col(f"e_{x}"))
+                 .when(opened, decay * F.col(f"e_{x}") + F.col(f"_s_{x}"))
+                 .otherwise(F.col(f"_s_{x}") + decay * F.col(f"_f_{x}")))
+            cols += [e.alias(f"e_{x}"), F.least(F.col(f"_lo_{x}"), F.col(f"lo_{x}")).alias(f"lo_{x}"),
+                     F.greatest(F.col(f"_hi_{x}"), F.col(f"hi_{x}")).alias(f"hi_{x}")]
+        merged = both.select(*cols).persist()
+        mark = None if new_newest is None else new_newest - delay_us
+        closed = F.lit(False) if mark is None else ((F.col("window_id") + seconds) * 1_000_000 <= F.lit(mark))
+        done = merged.where(closed).select(
+            "window_id", "label", *[F.least(F.greatest(F.col(f"e_{x}"), F.col(f"lo_{x}")), F.col(f"hi_{x}")).alias(x)
+                                    for x in SHARES])
+        sinks.write_batch(normalize(done, SHARES), out, batch_id)
+        merged.where(~closed).select("window_id", "rows", "label", *vals).write.mode("overwrite").parquet(
+            f"{out}/_state/batch_id={batch_id}")
+        spark.createDataFrame([(new_newest,)], "newest_us bigint").write.mode("overwrite").parquet(
+            f"{out}/_clock/batch_id={batch_id}")
+        merged.unpersist()
+
+    return _start(points.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
+
 
-    return _start(trend.writeStream.outputMode("append").foreachBatch(batch), f"{out}/_checkpoint", trigger)
+def _interval_micros(spark: SparkSession, delay: str) -> int:
+    """Microseconds of an interval text such as '10 seconds' or '1 hour'."""
+    secs = spark.range(1).select(F.expr(f"unix_micros(timestamp'1970-01-01 00:00:00' + INTERVAL {delay})")).first()[0]
+    return int(secs)
 
 
 # ---------------------------------------------------------------- daily archives
