@@ -21,3 +21,12 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_root(request, data_root):
+    """The sf0.01 tables and, when present, the copy with nulls and repeated rows."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path

@@ -24,9 +24,9 @@ def _tokens(text):
     return out
 
 
-def test_strip_unusual_characters(spark, sf001):
-    got = {(r.source_file, r.line_no): (r.body_clean, r.removed) for r in P.strip_unusual_characters(spark, sf001).collect()}
-    rows = brute.rows(sf001, "comment_archive")
+def test_strip_unusual_characters(spark, any_root):
+    got = {(r.source_file, r.line_no): (r.body_clean, r.removed) for r in P.strip_unusual_characters(spark, any_root).collect()}
+    rows = brute.rows(any_root, "comment_archive")
     assert len(got) == len(rows)
     for r in rows:
         body = r["body"]
@@ -44,14 +44,14 @@ def test_strip_handles_combining_marks_and_is_idempotent(spark):
     assert once.select(strip_unusual(F.col("b"))).first()[0] == once.first().b
 
 
-def test_filter_english_matches_brute_force(spark, sf001):
+def test_filter_english_matches_brute_force(spark, any_root):
     words = set(FUNCTION_WORDS)
     want = {}
-    for r in brute.rows(sf001, "comment_archive"):
+    for r in brute.rows(any_root, "comment_archive"):
         toks = _tokens(r["body"])
         if toks and sum(t in words for t in toks) / len(toks) >= 0.15:
             want[(r["source_file"], r["line_no"])] = (len(toks), sum(t in words for t in toks) / len(toks))
-    got = {(r.source_file, r.line_no): (r.tokens, r.ratio) for r in P.filter_english_text(spark, sf001).collect()}
+    got = {(r.source_file, r.line_no): (r.tokens, r.ratio) for r in P.filter_english_text(spark, any_root).collect()}
     assert got.keys() == want.keys()
     assert all(got[k][0] == v[0] and abs(got[k][1] - v[1]) < 1e-12 for k, v in want.items())
 
@@ -62,15 +62,15 @@ def test_document_language_check_counts(spark, sf001):
     assert rows["en"].share > 0.8 and all(r.share < 0.2 for k, r in rows.items() if k != "en")
 
 
-def test_latest_comment_versions_matches_brute_force(spark, sf001):
+def test_latest_comment_versions_matches_brute_force(spark, any_root):
     best = {}
-    for r in brute.rows(sf001, "comment_archive"):
+    for r in brute.rows(any_root, "comment_archive"):
         ret = r["retrieved_on"]
         key = (True, int(ret)) if re.fullmatch(r"[+-]?[0-9]+", ret or "") else (False, 0)
         rank = (*key, r["source_file"], r["line_no"])
         cur = best.get(r["id"])
         best[r["id"]] = (max(cur[0], (rank, r)) if cur else (rank, r), (cur[1] if cur else 0) + 1)
-    got = {r.id: r for r in P.latest_comment_versions(spark, sf001).collect()}
+    got = {r.id: r for r in P.latest_comment_versions(spark, any_root).collect()}
     assert got.keys() == best.keys()
     for k, ((_, row), n) in best.items():
         assert (got[k].source_file, got[k].line_no, got[k].versions, got[k].body) == (row["source_file"], row["line_no"], n, row["body"])
@@ -121,21 +121,21 @@ def _num(v):
     return int(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else 0
 
 
-def test_influence_matches_brute_force(spark, sf001):
+def test_influence_matches_brute_force(spark, any_root):
     first_msg = {}
-    for r in brute.valid(sf001, "scored_messages", "tweets.scored"):
+    for r in brute.valid(any_root, "scored_messages", "tweets.scored"):
         i = r["rec"]["id_str"]
         if i is not None and (i not in first_msg or brute.arrival(r) < first_msg[i][0]):
             first_msg[i] = (brute.arrival(r), brute.shares(r["rec"])[3])
     first_line = {}
-    for r in brute.rows(sf001, "tweet_lines"):
+    for r in brute.rows(any_root, "tweet_lines"):
         _, _, obj = brute.classify([], r["line"])
         if obj is not None and isinstance(obj.get("id_str"), str):
             key = (r["file_path"], r["line_no"])
             if obj["id_str"] not in first_line or key < first_line[obj["id_str"]][0]:
                 first_line[obj["id_str"]] = (key, _num((obj.get("user") or {}).get("followers_count")),
                                              _num(obj.get("favorite_count")), _num(obj.get("retweet_count")))
-    got = {r.id_str: r for r in PT.influence_score(spark, sf001).collect()}
+    got = {r.id_str: r for r in PT.influence_score(spark, any_root).collect()}
     assert got.keys() == first_msg.keys() & first_line.keys()
     for i, r in got.items():
         c = first_msg[i][1]

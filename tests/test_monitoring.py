@@ -27,30 +27,30 @@ def test_reasons_in_order(spark):
     assert got[0].missing == [] and got[5].missing == []
 
 
-def test_malformed_and_summary_match_brute_force(spark, sf001):
+def test_malformed_and_summary_match_brute_force(spark, any_root):
     expected, outcomes = {}, Counter()
-    for r in brute.rows(sf001, "raw_messages"):
+    for r in brute.rows(any_root, "raw_messages"):
         reason, missing, _ = brute.classify(RAW[r["topic"]], r["payload"])
         outcomes[(r["topic"], reason or "valid")] += 1
         if reason:
             expected[(r["topic"], r["topic_partition"], r["msg_offset"])] = (reason, missing)
-    got = {(r.topic, r.topic_partition, r.msg_offset): (r.reason, r.missing) for r in P.malformed_messages(spark, sf001).collect()}
+    got = {(r.topic, r.topic_partition, r.msg_offset): (r.reason, r.missing) for r in P.malformed_messages(spark, any_root).collect()}
     assert got == expected
-    summary = {(r.topic, r.outcome): r.messages for r in P.reject_summary(spark, sf001).collect()}
+    summary = {(r.topic, r.outcome): r.messages for r in P.reject_summary(spark, any_root).collect()}
     assert summary == dict(outcomes)
 
 
-def test_hourly_volume_matches_brute_force(spark, sf001):
+def test_hourly_volume_matches_brute_force(spark, any_root):
     expected = Counter()
     for stage, table in (("raw", "raw_messages"), ("scored", "scored_messages")):
-        for r in brute.rows(sf001, table):
+        for r in brute.rows(any_root, table):
             hour = r["msg_ts"].replace(minute=0, second=0, microsecond=0)
             reason, _, _ = brute.classify(brute.REQUIRED[r["topic"]], r["payload"])
             key = (stage, r["topic"], hour)
             expected[key + ("m",)] += 1
             expected[key + ("b",)] += len(r["payload"])
             expected[key + ("v",)] += reason is None
-    got = P.hourly_message_volume(spark, sf001).collect()
+    got = P.hourly_message_volume(spark, any_root).collect()
     assert len(got) == len({k[:3] for k in expected})
     for r in got:
         key = (r.stage, r.topic, r.hour.replace(tzinfo=None))
@@ -65,13 +65,13 @@ def test_filter_community_is_union_of_single_values(spark, sf001):
     assert P.filter_community(spark, sf001, []).count() == 0
 
 
-def test_tweet_line_rejects_match_brute_force(spark, sf001):
+def test_tweet_line_rejects_match_brute_force(spark, any_root):
     expected = {}
-    for r in brute.rows(sf001, "tweet_lines"):
+    for r in brute.rows(any_root, "tweet_lines"):
         reason, missing, _ = brute.classify(brute.TWEET, r["line"])
         if reason:
             expected[(r["file_path"], r["line_no"])] = (reason, missing)
-    got = {(r.file_path, r.line_no): (r.reason, r.missing) for r in P.tweet_line_rejects(spark, sf001).collect()}
+    got = {(r.file_path, r.line_no): (r.reason, r.missing) for r in P.tweet_line_rejects(spark, any_root).collect()}
     assert got == expected and expected
 
 
@@ -102,19 +102,19 @@ def test_drop_resent_chains_and_boundaries(spark):
     assert got == {1, 4, 6, 8}
 
 
-def test_dedupe_resent_matches_naive(spark, sf001):
-    raw = brute.rows(sf001, "raw_messages")
+def test_dedupe_resent_matches_naive(spark, any_root):
+    raw = brute.rows(any_root, "raw_messages")
     expected = _naive_drop_resent(raw, 600)
-    got = {(r.topic, r.topic_partition, r.msg_offset) for r in P.dedupe_resent_messages(spark, sf001).collect()}
+    got = {(r.topic, r.topic_partition, r.msg_offset) for r in P.dedupe_resent_messages(spark, any_root).collect()}
     assert got == expected
     assert len(expected) < len(raw)
 
 
-def test_dedupe_tweet_archive(spark, sf001):
+def test_dedupe_tweet_archive(spark, any_root):
     groups = {}
-    for r in brute.rows(sf001, "tweet_lines"):
+    for r in brute.rows(any_root, "tweet_lines"):
         _, _, obj = brute.classify([], r["line"])
         if obj is not None and isinstance(obj.get("id_str"), str) and obj["id_str"]:
             groups.setdefault(obj["id_str"], []).append((r["file_path"], r["line_no"], r["line"]))
-    got = {r.id_str: (r.file_path, r.line_no, r.line, r.copies) for r in P.dedupe_tweet_archive(spark, sf001).collect()}
+    got = {r.id_str: (r.file_path, r.line_no, r.line, r.copies) for r in P.dedupe_tweet_archive(spark, any_root).collect()}
     assert got == {k: (*min(v), len(v)) for k, v in groups.items()}

@@ -27,8 +27,8 @@ def test_processing_stats_truncates_and_handles_empty(spark):
     assert tuple(S.processing_stats(df.where("false")).first()) == (0, None)
 
 
-def test_group_summaries_match_brute_force(spark, sf001):
-    recs = brute.valid(sf001, "scored_messages", "comments.scored")
+def test_group_summaries_match_brute_force(spark, any_root):
+    recs = brute.valid(any_root, "scored_messages", "comments.scored")
     by_comm, by_thread, by_day = defaultdict(list), defaultdict(list), defaultdict(list)
     for r in recs:
         rec = r["rec"]
@@ -41,17 +41,17 @@ def test_group_summaries_match_brute_force(spark, sf001):
         vals = [brute.shares(r["rec"]) for r in rs]
         return [sum(v[i] for v in vals) / len(vals) for i in range(4)]
 
-    got = {r.subreddit_id: r for r in P.community_sentiment_summary(spark, sf001).collect()}
+    got = {r.subreddit_id: r for r in P.community_sentiment_summary(spark, any_root).collect()}
     assert got.keys() == by_comm.keys()
     for k, rs in by_comm.items():
         assert got[k].messages == len(rs) and got[k].comments == len({r["rec"]["id"] or "" for r in rs})
         assert all(abs(a - b) < 1e-12 for a, b in zip([got[k].neg, got[k].neu, got[k].pos, got[k].compound], means(rs)))
-    got = {r.link_id: r for r in P.thread_sentiment_summary(spark, sf001).collect()}
+    got = {r.link_id: r for r in P.thread_sentiment_summary(spark, any_root).collect()}
     assert got.keys() == by_thread.keys()
     for k, rs in by_thread.items():
         ts = [t for t in (_t(r["rec"]["created_utc"]) for r in rs) if t is not None]
         assert (got[k].messages, got[k].first_created, got[k].last_created) == (len(rs), min(ts, default=None), max(ts, default=None))
-    got = {r.day: r for r in P.daily_sentiment_rollup(spark, sf001).collect()}
+    got = {r.day: r for r in P.daily_sentiment_rollup(spark, any_root).collect()}
     assert got.keys() == by_day.keys()
     assert sum(r.messages for r in got.values()) == len(recs)
 
@@ -70,18 +70,18 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert sum(x < v for x in xs) <= k - 1 + 0.01 * n and sum(x <= v for x in xs) >= k - 0.01 * n
 
 
-def test_late_comments_and_format_epoch(spark, sf001):
-    recs = brute.valid(sf001, "scored_messages", "comments.scored")
+def test_late_comments_and_format_epoch(spark, any_root):
+    recs = brute.valid(any_root, "scored_messages", "comments.scored")
     late = {}
     for r in recs:
         t = _t(r["rec"]["created_utc"])
         m = int(r["msg_ts"].replace(tzinfo=dt.timezone.utc).timestamp() // 1)
         if t is not None and m - t > 600:
             late[(r["topic_partition"], r["msg_offset"])] = m - t
-    got = {(r.topic_partition, r.msg_offset): r.lag_seconds for r in P.late_comments(spark, sf001).collect()}
+    got = {(r.topic_partition, r.msg_offset): r.lag_seconds for r in P.late_comments(spark, any_root).collect()}
     assert got == late and late
-    assert P.late_comments(spark, sf001, 6000).count() <= len(late)
-    fmt = {(r.topic_partition, r.msg_offset): (r.created_utc, r.time) for r in P.format_epoch(spark, sf001).collect()}
+    assert P.late_comments(spark, any_root, 6000).count() <= len(late)
+    fmt = {(r.topic_partition, r.msg_offset): (r.created_utc, r.time) for r in P.format_epoch(spark, any_root).collect()}
     assert len(fmt) == len(recs)
     for created, time in fmt.values():
         t = _t(created)

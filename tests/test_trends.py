@@ -68,24 +68,24 @@ def test_count_window_trend_matches_fold(spark, sf001, partitions):
         assert got[w][0] == label and all(_close(a, b) for a, b in zip(got[w][1], vals))
 
 
-def test_thread_count_window_trend_matches_fold(spark, sf001):
+def test_thread_count_window_trend_matches_fold(spark, any_root):
     expected = {}
-    for k, pts in _points(sf001, "link_id").items():
+    for k, pts in _points(any_root, "link_id").items():
         for w, v in _expected_windows(pts, 10).items():
             expected[(k, w)] = v
-    got = {(r.link_id, r.window_id): (r.label, [r.neg, r.neu, r.pos]) for r in P.thread_count_window_trend(spark, sf001, n=10).collect()}
+    got = {(r.link_id, r.window_id): (r.label, [r.neg, r.neu, r.pos]) for r in P.thread_count_window_trend(spark, any_root, n=10).collect()}
     assert got.keys() == expected.keys()
     assert all(got[k][0] == v[0] and all(_close(a, b) for a, b in zip(got[k][1], v[1])) for k, v in expected.items())
 
 
-def test_tweet_time_trend_matches_fold(spark, sf001):
+def test_tweet_time_trend_matches_fold(spark, any_root):
     windows = {}
-    for r in brute.valid(sf001, "scored_messages", "tweets.scored"):
+    for r in brute.valid(any_root, "scored_messages", "tweets.scored"):
         if r["rec"]["lang"] != "en":
             continue
         secs = int(r["msg_ts"].replace(tzinfo=dt.timezone.utc).timestamp() // 1)
         windows.setdefault(secs // 5 * 5, []).append((brute.arrival(r), secs, brute.shares(r["rec"])[:3]))
-    got = {r.window_id: r for r in P.tweet_time_trend(spark, sf001).collect()}
+    got = {r.window_id: r for r in P.tweet_time_trend(spark, any_root).collect()}
     assert got.keys() == windows.keys()
     for w, rows in windows.items():
         rows.sort()
@@ -130,11 +130,11 @@ def test_normalize_shares_law(spark, sf001):
             assert math.isclose(r.neg + r.neu + r.pos, 1.0, rel_tol=1e-12)
 
 
-def test_thread_ewma_matches_fold(spark, sf001):
+def test_thread_ewma_matches_fold(spark, any_root):
     groups = {}
-    for r in brute.valid(sf001, "scored_messages", "comments.scored"):
+    for r in brute.valid(any_root, "scored_messages", "comments.scored"):
         groups.setdefault(r["rec"]["link_id"] or "", []).append((brute.arrival(r), r["rec"]["created_utc"], brute.shares(r["rec"])[:3]))
-    got = {r.link_id: r for r in P.thread_sentiment_ewma(spark, sf001).collect()}
+    got = {r.link_id: r for r in P.thread_sentiment_ewma(spark, any_root).collect()}
     assert got.keys() == groups.keys()
     for k, rows in groups.items():
         rows.sort()

@@ -27,30 +27,30 @@ def test_top_k_is_exact_and_ties_go_to_larger_word(spark):
     assert W.top_k(counts, 10).count() == 4
 
 
-def test_comment_word_counts_match_brute_force(spark, sf001):
-    stops = brute.stop_set(sf001)
+def test_comment_word_counts_match_brute_force(spark, any_root):
+    stops = brute.stop_set(any_root)
     expected = Counter()
-    for r in brute.valid(sf001, "scored_messages", "comments.scored"):
+    for r in brute.valid(any_root, "scored_messages", "comments.scored"):
         expected.update(brute.kept_words(r["rec"]["body"], stops))
-    got = {r.word: r["count"] for r in P.comment_word_counts(spark, sf001).collect()}
+    got = {r.word: r["count"] for r in P.comment_word_counts(spark, any_root).collect()}
     assert got == dict(expected)
-    top = P.top_words(spark, sf001).collect()
+    top = P.top_words(spark, any_root).collect()
     want = sorted(expected.items(), key=lambda kv: (-kv[1], [-ord(c) for c in kv[0]]))[:30]
     assert [(r.word, r["count"]) for r in top] == want
 
 
-def test_tokens_and_clean_tokens_match_brute_force(spark, sf001):
-    stops = brute.stop_set(sf001)
+def test_tokens_and_clean_tokens_match_brute_force(spark, any_root):
+    stops = brute.stop_set(any_root)
     toks, clean = set(), set()
-    for r in brute.valid(sf001, "scored_messages", "comments.scored"):
+    for r in brute.valid(any_root, "scored_messages", "comments.scored"):
         pieces = [t for t in (r["rec"]["body"] or "").lower().split(" ") if t]
         for i, t in enumerate(pieces):
             toks.add((r["topic_partition"], r["msg_offset"], i, t))
             if brute.ALPHA.fullmatch(t) and t not in stops:
                 clean.add((r["topic_partition"], r["msg_offset"], i, t))
-    got = P.tokenize_comments(spark, sf001).collect()
+    got = P.tokenize_comments(spark, any_root).collect()
     assert len(got) == len(toks) and set(map(tuple, got)) == toks
-    assert set(map(tuple, P.clean_tokens(spark, sf001).collect())) == clean
+    assert set(map(tuple, P.clean_tokens(spark, any_root).collect())) == clean
 
 
 def test_vocabulary_and_estimate(spark, sf001):
@@ -75,13 +75,13 @@ def test_document_top_words_counts(spark, sf001):
     assert got[0]["count"] == max(expected.values())
 
 
-def test_tweet_word_counts_only_english(spark, sf001):
-    stops = brute.stop_set(sf001)
+def test_tweet_word_counts_only_english(spark, any_root):
+    stops = brute.stop_set(any_root)
     expected = Counter()
-    for r in brute.valid(sf001, "scored_messages", "tweets.scored"):
+    for r in brute.valid(any_root, "scored_messages", "tweets.scored"):
         if r["rec"]["lang"] == "en":
             expected.update(brute.kept_words(r["rec"]["text"], stops))
-    got = {r.word: r["count"] for r in P.tweet_word_counts(spark, sf001).collect()}
+    got = {r.word: r["count"] for r in P.tweet_word_counts(spark, any_root).collect()}
     assert got == dict(expected)
 
 
