@@ -120,3 +120,9 @@ DEDUPE_TWEET_ARCHIVE_SQL = """SELECT id_str, arg_min(file_path, (file_path, line
 FROM (SELECT *, line->>'$.id_str' AS id_str FROM tweet_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
       AND json_type(line, '$.id_str') = 'VARCHAR')
 WHERE id_str <> '' GROUP BY id_str"""
+
+# Valid raw comments of the default community in DuckDB SQL.
+FILTER_COMMUNITY_SQL = f"""SELECT topic_partition, msg_offset, coalesce(t->>'$.id', '') AS id, t->>'$.subreddit_id' AS subreddit_id,
+  coalesce(t->>'$.body', '') AS body
+FROM ({_classify_sql('raw_messages', _RAW_REQUIRED)})
+WHERE topic = 'comments.raw' AND reason IS NULL AND t->>'$.subreddit_id' IN ({", ".join(repr(c) for c in DEFAULT_COMMUNITIES)})"""

@@ -85,3 +85,36 @@ FROM ({VALID_SCORED_COMMENTS_SQL})"""
 # Trend points with a digits-only creation time in DuckDB SQL.
 NUMERIC_TIME_POINTS_SQL = f"""SELECT topic_partition, msg_offset, CASE WHEN created_utc <> '' THEN TRY_CAST(created_utc AS BIGINT) END AS label,
   neg, neu, pos FROM ({VALID_SCORED_COMMENTS_SQL}) WHERE regexp_full_match(created_utc, '[0-9]*')"""
+
+
+def _fold_sql(alpha: float = 0.05) -> str:
+    keep = 1.0 - alpha
+    return ("list_reduce(xs, lambda acc, x: struct_pack("
+            + ", ".join(f"{k} := {keep!r} * acc.{k} + {alpha!r} * x.{k}" for k in ("neg", "neu", "pos")) + "))")
+
+
+def _share_sql(e: str) -> str:
+    total = f"({e}.neg + {e}.neu + {e}.pos)"
+    return ", ".join(f"CASE WHEN {total} <> 0 THEN {e}.{k} / {total} END AS {k}" for k in ("neg", "neu", "pos"))
+
+
+# The 100-comment trend in DuckDB SQL, folding each window's list in order.
+COUNT_WINDOW_TREND_SQL = f"""WITH p AS (
+  SELECT *, row_number() OVER (ORDER BY msg_ts, topic_partition, msg_offset) - 1 AS rn
+  FROM ({VALID_SCORED_COMMENTS_SQL}) WHERE regexp_full_match(created_utc, '[0-9]*')),
+w AS (
+  SELECT CAST(rn // 100 AS BIGINT) AS window_id, arg_max(created_utc, rn) AS last_created,
+    list(struct_pack(neg := neg, neu := neu, pos := pos) ORDER BY rn) AS xs
+  FROM p GROUP BY 1 HAVING count(*) = 100),
+f AS (SELECT window_id, last_created, {_fold_sql()} AS e FROM w)
+SELECT window_id, CASE WHEN last_created <> '' THEN TRY_CAST(last_created AS BIGINT) END AS label, {_share_sql('e')}
+FROM f"""
+
+# Smoothed shares over each thread's whole history in DuckDB SQL.
+THREAD_SENTIMENT_EWMA_SQL = f"""WITH t AS (
+  SELECT coalesce(link_id, '') AS link_id, count(*) AS rows,
+    arg_max(created_utc, (msg_ts, topic_partition, msg_offset)) AS label,
+    list(struct_pack(neg := neg, neu := neu, pos := pos) ORDER BY msg_ts, topic_partition, msg_offset) AS xs
+  FROM ({VALID_SCORED_COMMENTS_SQL}) GROUP BY 1),
+f AS (SELECT link_id, rows, label, {_fold_sql()} AS e FROM t)
+SELECT link_id, rows, label, e.neg AS neg, e.neu AS neu, e.pos AS pos FROM f"""

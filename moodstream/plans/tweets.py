@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodstream.functions.timefmt import utc_date
 from moodstream.operators.keywords import DEFAULT_TERMS, matched_terms
-from moodstream.plans.inputs import scored_tweets
+from moodstream.plans.inputs import VALID_SCORED_TWEETS_SQL, scored_tweets
 from moodstream.tables import load
 
 
@@ -66,3 +66,23 @@ def top_influential_tweets(spark: SparkSession, root: str, k: int = 20) -> DataF
     order = [F.col("influence").desc(), F.col("id_str").asc()]
     top = scores.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "id_str", "influence", "followers", "text")
+
+
+def _terms_sql(terms=DEFAULT_TERMS) -> str:
+    return "[" + ", ".join(repr(t.lower()) for t in dict.fromkeys(t.lower() for t in terms)) + "]"
+
+
+# Tweets naming a tracked coin term in DuckDB SQL.
+FILTER_KEYWORDS_SQL = f"""SELECT topic_partition, msg_offset, id_str, text, matched FROM (
+  SELECT topic_partition, msg_offset, id_str, text,
+    list_sort(list_distinct(list_filter(regexp_extract_all(lower(coalesce(text, '')), '[a-z0-9]+'),
+      lambda w: list_contains({_terms_sql()}, w)))) AS matched
+  FROM ({VALID_SCORED_TWEETS_SQL})) WHERE len(matched) > 0"""
+
+# Daily mentions of each coin term by English tweets in DuckDB SQL.
+KEYWORD_MENTION_COUNTS_SQL = f"""SELECT term, day, count(*) AS tweets, avg(compound) AS compound FROM (
+  SELECT unnest(matched) AS term, CAST(msg_ts AT TIME ZONE 'UTC' AS DATE) AS day, compound FROM (
+    SELECT msg_ts, compound, list_distinct(list_filter(regexp_extract_all(lower(coalesce(text, '')), '[a-z0-9]+'),
+      lambda w: list_contains({_terms_sql()}, w))) AS matched
+    FROM ({VALID_SCORED_TWEETS_SQL}) WHERE lang = 'en'))
+GROUP BY term, day"""
