@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.functions.text import strip_unusual
 from moodstream.operators.dedupe import latest_per_key
-from moodstream.operators.language import flag_english
+from moodstream.operators.language import FUNCTION_WORDS, flag_english
 from moodstream.session import job_dir
 from moodstream.tables import load, table_path
 
@@ -95,3 +97,25 @@ SELECT id, arg_max(author, rank) AS author, arg_max(created_utc, rank) AS create
   arg_max(edited, rank) AS edited, arg_max(body, rank) AS body, arg_max(retrieved_on, rank) AS retrieved_on,
   arg_max(source_file, rank) AS source_file, arg_max(line_no, rank) AS line_no, count(*) AS versions
 FROM r GROUP BY id"""
+
+_FUNCTION_WORDS_SQL = "[" + ", ".join(repr(w) for w in FUNCTION_WORDS) + "]"
+_PUNCT_SQL = "'" + string.punctuation.replace("'", "''") + "'"
+
+
+def _english_sql(text: str) -> str:
+    toks = (f"list_filter(list_transform(regexp_split_to_array(lower(coalesce({text}, '')), '[ \\t\\n\\r\\f\\x0B]+'), "
+            f"lambda t: trim(t, {_PUNCT_SQL})), lambda t: t <> '')")
+    return (f"len({toks}) AS tokens, "
+            f"CASE WHEN len({toks}) > 0 THEN len(list_filter({toks}, lambda t: list_contains({_FUNCTION_WORDS_SQL}, t))) / len({toks}) END AS ratio")
+
+
+# Archive comments that read as English in DuckDB SQL.
+FILTER_ENGLISH_TEXT_SQL = f"""SELECT source_file, line_no, id, CAST(tokens AS INTEGER) AS tokens, ratio FROM (
+  SELECT source_file, line_no, id, {_english_sql('body')} FROM comment_archive)
+WHERE tokens > 0 AND ratio >= 0.15"""
+
+# Agreement of the English rule with document tags in DuckDB SQL.
+DOCUMENT_LANGUAGE_CHECK_SQL = f"""SELECT coalesce(lang, '') AS lang, count(*) AS docs,
+  count(*) FILTER (WHERE tokens > 0 AND ratio >= 0.15) AS flagged,
+  count(*) FILTER (WHERE tokens > 0 AND ratio >= 0.15) / count(*) AS share
+FROM (SELECT lang, {_english_sql('text')} FROM documents) GROUP BY 1"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodstream.functions.timefmt import digit_label, digits_only, utc_text
 from moodstream.operators import trend as TR
-from moodstream.plans.inputs import VALID_SCORED_COMMENTS_SQL, scored_comments, scored_tweets
+from moodstream.plans.inputs import VALID_SCORED_COMMENTS_SQL, VALID_SCORED_TWEETS_SQL, scored_comments, scored_tweets
 
 ORDER = TR.ARRIVAL_ORDER
 
@@ -118,3 +118,44 @@ THREAD_SENTIMENT_EWMA_SQL = f"""WITH t AS (
   FROM ({VALID_SCORED_COMMENTS_SQL}) GROUP BY 1),
 f AS (SELECT link_id, rows, label, {_fold_sql()} AS e FROM t)
 SELECT link_id, rows, label, e.neg AS neg, e.neu AS neu, e.pos AS pos FROM f"""
+
+
+def _keyed_count_window_sql(key: str, n: int = 100) -> str:
+    return f"""WITH p AS (
+  SELECT *, coalesce({key}, '') AS k,
+    row_number() OVER (PARTITION BY coalesce({key}, '') ORDER BY msg_ts, topic_partition, msg_offset) - 1 AS rn
+  FROM ({VALID_SCORED_COMMENTS_SQL}) WHERE regexp_full_match(created_utc, '[0-9]*')),
+w AS (
+  SELECT k, CAST(rn // {n} AS BIGINT) AS window_id, arg_max(created_utc, rn) AS last_created,
+    list(struct_pack(neg := neg, neu := neu, pos := pos) ORDER BY rn) AS xs
+  FROM p GROUP BY 1, 2 HAVING count(*) = {n}),
+f AS (SELECT k, window_id, last_created, {_fold_sql()} AS e FROM w)
+SELECT k AS {key}, window_id, CASE WHEN last_created <> '' THEN TRY_CAST(last_created AS BIGINT) END AS label, {_share_sql('e')}
+FROM f"""
+
+
+def _time_window_sql(source: str, label: str, seconds: int = 5) -> str:
+    return f"""WITH p AS (SELECT *, CAST(floor(epoch(msg_ts) / {seconds}) * {seconds} AS BIGINT) AS window_id, {label} AS lab FROM ({source})),
+w AS (
+  SELECT window_id, arg_max(lab, (msg_ts, topic_partition, msg_offset)) AS label,
+    list(struct_pack(neg := neg, neu := neu, pos := pos) ORDER BY msg_ts, topic_partition, msg_offset) AS xs
+  FROM p GROUP BY 1),
+f AS (SELECT window_id, label, {_fold_sql()} AS e FROM w)
+SELECT window_id, label, {_share_sql('e')} FROM f"""
+
+
+# Per-thread and per-community 100-comment trends in DuckDB SQL.
+THREAD_COUNT_WINDOW_TREND_SQL = _keyed_count_window_sql("link_id")
+COMMUNITY_COUNT_WINDOW_TREND_SQL = _keyed_count_window_sql("subreddit_id")
+
+# Five-second trends of comments and English tweets in DuckDB SQL.
+COMMENT_TIME_TREND_SQL = _time_window_sql(
+    f"SELECT * FROM ({VALID_SCORED_COMMENTS_SQL}) WHERE regexp_full_match(created_utc, '[0-9]*')",
+    "CASE WHEN created_utc <> '' THEN TRY_CAST(created_utc AS BIGINT) END")
+TWEET_TIME_TREND_SQL = _time_window_sql(
+    f"SELECT * FROM ({VALID_SCORED_TWEETS_SQL}) WHERE lang = 'en'", "CAST(floor(epoch(msg_ts)) AS BIGINT)")
+
+# The 20 most recent 100-comment trend points with UTC times in DuckDB SQL.
+LATEST_TREND_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY label DESC NULLS LAST, window_id DESC) AS INTEGER) AS rank, window_id,
+  strftime(make_timestamp(label * 1000000), '%Y-%m-%d %H:%M:%S') AS time, neu, neg, pos
+FROM ({COUNT_WINDOW_TREND_SQL}) ORDER BY label DESC NULLS LAST, window_id DESC LIMIT 20"""

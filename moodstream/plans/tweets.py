@@ -86,3 +86,17 @@ KEYWORD_MENTION_COUNTS_SQL = f"""SELECT term, day, count(*) AS tweets, avg(compo
       lambda w: list_contains({_terms_sql()}, w))) AS matched
     FROM ({VALID_SCORED_TWEETS_SQL}) WHERE lang = 'en'))
 GROUP BY term, day"""
+
+# Influence per tweet id in DuckDB SQL.
+INFLUENCE_SCORE_SQL = f"""WITH m AS (
+  SELECT id_str, arg_min(compound, (msg_ts, topic_partition, msg_offset)) AS compound
+  FROM ({VALID_SCORED_TWEETS_SQL}) WHERE id_str IS NOT NULL GROUP BY id_str),
+a AS (
+  SELECT line->>'$.id_str' AS id_str,
+    arg_min(coalesce(TRY_CAST(line->>'$.user.followers_count' AS BIGINT), 0), (file_path, line_no)) AS followers,
+    arg_min(coalesce(TRY_CAST(line->>'$.favorite_count' AS BIGINT), 0), (file_path, line_no)) AS likes,
+    arg_min(coalesce(TRY_CAST(line->>'$.retweet_count' AS BIGINT), 0), (file_path, line_no)) AS retweets
+  FROM tweet_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND line->>'$.id_str' IS NOT NULL GROUP BY 1)
+SELECT id_str, compound, followers, likes, retweets,
+  compound * CAST(followers AS DOUBLE) * CAST(likes + 1 AS DOUBLE) * CAST(retweets + 1 AS DOUBLE) AS influence
+FROM m JOIN a USING (id_str)"""

@@ -146,3 +146,14 @@ def thread_word_counts(spark: SparkSession, root: str) -> DataFrame:
 THREAD_WORD_COUNTS_SQL = f"""SELECT link_id, word, count(*) AS count FROM (
 {_kept_words_sql(VALID_SCORED_COMMENTS_SQL, "body", "coalesce(link_id, '') AS link_id,")})
 GROUP BY link_id, word"""
+
+# Single-space tokens of scored comments with positions in DuckDB SQL.
+TOKENIZE_COMMENTS_SQL = f"""SELECT topic_partition, msg_offset, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS position,
+  unnest(toks) AS token
+FROM (SELECT topic_partition, msg_offset,
+        list_filter(string_split(lower(coalesce(body, '')), ' '), lambda t: t <> '') AS toks
+      FROM ({VALID_SCORED_COMMENTS_SQL}))"""
+
+# Kept words of scored comments at their positions in DuckDB SQL.
+CLEAN_TOKENS_SQL = f"""SELECT topic_partition, msg_offset, position, token AS word FROM ({TOKENIZE_COMMENTS_SQL})
+WHERE regexp_full_match(token, '[a-z]+') AND token NOT IN ({STOP_WORDS_SQL})"""
