@@ -119,3 +119,9 @@ DOCUMENT_LANGUAGE_CHECK_SQL = f"""SELECT coalesce(lang, '') AS lang, count(*) AS
   count(*) FILTER (WHERE tokens > 0 AND ratio >= 0.15) AS flagged,
   count(*) FILTER (WHERE tokens > 0 AND ratio >= 0.15) / count(*) AS share
 FROM (SELECT lang, {_english_sql('text')} FROM documents) GROUP BY 1"""
+
+# The cleaned English comment corpus in DuckDB SQL.
+CLEAN_COMMENT_CORPUS_SQL = f"""SELECT source_file, line_no, id, created_utc, link_id, body_clean FROM (
+  SELECT *, {_english_sql('body_clean')} FROM (
+    SELECT *, regexp_replace(coalesce(body, ''), '[^\\x20-\\x7E\\t\\n\\r]', '', 'g') AS body_clean FROM comment_archive))
+WHERE tokens > 0 AND ratio >= 0.15"""

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from moodstream.functions import messages as M
 from moodstream.functions.timefmt import utc_text
+from moodstream.plans.inputs import VALID_SCORED_COMMENTS_SQL, VALID_SCORED_TWEETS_SQL
+from moodstream.plans.trends import COUNT_WINDOW_TREND_SQL
+from moodstream.plans.words import COMMENT_WORD_COUNTS_SQL, TWEET_WORD_COUNTS_SQL
 from moodstream.operators.words import rank_buckets, top_k
 from moodstream.operators.stats import throughput
 from moodstream.session import job_dir
@@ -208,3 +211,54 @@ def comment_archive_pipeline(spark: SparkSession, root: str, n: int = 100) -> Da
         J.stats_stream(spark, scored, M.COMMENTS_SCORED, f"{out}/stats"),
     ])
     return sinks.read_appended(spark, f"{out}/trend", TREND_SCHEMA)
+
+
+# ---------------------------------------------------------------- DuckDB SQL of the final tables
+
+_NUMBER_SQL = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# The typed comments table in DuckDB SQL.
+LAND_SCORED_COMMENTS_SQL = f"""SELECT topic_partition, msg_offset, msg_ts, coalesce(id, '') AS id,
+  coalesce(created_utc, '') AS created_utc, coalesce(link_id, '') AS link_id, coalesce(subreddit_id, '') AS subreddit_id,
+  CASE WHEN regexp_full_match(trim(score), '{_NUMBER_SQL}') THEN CAST(trim(score) AS DOUBLE) ELSE 0.0 END AS score,
+  coalesce(stickied, '') AS stickied, coalesce(body, '') AS text, neg AS sentiment_neg, neu AS sentiment_neu,
+  pos AS sentiment_pos, compound AS sentiment_compound
+FROM ({VALID_SCORED_COMMENTS_SQL})"""
+
+# The typed tweets table in DuckDB SQL.
+LAND_SCORED_TWEETS_SQL = f"""SELECT topic_partition, msg_offset, msg_ts, coalesce(id_str, '') AS id_str, coalesce(created_at, '') AS created_at,
+  {", ".join(f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN coalesce(TRY_CAST(trim({c}) AS INTEGER), 0) ELSE 0 END AS {c}" for c in ("quote_count", "reply_count", "retweet_count", "favorite_count"))},
+  coalesce(geo, '') AS geo, coalesce(coordinates, '') AS coordinates, coalesce(timestamp_ms, '') AS timestamp_ms,
+  coalesce(lang, '') AS lang, coalesce(text, '') AS text, neg AS sentiment_neg, neu AS sentiment_neu, pos AS sentiment_pos,
+  compound AS sentiment_compound
+FROM ({VALID_SCORED_TWEETS_SQL})"""
+
+# Raw messages without copies resent within ten minutes, in DuckDB SQL.
+DEDUPE_RESENT_MESSAGES_SQL = """SELECT topic, topic_partition, msg_offset, msg_ts, payload FROM (
+  SELECT *, lag(msg_ts) OVER (PARTITION BY topic, payload ORDER BY msg_ts, topic_partition, msg_offset) AS prev
+  FROM raw_messages)
+WHERE prev IS NULL OR epoch_us(msg_ts) - epoch_us(prev) > 600000000"""
+
+# Every comments.raw message read from the earliest offset, in DuckDB SQL.
+READ_TOPIC_SQL = "SELECT topic, topic_partition, msg_offset, msg_ts, payload FROM raw_messages WHERE topic = 'comments.raw'"
+
+# The daily JSON-lines index of valid raw tweets in DuckDB SQL.
+ARCHIVE_RAW_TWEETS_DAILY_SQL = f"""SELECT strftime(msg_ts AT TIME ZONE 'UTC', '%Y%m%d') AS day, topic_partition, msg_offset, t AS line
+FROM (SELECT *, try(decode(payload)) AS t FROM raw_messages WHERE topic = 'tweets.raw')
+WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+  AND list_has_all(json_keys(t), [{", ".join(repr(k) for k in M.TWEET_FIELDS)}])"""
+
+# The daily JSON-lines index of raw comments of the default community in DuckDB SQL.
+ARCHIVE_RAW_COMMENTS_DAILY_SQL = f"""SELECT strftime(msg_ts AT TIME ZONE 'UTC', '%Y%m%d') AS day, topic_partition, msg_offset, t AS line
+FROM (SELECT *, try(decode(payload)) AS t FROM raw_messages WHERE topic = 'comments.raw')
+WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' AND json_type(t, '$.subreddit_id') = 'VARCHAR'
+  AND t->>'$.subreddit_id' IN ({", ".join(repr(c) for c in DEFAULT_COMMUNITIES)})"""
+
+# The replayed seven-field records in DuckDB SQL.
+REPLAY_COMMENT_ARCHIVE_SQL = "SELECT source_file, line_no, " + ", ".join(
+    f"replace(coalesce({f}, ''), chr(10), '') AS {f}" for f in M.COMMENT_FIELDS) + " FROM comment_archive"
+
+# The final tables of the streaming word counts and trend, in DuckDB SQL.
+COMMENT_WORD_COUNTS_STREAM_SQL = COMMENT_WORD_COUNTS_SQL
+TWEET_STREAM_ANALYTICS_SQL = TWEET_WORD_COUNTS_SQL
+COMMENT_STREAM_ANALYTICS_SQL = COUNT_WINDOW_TREND_SQL

@@ -100,3 +100,9 @@ a AS (
 SELECT id_str, compound, followers, likes, retweets,
   compound * CAST(followers AS DOUBLE) * CAST(likes + 1 AS DOUBLE) * CAST(retweets + 1 AS DOUBLE) AS influence
 FROM m JOIN a USING (id_str)"""
+
+# The 20 most influential tweets in DuckDB SQL.
+TOP_INFLUENTIAL_TWEETS_SQL = f"""WITH s AS ({INFLUENCE_SCORE_SQL}),
+t AS (SELECT id_str, arg_min(text, (msg_ts, topic_partition, msg_offset)) AS text FROM ({VALID_SCORED_TWEETS_SQL}) GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY influence DESC, id_str) AS INTEGER) AS rank, id_str, influence, followers, text
+FROM s JOIN t USING (id_str) ORDER BY influence DESC, id_str LIMIT 20"""

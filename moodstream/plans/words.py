@@ -157,3 +157,11 @@ FROM (SELECT topic_partition, msg_offset,
 # Kept words of scored comments at their positions in DuckDB SQL.
 CLEAN_TOKENS_SQL = f"""SELECT topic_partition, msg_offset, position, token AS word FROM ({TOKENIZE_COMMENTS_SQL})
 WHERE regexp_full_match(token, '[a-z]+') AND token NOT IN ({STOP_WORDS_SQL})"""
+
+# Words grouped by length in arrival order in DuckDB SQL.
+WORDS_BY_LENGTH_SQL = f"""SELECT CAST(length(word) AS INTEGER) AS length, count(*) AS count,
+  string_agg(word, ' ' ORDER BY msg_ts, topic_partition, msg_offset, position) AS words
+FROM (SELECT msg_ts, topic_partition, msg_offset, generate_subscripts(w, 1) AS position, unnest(w) AS word
+      FROM (SELECT *, list_filter(string_split(coalesce(body, ''), ' '), lambda t: t <> '') AS w
+            FROM ({VALID_SCORED_COMMENTS_SQL})))
+GROUP BY 1"""
