@@ -9,10 +9,36 @@ from moodstream.tables import load
 
 
 def scored_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Valid records of the scored comments topic, with sentiment numbers."""
+    """Valid records of the scored comments topic, with sentiment numbers.
+
+    If ``root`` holds a landed typed table ``scored_comments.parquet`` (the output of
+    ``land_scored_comments``), it is read instead of parsing every payload again: land
+    once, then run every report over the typed columns.
+    """
+    landed = landed_comments(spark, root)
+    if landed is not None:
+        return landed
     return M.valid_records(load(spark, root, "scored_messages"), M.COMMENTS_SCORED)
 
 
+def landed_comments(spark: SparkSession, root: str) -> DataFrame | None:
+    """The landed typed comments of ``root`` in record form, or None if there are none.
+
+    The typed table stores text fields with '' for null, so reports over it see ''
+    where the payload held null; counts and words are the same.
+    """
+    from moodstream.tables import table_path
+
+    path = table_path(root, "scored_comments")
+    try:
+        typed = spark.read.parquet(path)
+    except Exception:
+        return None
+    return typed.select("topic_partition", "msg_offset", "msg_ts", "id", "created_utc", "link_id", "subreddit_id",
+                        typed["score"].cast("string").alias("score"), "stickied", typed["text"].alias("body"),
+                        *[typed[f"sentiment_{k}"].alias(k) for k in M.SENTIMENT_FIELDS])
+
+
 def scored_tweets(spark: SparkSession, root: str) -> DataFrame:
     """Valid records of the scored tweets topic, with sentiment numbers."""
     return M.valid_records(load(spark, root, "scored_messages"), M.TWEETS_SCORED)

@@ -273,3 +273,18 @@ def test_archive_pipeline_trend_equals_batch_over_its_scored_topic(spark, data_r
     for w in want:
         assert got[w].label == want[w].label
         assert all(abs(a - b) < 1e-12 for a, b in zip(got[w][2:], want[w][2:]) if a is not None)
+
+
+def test_reports_over_a_landed_table_match(spark, sf001, tmp_path):
+    import shutil
+    from moodstream.plans import summaries
+    out = str(tmp_path / "land")
+    J.run_to_end([J.land_scored(spark, f"{sf001}/scored_messages.parquet", out, M.COMMENTS_SCORED)])
+    root = str(tmp_path / "root")
+    os.makedirs(root)
+    for t in ("stop_words", "scored_messages"):
+        shutil.copy(f"{sf001}/{t}.parquet", f"{root}/{t}.parquet")
+    sinks.read_appended(spark, f"{out}/typed").write.parquet(f"{root}/scored_comments.parquet")
+    words_landed = {r.word: r["count"] for r in PW.comment_word_counts(spark, root).collect()}
+    assert words_landed == {r.word: r["count"] for r in PW.comment_word_counts(spark, sf001).collect()}
+    assert summaries.processing_stats(spark, root).first() == summaries.processing_stats(spark, sf001).first()
