@@ -1,9 +1,9 @@
 """Streaming jobs run over a folder of tables, each returning its final table.
 
 Topics are the ``raw_messages`` and ``scored_messages`` tables read as streams.  Each
-job keeps its checkpoint and tables in a folder of its own under the session's
-checkpoint root (see ``moodstream.session.job_dir``); running it again on the same input
-resumes from the checkpoint and changes nothing.
+job keeps its checkpoint and tables in a folder of its own, ``out``, by default under
+the session's checkpoint root (see ``moodstream.session.job_dir``); running it again on
+the same input resumes from the checkpoint and changes nothing.
 """
 
 from __future__ import annotations
@@ -41,36 +41,36 @@ def _raw(root: str) -> str:
     return table_path(root, "raw_messages")
 
 
-def land_scored_comments(spark: SparkSession, root: str) -> DataFrame:
+def land_scored_comments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed comments table landed from the scored comments topic."""
-    out = job_dir(spark, "land_scored_comments", _scored(root))
+    out = out or job_dir(spark, "land_scored_comments", _scored(root))
     J.run_to_end([J.land_scored(spark, _scored(root), out, M.COMMENTS_SCORED)])
     return sinks.read_appended(spark, f"{out}/typed")
 
 
-def land_scored_tweets(spark: SparkSession, root: str) -> DataFrame:
+def land_scored_tweets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed tweets table landed from the scored tweets topic."""
-    out = job_dir(spark, "land_scored_tweets", _scored(root))
+    out = out or job_dir(spark, "land_scored_tweets", _scored(root))
     J.run_to_end([J.land_scored(spark, _scored(root), out, M.TWEETS_SCORED)])
     return sinks.read_appended(spark, f"{out}/typed")
 
 
-def comment_word_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+def comment_word_counts_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """All-time comment word counts maintained as an upserted serving table."""
-    out = job_dir(spark, "comment_word_counts_stream", _scored(root))
+    out = out or job_dir(spark, "comment_word_counts_stream", _scored(root))
     J.run_to_end([J.word_counts_stream(spark, _scored(root), M.COMMENTS_SCORED, "body", load(spark, root, "stop_words"), out)])
     return sinks.read_upserted(spark, out, ["word"], WORDS_SCHEMA)
 
 
-def processing_stats_stream(spark: SparkSession, root: str) -> DataFrame:
+def processing_stats_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Latest (messages, seconds since the job first started) for scored comments."""
-    out = job_dir(spark, "processing_stats_stream", _scored(root))
+    out = out or job_dir(spark, "processing_stats_stream", _scored(root))
     J.run_to_end([J.stats_stream(spark, _scored(root), M.COMMENTS_SCORED, out)])
     return sinks.read_latest(spark, out, "messages bigint, seconds bigint")
 
 
-def _comment_analytics(spark: SparkSession, root: str) -> str:
-    out = job_dir(spark, "comment_stream_analytics", _scored(root))
+def _comment_analytics(spark: SparkSession, root: str, out: str | None = None) -> str:
+    out = out or job_dir(spark, "comment_stream_analytics", _scored(root))
     src = _scored(root)
     valid = M.valid_records(topic_stream(spark, src, M.COMMENTS_SCORED), M.COMMENTS_SCORED)
     J.run_to_end([
@@ -81,17 +81,17 @@ def _comment_analytics(spark: SparkSession, root: str) -> str:
     return out
 
 
-def comment_stream_analytics(spark: SparkSession, root: str) -> DataFrame:
+def comment_stream_analytics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Word counts, the 100-comment trend and statistics as three serving tables; the
     trend table is returned."""
-    out = _comment_analytics(spark, root)
+    out = _comment_analytics(spark, root, out)
     return sinks.read_appended(spark, f"{out}/trend", TREND_SCHEMA)
 
 
-def tweet_stream_analytics(spark: SparkSession, root: str) -> DataFrame:
+def tweet_stream_analytics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """English tweet word counts, a 5-second trend and per-geo statistics; the word
     counts are returned."""
-    out = job_dir(spark, "tweet_stream_analytics", _scored(root))
+    out = out or job_dir(spark, "tweet_stream_analytics", _scored(root))
     src = _scored(root)
     valid = M.valid_records(topic_stream(spark, src, M.TWEETS_SCORED), M.TWEETS_SCORED).where(F.col("lang") == "en")
     points = valid.select(*J.ARRIVAL, F.unix_seconds("msg_ts").alias("label"), "neg", "neu", "pos")
@@ -104,11 +104,12 @@ def tweet_stream_analytics(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_upserted(spark, f"{out}/words", ["word"], WORDS_SCHEMA)
 
 
-def dashboard_snapshot(spark: SparkSession, root: str, words: int = 30, points: int = 20) -> DataFrame:
+def dashboard_snapshot(spark: SparkSession, root: str, words: int = 30, points: int = 20,
+                       out: str | None = None) -> DataFrame:
     """One row holding the dashboard's three views read from the serving tables:
     ``stats`` (messages, seconds, messages_per_sec), ``trend`` (the latest points with
     UTC times) and ``words`` (the top words with size buckets)."""
-    out = _comment_analytics(spark, root)
+    out = _comment_analytics(spark, root, out)
     stats = throughput(sinks.read_latest(spark, f"{out}/stats", "messages bigint, seconds bigint"))
     trend = sinks.read_appended(spark, f"{out}/trend", TREND_SCHEMA)
     latest = trend.orderBy(F.col("label").desc_nulls_last(), F.col("window_id").desc()).limit(points)
@@ -126,40 +127,42 @@ def dashboard_snapshot(spark: SparkSession, root: str, words: int = 30, points:
     return snapshot.drop("_one")
 
 
-def archive_raw_tweets_daily(spark: SparkSession, root: str) -> DataFrame:
+def archive_raw_tweets_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Valid raw tweets appended as JSON lines in one folder per UTC day."""
-    out = job_dir(spark, "archive_raw_tweets_daily", _raw(root))
+    out = out or job_dir(spark, "archive_raw_tweets_daily", _raw(root))
     J.run_to_end([J.archive_daily(spark, _raw(root), M.TWEETS_RAW, out)])
     return sinks.read_appended(spark, f"{out}/index", "day string, topic_partition int, msg_offset bigint, line string")
 
 
-def archive_raw_comments_daily(spark: SparkSession, root: str, communities: Sequence[str] = DEFAULT_COMMUNITIES) -> DataFrame:
+def archive_raw_comments_daily(spark: SparkSession, root: str, communities: Sequence[str] = DEFAULT_COMMUNITIES,
+                               out: str | None = None) -> DataFrame:
     """Raw comments of chosen communities appended as JSON lines per UTC day."""
-    out = job_dir(spark, "archive_raw_comments_daily", _raw(root) + "|" + ",".join(communities))
+    out = out or job_dir(spark, "archive_raw_comments_daily", _raw(root) + "|" + ",".join(communities))
     J.run_to_end([J.archive_daily(spark, _raw(root), M.COMMENTS_RAW, out, communities=list(communities))])
     return sinks.read_appended(spark, f"{out}/index", "day string, topic_partition int, msg_offset bigint, line string")
 
 
-def enrich_comment_stream(spark: SparkSession, root: str) -> DataFrame:
+def enrich_comment_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Raw comments scored and republished with a nested sentiment (scored topic rows)."""
-    out = job_dir(spark, "enrich_comment_stream", _raw(root))
+    out = out or job_dir(spark, "enrich_comment_stream", _raw(root))
     J.run_to_end([J.enrich_stream(spark, _raw(root), M.COMMENTS_RAW, out, load(spark, root, "lexicon"),
                                   load(spark, root, "modifier_words"))])
     return sinks.read_appended(spark, f"{out}/topic")
 
 
-def enrich_tweet_stream(spark: SparkSession, root: str) -> DataFrame:
+def enrich_tweet_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Raw tweets scored and republished with a nested sentiment (scored topic rows)."""
-    out = job_dir(spark, "enrich_tweet_stream", _raw(root))
+    out = out or job_dir(spark, "enrich_tweet_stream", _raw(root))
     J.run_to_end([J.enrich_stream(spark, _raw(root), M.TWEETS_RAW, out, load(spark, root, "lexicon"),
                                   load(spark, root, "modifier_words"))])
     return sinks.read_appended(spark, f"{out}/topic")
 
 
-def event_time_trend_stream(spark: SparkSession, root: str, seconds: int = 3600, delay: str = "1 hour") -> DataFrame:
+def event_time_trend_stream(spark: SparkSession, root: str, seconds: int = 3600, delay: str = "1 hour",
+                            out: str | None = None) -> DataFrame:
     """Smoothed shares per event-time window of comment creation time; the watermark
     (``delay`` behind the newest creation time) closes windows and drops late rows."""
-    out = job_dir(spark, "event_time_trend_stream", _scored(root))
+    out = out or job_dir(spark, "event_time_trend_stream", _scored(root))
     valid = M.valid_records(topic_stream(spark, _scored(root), M.COMMENTS_SCORED), M.COMMENTS_SCORED)
     points = J.comment_points_stream(valid).where(F.col("label").isNotNull()).withColumn(
         "created_ts", F.timestamp_seconds("label"))
@@ -167,39 +170,41 @@ def event_time_trend_stream(spark: SparkSession, root: str, seconds: int = 3600,
     return sinks.read_appended(spark, out, TREND_SCHEMA)
 
 
-def read_topic(spark: SparkSession, root: str, topic: str = M.COMMENTS_RAW, start: str = "earliest") -> DataFrame:
+def read_topic(spark: SparkSession, root: str, topic: str = M.COMMENTS_RAW, start: str = "earliest",
+               out: str | None = None) -> DataFrame:
     """A topic's messages from ``start``, committing the delivered offsets."""
-    out = job_dir(spark, "read_topic", _raw(root) + "|" + topic)
+    out = out or job_dir(spark, "read_topic", _raw(root) + "|" + topic)
     return read_topic_rows(spark, _raw(root), topic, start, commits=f"{out}/commits")
 
 
-def replay_comment_archive(spark: SparkSession, root: str) -> DataFrame:
+def replay_comment_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The comment archive published once as seven-field JSON records."""
-    out = job_dir(spark, "replay_comment_archive", table_path(root, "comment_archive"))
+    out = out or job_dir(spark, "replay_comment_archive", table_path(root, "comment_archive"))
     J.run_to_end([R.replay_comments(spark, stream(spark, root, "comment_archive"), out)])
     return R.decoded(spark, out, ("source_file", "line_no"), M.COMMENT_FIELDS)
 
 
-def replay_tweet_archive(spark: SparkSession, root: str) -> DataFrame:
+def replay_tweet_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Accepted English archive tweets published as eleven-field JSON records."""
-    out = job_dir(spark, "replay_tweet_archive", table_path(root, "tweet_lines"))
+    out = out or job_dir(spark, "replay_tweet_archive", table_path(root, "tweet_lines"))
     J.run_to_end([R.replay_tweets(spark, stream(spark, root, "tweet_lines"), out)])
     return R.decoded(spark, out, ("file_path", "line_no"), M.TWEET_FIELDS)
 
 
-def dedupe_resent_messages(spark: SparkSession, root: str, horizon_seconds: int = 600) -> DataFrame:
+def dedupe_resent_messages(spark: SparkSession, root: str, horizon_seconds: int = 600,
+                           out: str | None = None) -> DataFrame:
     """Raw topic messages without copies resent within ``horizon_seconds``, as a
     streaming job writing a deduplicated table."""
-    out = job_dir(spark, f"dedupe_resent_messages_{horizon_seconds}", _raw(root))
+    out = out or job_dir(spark, f"dedupe_resent_messages_{horizon_seconds}", _raw(root))
     J.run_to_end([J.dedupe_stream(spark, _raw(root), out, horizon_seconds)])
     return sinks.read_appended(spark, out, "topic string, topic_partition int, msg_offset bigint, msg_ts timestamp, payload binary")
 
 
-def comment_archive_pipeline(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+def comment_archive_pipeline(spark: SparkSession, root: str, n: int = 100, out: str | None = None) -> DataFrame:
     """The whole comment flow as three chained streaming stages: replay the archive into
     a raw topic, score it into a scored topic, and run the word-count, trend and
     statistics branches on the scored topic.  Returns the trend table."""
-    out = job_dir(spark, "comment_archive_pipeline", table_path(root, "comment_archive"))
+    out = out or job_dir(spark, "comment_archive_pipeline", table_path(root, "comment_archive"))
     J.run_to_end([R.replay_comments(spark, stream(spark, root, "comment_archive"), f"{out}/replay")])
     J.run_to_end([J.enrich_stream(spark, f"{out}/replay/topic", M.COMMENTS_RAW, f"{out}/enrich",
                                   load(spark, root, "lexicon"), load(spark, root, "modifier_words"))])

@@ -51,7 +51,9 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input, under the checkpoint root.
 
     Running the same job on the same input again resumes from its checkpoint, while a
-    different input gets a folder of its own.
+    different input, or another version of this library, gets a folder of its own.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    from moodstream import __version__
+
+    digest = hashlib.sha1(f"{__version__}|{os.path.abspath(source)}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/{job}/{digest}"

@@ -232,10 +232,10 @@ def test_time_window_stream_equals_batch_for_closed_windows(spark, sf001, topic_
         assert all(abs(a - b) < 1e-12 for a, b in zip(r[2:], want[w][2:]) if a is not None)
 
 
-def test_dashboard_snapshot_reads_serving_tables(spark, sf001):
+def test_dashboard_snapshot_reads_serving_tables(spark, sf001, tmp_path):
     from moodstream.plans import streams
     from moodstream.plans import summaries
-    snap = streams.dashboard_snapshot(spark, sf001).first()
+    snap = streams.dashboard_snapshot(spark, sf001, out=str(tmp_path / "serving")).first()
     top = PW.top_words(spark, sf001).collect()
     assert [(w.word, w["count"]) for w in snap.words] == [(r.word, r["count"]) for r in top]
     assert [w.bucket for w in snap.words][:4] == [1, 1, 1, 2]
@@ -258,14 +258,12 @@ def test_compacted_upsert_table_reads_the_same(spark, tmp_path):
     assert {r.word: r["count"] for r in sinks.read_upserted(spark, table, ["word"]).collect()} == before
 
 
-def test_archive_pipeline_trend_equals_batch_over_its_scored_topic(spark, data_root):
+def test_archive_pipeline_trend_equals_batch_over_its_scored_topic(spark, data_root, tmp_path):
     from moodstream.plans import streams
     from moodstream.plans.trends import comment_points
-    from moodstream.session import job_dir
-    from moodstream.tables import table_path
     root = os.path.join(data_root, "sf0.001")
-    got = {r.window_id: r for r in streams.comment_archive_pipeline(spark, root, n=20).collect()}
-    out = job_dir(spark, "comment_archive_pipeline", table_path(root, "comment_archive"))
+    out = str(tmp_path / "pipeline")
+    got = {r.window_id: r for r in streams.comment_archive_pipeline(spark, root, n=20, out=out).collect()}
     scored = sinks.read_appended(spark, f"{out}/enrich/topic")
     assert scored.count() == spark.read.parquet(f"{root}/comment_archive.parquet").count()
     want = {r.window_id: r for r in TR.count_window_trend(comment_points(M.valid_records(scored, M.COMMENTS_SCORED)), 20).collect()}
