@@ -49,7 +49,7 @@ def record_schema(fields: Iterable[str], with_sentiment: bool = False) -> T.Stru
     return T.StructType(cols)
 
 
-def _key_array(keys: Iterable[str]) -> Column:
+def key_array(keys: Iterable[str]) -> Column:
     return F.array(*[F.lit(k) for k in sorted(keys)])
 
 
@@ -57,7 +57,7 @@ def required_keys(topic: Column, mapping: Mapping[str, Iterable[str]] = REQUIRED
     """The sorted required keys for each row's topic; NULL for an unknown topic."""
     expr = None
     for name, keys in mapping.items():
-        expr = F.when(topic == name, _key_array(keys)) if expr is None else expr.when(topic == name, _key_array(keys))
+        expr = F.when(topic == name, key_array(keys)) if expr is None else expr.when(topic == name, key_array(keys))
     return expr
 
 
@@ -114,7 +114,7 @@ def valid_records(messages: DataFrame, topic: str, keep: Iterable[str] = ("topic
     mine = messages.where(F.col("topic") == topic)
     text = F.col("payload").cast("string")
     utf8 = F.call_function("is_valid_utf8", text)
-    reason, _ = json_object_check(text, _key_array(REQUIRED_KEYS[topic]), utf8)
+    reason, _ = json_object_check(text, key_array(REQUIRED_KEYS[topic]), utf8)
     valid = mine.where(reason.isNull())
     rec = F.from_json(text, record_schema(fields, scored))
     cols = [F.col(c) for c in keep] + [rec[f].alias(f) for f in fields]

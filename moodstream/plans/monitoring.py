@@ -55,7 +55,7 @@ def filter_community(spark: SparkSession, root: str, communities: Sequence[str]
 def tweet_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Archive lines that cannot become raw tweet records, with reason and absent keys."""
     lines = load(spark, root, "tweet_lines")
-    reason, missing = M.json_object_check(F.col("line"), M._key_array(M.TWEET_FIELDS))
+    reason, missing = M.json_object_check(F.col("line"), M.key_array(M.TWEET_FIELDS))
     return lines.select("file_path", "line_no", reason.alias("reason"), missing.alias("missing")).where(F.col("reason").isNotNull())
 
 

@@ -57,7 +57,7 @@ def normalized_comments(archive: DataFrame, keep: Sequence[str] = ("source_file"
 def parse_tweet_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split archive lines into accepted raw tweets (English only, eleven fields as
     text) and rejects (``file_path, line_no, reason, missing``)."""
-    reason, missing = M.json_object_check(F.col("line"), M._key_array(M.TWEET_FIELDS))
+    reason, missing = M.json_object_check(F.col("line"), M.key_array(M.TWEET_FIELDS))
     checked = lines.withColumn("reason", reason).withColumn("missing", missing)
     rejects = checked.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "missing")
     rec = F.from_json("line", M.record_schema(M.TWEET_FIELDS))

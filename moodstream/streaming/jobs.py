@@ -311,11 +311,11 @@ def archive_daily(spark: SparkSession, source: str, topic: str, out: str, commun
     stream = topic_stream(spark, source, topic, max_files_per_trigger)
     text = F.col("payload").cast("string")
     if communities is None:
-        kept = stream.where(M.json_object_check(text, M._key_array(M.REQUIRED_KEYS[topic]),
+        kept = stream.where(M.json_object_check(text, M.key_array(M.REQUIRED_KEYS[topic]),
                                                 F.call_function("is_valid_utf8", text))[0].isNull())
     else:
         utf8 = F.coalesce(F.call_function("is_valid_utf8", text), F.lit(False))
-        reason, _ = M.json_object_check(text, M._key_array(["subreddit_id"]), utf8)
+        reason, _ = M.json_object_check(text, M.key_array(["subreddit_id"]), utf8)
         sub = F.from_json(text, "subreddit_id string")["subreddit_id"]
         raw_sub = F.get_json_object(text, "$.subreddit_id")
         chosen = sub.isin(list(communities)) if communities else F.lit(False)
