@@ -142,3 +142,27 @@ def test_influence_matches_brute_force(spark, any_root):
         _, f, lk, rt = first_line[i]
         assert (r.followers, r.likes, r.retweets) == (f, lk, rt)
         assert abs(r.influence - c * f * (lk + 1) * (rt + 1)) <= 1e-9 * max(1.0, abs(r.influence))
+
+
+def test_replay_tweet_archive_matches_brute_force(spark, sf001, tmp_path):
+    from moodstream.plans import streams
+    want = {}
+    for r in brute.rows(sf001, "tweet_lines"):
+        reason, _, obj = brute.classify(brute.TWEET, r["line"])
+        if reason is None and obj.get("lang") == "en":
+            want[(r["file_path"], r["line_no"])] = obj
+    got = {(r.file_path, r.line_no): r for r in streams.replay_tweet_archive(spark, sf001, out=str(tmp_path / "rt")).collect()}
+    assert got.keys() == want.keys() and want
+    for k, obj in want.items():
+        for f in brute.TWEET:
+            v, text = obj[f], getattr(got[k], f)
+            if v is None:
+                assert text == ""
+            elif isinstance(v, str):
+                assert text == v.replace("\n", "")
+            elif isinstance(v, bool):
+                assert text == ("true" if v else "false")
+            elif isinstance(v, (int, float)):
+                assert float(text) == v
+            else:
+                assert json.loads(text) == v
