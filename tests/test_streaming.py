@@ -286,3 +286,26 @@ def test_reports_over_a_landed_table_match(spark, sf001, tmp_path):
     words_landed = {r.word: r["count"] for r in PW.comment_word_counts(spark, root).collect()}
     assert words_landed == {r.word: r["count"] for r in PW.comment_word_counts(spark, sf001).collect()}
     assert summaries.processing_stats(spark, root).first() == summaries.processing_stats(spark, sf001).first()
+
+
+def test_time_window_stream_drops_rows_of_closed_windows(spark, tmp_path):
+    import datetime as dt
+    # Made-up points: the second micro-batch brings a row for a window already closed.
+    t0 = dt.datetime(2018, 1, 1)
+    folder = str(tmp_path / "in")
+    batches = [[(0, 0.1), (3, 0.2), (7, 0.3), (40, 0.4)], [(2, 0.9), (41, 0.5), (90, 0.6)]]
+    for b, rows in enumerate(batches):
+        data = [(t0 + dt.timedelta(seconds=s), 0, 10 * b + i, s, x, 1.0 - x, 0.0) for i, (s, x) in enumerate(rows)]
+        spark.createDataFrame(data, "msg_ts timestamp, topic_partition int, msg_offset bigint, label bigint, "
+                                    "neg double, neu double, pos double").coalesce(1).write.parquet(f"{folder}/b{b}")
+    schema = spark.read.parquet(f"{folder}/b0").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(folder)
+    out = str(tmp_path / "tw")
+    J.run_to_end([J.time_window_trend_stream(spark, stream, "msg_ts", out, seconds=5, delay="10 seconds")])
+    got = {r.window_id - 1514764800: r for r in sinks.read_appended(spark, out).collect()}
+    # Windows [0,5) and [5,10) closed after the first batch (watermark 30 s); the late row at
+    # 2 s is dropped, so window 0 keeps its first-batch value.  [40,45) closes after the second.
+    assert sorted(got) == [0, 5, 40]
+    e0 = 0.95 * 0.1 + 0.05 * 0.2
+    assert abs(got[0].neg - e0) < 1e-12 and got[0].label == 3
+    assert abs(got[40].neg - (0.95 * 0.4 + 0.05 * 0.5)) < 1e-12 and got[40].label == 41
