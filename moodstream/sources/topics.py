@@ -39,11 +39,17 @@ def _file_location(source: str) -> tuple[str, str | None]:
 
 
 def topic_stream(spark: SparkSession, source: str, topic: str | None = None, max_files_per_trigger: int | None = None,
-                 starting_offsets: str = "earliest") -> DataFrame:
-    """A streaming DataFrame of topic rows, optionally of one topic."""
+                 starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame of topic rows, optionally of one topic.
+
+    Micro-batches are bounded by ``max_files_per_trigger`` for topic folders and by
+    ``max_offsets_per_trigger`` for Kafka.
+    """
     if source.startswith("kafka://"):
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", source[len("kafka://"):])
                   .option("startingOffsets", starting_offsets))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         reader = reader.option("subscribe", topic) if topic else reader.option("subscribePattern", ".*")
         return _kafka_columns(reader.load())
     folder, name = _file_location(source)
