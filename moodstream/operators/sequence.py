@@ -39,11 +39,16 @@ def ordered_index(
     name: str = "_idx",
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its key, in ``order``
-    (reversed when ``descending``)."""
+    (reversed when ``descending``).
+
+    Without ``partitions`` the number of ranges follows ``spark.sql.shuffle.partitions``
+    and adaptive execution may merge small neighbouring ranges at run time; merged ranges
+    stay in order, so positions are unaffected.
+    """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_cols(keys, order, descending)
-    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    shuffled = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
+    ranged = shuffled.sortWithinPartitions(*sort)
     pid = F.spark_partition_id()
     ranged = ranged.withColumn("_pid", pid).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
