@@ -96,3 +96,17 @@ def test_format_epoch_example(spark):
     df = spark.createDataFrame([("1516913152",), ("1516913152.9",), ("abc",), ("",), ("-1.5",)], "c string")
     got = [r.t for r in df.select(utc_text(decimal_seconds(F.col("c"))).alias("t")).collect()]
     assert got == ["2018-01-25 20:45:52", "2018-01-25 20:45:52", None, None, "1969-12-31 23:59:59"]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from moodstream.plans import monitoring, trends, tweets
+    jobs = [P.format_epoch, P.daily_sentiment_rollup, monitoring.hourly_message_volume, tweets.keyword_mention_counts,
+            trends.latest_trend]
+    before = [sorted(map(str, j(spark, sf001).collect())) for j in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = [sorted(map(str, j(spark, sf001).collect())) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
