@@ -15,4 +15,4 @@ Sub-packages:
 * ``plans``      ready-made jobs over a folder of tables, one function per report
 """
 
-__version__ = "0.2.1"
+__version__ = "0.2.2"
