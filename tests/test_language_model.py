@@ -25,3 +25,18 @@ def test_case_and_whitespace_do_not_change_predictions(spark, sf001):
     plain = {r.doc_id: r.predicted for r in predict_language(model, test).collect()}
     shouty = test.withColumn("text", F.concat(F.lit("  \t"), F.upper("text"), F.lit(" \n")))
     assert {r.doc_id: r.predicted for r in predict_language(model, shouty).collect()} == plain
+
+
+def test_model_is_stored_and_every_comment_tagged(spark, sf001):
+    from pyspark.ml import PipelineModel
+
+    from moodstream.session import job_dir
+    from moodstream.tables import table_path
+    P.language_id_model(spark, sf001).count()
+    out = job_dir(spark, "language_id_model", table_path(sf001, "documents"))
+    tagged = spark.read.parquet(f"{out}/comment_languages")
+    archive = spark.read.parquet(f"{sf001}/comment_archive.parquet")
+    assert tagged.count() == archive.count()
+    assert tagged.where(F.col("lang").isNull()).count() == 0
+    model = PipelineModel.load(f"{out}/model")
+    assert len(model.stages) == 5

@@ -35,3 +35,13 @@ def test_emoticon_kept_and_questions_add_emphasis(scored):
     assert scored[100][2] > 0 and scored[100][3] > 0
     # 'good ??': s = 2 + 2 * 0.18
     assert scored[101][3] == round(2.36 / (2.36 ** 2 + 15) ** 0.5, 4)
+
+
+def test_score_agreement_covers_every_valid_message(spark, sf001):
+    from moodstream.plans.sentiment import score_agreement
+    from tests import brute
+    rows = {r.topic: r for r in score_agreement(spark, sf001).collect()}
+    for topic in ("comments.scored", "tweets.scored"):
+        assert rows[topic].messages == len(brute.valid(sf001, "scored_messages", topic))
+        assert 0 <= rows[topic].neg_mae <= 1 and 0 <= rows[topic].compound_mae <= 2
+        assert 0 <= rows[topic].sign_agreement <= 1
