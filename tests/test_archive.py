@@ -166,3 +166,12 @@ def test_replay_tweet_archive_matches_brute_force(spark, sf001, tmp_path):
                 assert float(text) == v
             else:
                 assert json.loads(text) == v
+
+
+def test_clean_corpus_is_written_as_a_table(spark, sf001, tmp_path):
+    path = str(tmp_path / "corpus")
+    got = P.clean_comment_corpus(spark, sf001, output=path)
+    written = spark.read.parquet(path)
+    assert written.count() == got.count() > 0
+    assert written.exceptAll(got).count() == 0
+    assert written.where(F.col("body_clean").rlike(r"[^\x20-\x7E\t\n\r]")).count() == 0
