@@ -33,7 +33,7 @@ SIMILAR, OUT_OF = 4, 5
 #: Bits of a shingle's hash; the rest of 64 bits numbers the texts of a block.
 _BITS = 52
 #: Texts to each index bucket, on average.
-_BUCKET_TEXTS = 6000
+_BUCKET_TEXTS = 1500
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from moodstream.llm.bytespans import text_blocks
-from moodstream.llm.rows import read_table
+from moodstream.llm.rows import bounded_batches, read_table
 from moodstream.llm.subwords import encoder, tokenizer_file
 
 WINDOW = 2048
 #: Id that ends every document.
 END = 1
 #: Documents are indexed together up to about this many ids.
-SHARD_IDS = 3_000_000
+SHARD_IDS = 2_000_000
 #: A seed is looked up by its heaviest subwords.
 QUERY_TERMS = 16
 _K1, _B = 1.2, 0.75
@@ -166,6 +166,7 @@ def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                     waiting, size = [], 0
         yield from _packed_shard(stream, waiting, last=True)
 
+    bounded_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from moodstream.llm.bytespans import BYTE_VALUES, joined, mix, packed, prefix_sums, span_hash, text_blocks
-from moodstream.llm.rows import bucket_count, read_table
+from moodstream.llm.rows import bounded_batches, bucket_count, read_table
 
 #: Length in bytes of a repeated string, and of the anchor inside it.
 PASSAGE_BYTES, ANCHOR_BYTES = 50, 24
@@ -32,7 +32,7 @@ _LEAD = PASSAGE_BYTES - ANCHOR_BYTES
 _AROUND = _LEAD + PASSAGE_BYTES
 #: Bytes that the quicksort compares before the tries take over.
 _SHALLOW = 16
-_BUCKET_BYTES = 12 << 20
+_BUCKET_BYTES = 8 << 20
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -172,6 +172,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     counts as the largest.  Texts under 50 bytes stay whole.  Input columns with the names of the
     new ones are replaced.
     """
+    bounded_batches(documents.sparkSession)
     buckets = bucket_count(documents, "text", _BUCKET_BYTES)
     names = ("kept", "n_bytes", "n_removed", "n_spans")
     documents = documents.select([c for c in documents.columns if c not in names])

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from moodstream.session import checkpoint_root
 
+BATCH_BYTES = 8 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -22,6 +24,11 @@ def fold_of(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def bounded_batches(spark: SparkSession) -> None:
+    """Let Spark send texts to Python in batches of a few megabytes, however long each text is."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def append_columns(
     df: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], list[pa.Array]], keep: list[str] | None = None
 ) -> DataFrame:
@@ -30,6 +37,7 @@ def append_columns(
     keep names the input columns that stay (default: all).  A new column replaces an input
     column of the same name.
     """
+    bounded_batches(df.sparkSession)
     names = {f.name for f in fields}
     kept = [f for f in df.schema.fields if f.name not in names and (keep is None or f.name in keep)]
     kept_names = [f.name for f in kept]
