@@ -8,7 +8,8 @@ chosen for each band by cost.  Sets that meet in a segment are compared exactly.
 
 Texts with equal sets form one class before that, so copies cost nothing, and groups that meet in
 a segment are compared with one member first; only members that this leaves in different
-components are compared with each other.  The result is the same as that of comparing all pairs.
+components are compared with each other, after a sketch has ruled out most.  The result is the same
+as that of comparing all pairs.
 """
 
 from __future__ import annotations
@@ -255,42 +256,74 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     packed = texts.mapInArrow(_index_rows(limits, plan, buckets), "bucket long, signs binary, classes binary")
     meetings = stored(packed.groupBy("bucket").applyInArrow(_meetings, "members array<long>"), "shingle-meetings").distinct()
 
-    members = meetings.select(F.explode("members").alias("class")).distinct()
-    chosen = classes.join(members, "class").select("doc_id", "class")
-
-    def pack(batch: pa.RecordBatch) -> list[pa.Array]:
-        sizes, packs = [], []
-        for low, high, grams, owner in shingle_sets(batch.column("text")):
-            cut = np.searchsorted(owner, np.arange(high - low + 1))
-            sizes += np.diff(cut).tolist()
-            packs += [grams[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)]
-        return [pa.array(sizes, pa.int64()), pa.array(packs, pa.binary())]
-
+    groups = meetings.select(F.xxhash64("members").alias("group"), F.size("members").alias("size"), F.explode("members").alias("class"))
+    weights = groups.groupBy("class").agg(F.sum("size").alias("weight"))
+    members = stored(groups.join(weights, "class").select("group", "class", "weight"), "shingle-members")
+    chosen = classes.join(weights, "class").select("doc_id", "class")
     sets = texts.join(chosen, "doc_id").groupBy("class").agg(F.first("text").alias("text"))
-    sets = stored(append_columns(sets, [StructField("n", LongType()), StructField("grams", BinaryType())], pack, keep=["class"]), "shingle-sets")
+    fields = [StructField("n", LongType()), StructField("grams", BinaryType()), StructField("sketch", BinaryType())]
+    sets = stored(append_columns(sets, fields, _packed_sets, keep=["class"]), "shingle-sets")
 
-    stars = meetings.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, F.size("members") - 1)).alias("b")).distinct()
-    links = stored(_verified(stars, sets), "shingle-links")
+    links = stored(_verified(_stars(members), sets), "shingle-links")
+    roots = stored(connected_components(links), "shingle-roots")
+    links = links.union(stored(_verified(_unsettled(members, roots, sets), sets), "shingle-links"))
     roots = stored(connected_components(links), "shingle-roots")
-    rest = _unsettled(meetings, roots, stars)
-    if not rest.isEmpty():
-        roots = stored(connected_components(links.union(_verified(rest, sets))), "shingle-roots")
 
     joined = described.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "class")))
     least = joined.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return joined.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _unsettled(meetings: DataFrame, roots: DataFrame, done: DataFrame) -> DataFrame:
-    """Pairs that met, lie in different components after the first links, and were not compared."""
-    member = meetings.select(F.xxhash64("members").alias("group"), F.explode("members").alias("node"))
-    placed = member.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _packed_sets(batch: pa.RecordBatch) -> list[pa.Array]:
+    """Set size, sorted shingles and sketch of each text."""
+    sizes, packs, sketches = [], [], []
+    for low, high, grams, owner in shingle_sets(batch.column("text")):
+        cut = np.searchsorted(owner, np.arange(high - low + 1))
+        for a, b in zip(cut[:-1], cut[1:], strict=True):
+            sizes.append(int(b - a))
+            packs.append(grams[a:b].tobytes())
+            sketches.append(parity_sketch(grams[a:b]).tobytes())
+    return [pa.array(sizes, pa.int64()), pa.array(packs, pa.binary()), pa.array(sketches, pa.binary())]
+
+
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """Bits that each shingle flips: two sets differ in at least as many shingles as their sketches in bits."""
+    bits = max(512, 1 << int(2 * len(grams)).bit_length())
+    odd = np.bincount((mix(grams) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """Pairs of each member of a group with the one that meets most others, likely the group's original."""
+    centre = members.groupBy("group").agg(F.max(F.struct("weight", "class")).getField("class").alias("a"))
+    pairs = members.join(centre, "group").where("a <> class")
+    return pairs.select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct()
+
+
+def _unsettled(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that met but lie in different components, and that sizes and sketches do not rule out."""
+    placed = members.join(roots.withColumnRenamed("node", "class"), "class", "left").select("group", "class", F.coalesce("root", "class").alias("root"))
     mixed = placed.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("group")
-    open_members = placed.join(mixed, "group")
-    left, right = (open_members.select("group", F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
-    pairs = left.join(right, "group").where("a < b and root_a <> root_b").select("a", "b").distinct()
-    either = done.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stored(pairs.join(either, ["a", "b"], "left_anti"), "shingle-rest")
+    member = F.struct("class", "root", "n", "sketch")
+    whole = placed.join(mixed, "group").join(sets.select("class", "n", "sketch"), "class").groupBy("group").agg(F.collect_list(member).alias("members"))
+    return whole.select("members").mapInArrow(_possible_pairs, "a long, b long").distinct()
+
+
+def _possible_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for group in batch.column("members"):
+            rows = group.values
+            classes, root, n = (rows.field(k).to_numpy(zero_copy_only=False) for k in ("class", "root", "n"))
+            sketches = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.field("sketch")]
+            width = min(map(len, sketches))
+            table = np.stack([np.bitwise_xor.reduce(x.reshape(-1, width), 0) for x in sketches])
+            for i in range(len(classes) - 1):
+                rest = np.flatnonzero(root[i + 1 :] != root[i]) + i + 1
+                rest = rest[OUT_OF * np.minimum(n[rest], n[i]) >= SIMILAR * np.maximum(n[rest], n[i])]
+                apart = np.bitwise_count(table[rest] ^ table[i]).sum(1, dtype=np.int64)
+                near = classes[rest[apart * (OUT_OF + SIMILAR) <= (n[rest] + n[i]) * (OUT_OF - SIMILAR)]]
+                if len(near):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(near, classes[i])), pa.array(np.maximum(near, classes[i]))], ["a", "b"])
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ _LEAD = PASSAGE_BYTES - ANCHOR_BYTES
 _AROUND = _LEAD + PASSAGE_BYTES
 #: Bytes that the quicksort compares before the tries take over.
 _SHALLOW = 16
-_BUCKET_BYTES = 8 << 20
+_BUCKET_BYTES = 4 << 20
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
