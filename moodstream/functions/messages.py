@@ -68,8 +68,10 @@ def json_object_check(text: Column, required: Column, utf8: Column | None = None
     ``missing_keys``.
     """
     keys = F.call_function("json_object_keys", text)
-    # json_object_keys tolerates trailing text after the object; a single object ends in '}'.
-    is_object = keys.isNotNull() & F.rtrim(text).endswith("}")
+    # json_object_keys stops at the end of the first object and lets raw control characters pass.
+    # As the only element of an array, the text must be one whole object in strict JSON.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    is_object = keys.isNotNull() & (F.size(alone) == 1) & alone[0].isNotNull()
     absent = F.array_sort(F.array_except(required, F.coalesce(keys, F.array().cast("array<string>"))))
     checks = []
     if utf8 is not None:
@@ -99,8 +101,11 @@ def outcome(reason: Column) -> Column:
 
 
 def number_or_zero(x: Column) -> Column:
-    """A parsed JSON number, with 0.0 for absent, null or non-numeric values."""
-    return F.coalesce(F.nanvl(x, F.lit(None).cast("double")), F.lit(0.0))
+    """A parsed JSON number, with 0.0 for absent, null or non-numeric values.
+
+    Text such as "NaN" or "Infinity" is read as a number that JSON does not have, so it counts as text.
+    """
+    return F.when(F.abs(x) < float("inf"), x).otherwise(F.lit(0.0))
 
 
 def valid_records(messages: DataFrame, topic: str, keep: Iterable[str] = ("topic_partition", "msg_offset", "msg_ts")) -> DataFrame:

@@ -40,4 +40,5 @@ def strip_unusual(text: Column) -> Column:
 
 def alnum_words(text: Column) -> Column:
     """Maximal runs of ASCII letters and digits, lower-cased."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"([a-z0-9]+)"), 1)
+    # Cut before lower-casing: some letters beyond ASCII have a lower case that starts with an ASCII letter.
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"([A-Za-z0-9]+)"), 1), F.lower)

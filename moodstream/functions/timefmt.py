@@ -41,8 +41,9 @@ def utc_text(seconds: Column) -> Column:
 
 
 def utc_date(seconds: Column) -> Column:
-    """The UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    """The UTC calendar date of epoch seconds; NULL beyond the range of dates."""
+    days = F.floor(seconds / 86400)
+    return F.when(seconds.between(-62135596800, _MAX_SECONDS), F.date_from_unix_date(days.try_cast("int")))
 
 
 def ts_seconds(ts: Column) -> Column:

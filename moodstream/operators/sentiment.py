@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions.text import ASCII_PUNCT
-from moodstream.operators.small import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -63,11 +62,13 @@ def score_text(df: DataFrame, text_col: str, keys: Sequence[str], lexicon: DataF
     text = F.coalesce(F.col(text_col), F.lit(""))
     toks = F.filter(F.split(F.trim(text), r"\s+"), lambda t: F.length(t) > 1)
     base = df.select(*keys, toks.alias("_toks"), _count_char(text, "!").alias("_excl"), _count_char(text, "?").alias("_ques"))
+    # Each text moves once, before it is split, instead of every token with its joined columns.
+    base = base.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     exploded = base.select(*keys, "_excl", "_ques", F.posexplode_outer("_toks").alias("pos", "raw"))
 
-    lex = broadcast_if_small(lexicon.select(F.lower("token").alias("_lt"), F.col("valence").alias("_lv"))
+    lex = (lexicon.select(F.lower("token").alias("_lt"), F.col("valence").alias("_lv"))
                              .groupBy("_lt").agg(F.max("_lv").alias("_lv")))
-    mods = broadcast_if_small(modifiers.select(F.lower("word").alias("_mw"), "kind", "weight")
+    mods = (modifiers.select(F.lower("word").alias("_mw"), "kind", "weight")
                               .groupBy("_mw").agg(F.min("kind").alias("kind"), F.min("weight").alias("weight")))
     raw_lower = F.lower("raw")
     stripped = F.lower(F.regexp_replace("raw", f"^[{ASCII_PUNCT}]+|[{ASCII_PUNCT}]+$", ""))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions.text import is_alphabetic, space_tokens, stop_word_set
-from moodstream.operators.small import broadcast_if_small
 
 
 def tokens(df: DataFrame, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +26,7 @@ def kept_words(df: DataFrame, text_col: str, stop_words: DataFrame, keep: Sequen
     else:
         arr = F.filter(space_tokens(F.col(text_col)), is_alphabetic)
         toks = df.select(*keep, F.explode(arr).alias("word"))
-    stops = broadcast_if_small(stop_word_set(stop_words))
+    stops = stop_word_set(stop_words)
     return toks.join(stops, "word", "left_anti")
 
 

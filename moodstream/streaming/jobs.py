@@ -177,10 +177,7 @@ def count_window_trend_stream(spark: SparkSession, points: DataFrame, out: str,
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = df if keys else df.withColumn("_all", F.lit(""))
-        try:
-            prev = spark.read.parquet(f"{out}/_state/batch_id={batch_id - 1}")
-        except Exception:
-            prev = spark.createDataFrame([], state_schema)
+        prev = sinks.read_state(spark, f"{out}/_state", batch_id, state_schema)
         idx = ordered_index(rows, ARRIVAL, key_names)
         # The state has one row per key; without keys it is a single row.
         state = F.broadcast(prev) if not keys else prev
@@ -240,15 +237,9 @@ def time_window_trend_stream(spark: SparkSession, points: DataFrame, time_col: s
     vals = [f"{kind}_{x}" for x in SHARES for kind in ("e", "lo", "hi")]
     state_schema = ", ".join(["window_id bigint", "rows bigint", "label bigint"] + [f"{c} double" for c in vals])
 
-    def _prev(path: str, schema: str) -> DataFrame:
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            return spark.createDataFrame([], schema)
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        prev = _prev(f"{out}/_state/batch_id={batch_id - 1}", state_schema)
-        clock = _prev(f"{out}/_clock/batch_id={batch_id - 1}", "newest_us bigint").first()
+        prev = sinks.read_state(spark, f"{out}/_state", batch_id, state_schema)
+        clock = sinks.read_state(spark, f"{out}/_clock", batch_id, "newest_us bigint").first()
         old_newest = clock["newest_us"] if clock else None
         old_mark = None if old_newest is None else old_newest - delay_us
         start = F.floor(F.unix_seconds(F.col(time_col)) / seconds) * seconds
@@ -389,10 +380,7 @@ def dedupe_stream(spark: SparkSession, source: str, out: str, horizon_seconds: i
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = df.withColumn("_digest", F.sha2(F.col("payload"), 256)).persist()
-        try:
-            prev = spark.read.parquet(f"{state_root}/batch_id={batch_id - 1}")
-        except Exception:
-            prev = spark.createDataFrame([], state_schema)
+        prev = sinks.read_state(spark, state_root, batch_id, state_schema)
         remembered = prev.select("topic", "_digest", F.lit(-1).alias("topic_partition"),
                                  F.lit(-1).cast("long").alias("msg_offset"), "msg_ts")
         candidates = rows.select("topic", "_digest", "topic_partition", "msg_offset", "msg_ts").unionByName(remembered)

@@ -22,10 +22,7 @@ def _published(spark: SparkSession, df: DataFrame, topic: str, partitions: int,
     with offsets that continue each partition's offsets from the previous batch in
     archive order.  The end offsets are kept in ``out/_offsets/batch_id=N``, so a
     replayed batch gets the same offsets again."""
-    try:
-        prev = spark.read.parquet(f"{out}/_offsets/batch_id={batch_id - 1}")
-    except Exception:
-        prev = spark.createDataFrame([], "topic_partition int, end_offset bigint")
+    prev = sinks.read_state(spark, f"{out}/_offsets", batch_id, "topic_partition int, end_offset bigint")
     part = F.pmod(F.xxhash64(*row_key), F.lit(partitions)).cast("int")
     rows = df.withColumn("topic_partition", part)
     order = Window.partitionBy("topic_partition").orderBy(*row_key)

@@ -19,6 +19,16 @@ def write_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet")
     df.write.mode("overwrite").format(fmt).save(f"{table}/batch_id={batch_id}")
 
 
+def read_state(spark: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame:
+    """The state that the micro-batch before this one left; empty for the first one.
+
+    Later on a state that cannot be read is an error: starting afresh would repeat or lose results.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{table}/batch_id={batch_id - 1}")
+
+
 def _read(spark: SparkSession, table: str, schema: str | None) -> DataFrame:
     try:
         return spark.read.parquet(table)

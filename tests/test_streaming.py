@@ -273,19 +273,21 @@ def test_archive_pipeline_trend_equals_batch_over_its_scored_topic(spark, data_r
         assert all(abs(a - b) < 1e-12 for a, b in zip(got[w][2:], want[w][2:]) if a is not None)
 
 
-def test_reports_over_a_landed_table_match(spark, sf001, tmp_path):
-    import shutil
-    from moodstream.plans import summaries
-    out = str(tmp_path / "land")
-    J.run_to_end([J.land_scored(spark, f"{sf001}/scored_messages.parquet", out, M.COMMENTS_SCORED)])
-    root = str(tmp_path / "root")
-    os.makedirs(root)
-    for t in ("stop_words", "scored_messages"):
-        shutil.copy(f"{sf001}/{t}.parquet", f"{root}/{t}.parquet")
-    sinks.read_appended(spark, f"{out}/typed").write.parquet(f"{root}/scored_comments.parquet")
-    words_landed = {r.word: r["count"] for r in PW.comment_word_counts(spark, root).collect()}
-    assert words_landed == {r.word: r["count"] for r in PW.comment_word_counts(spark, sf001).collect()}
-    assert summaries.processing_stats(spark, root).first() == summaries.processing_stats(spark, sf001).first()
+def test_reports_read_the_topic_whatever_lies_beside_it(spark, tmp_path):
+    # Messages made up for the test; one has no creation time.
+    body = '{"id": "%s", "created_utc": %s, "link_id": "l", "subreddit_id": "s", "score": "1", "stickied": "False", "body": "x", "sentiment": {"neg": "Infinity"}}'
+    rows = [("comments.scored", 0, i, None, None, (body % (i, c)).encode()) for i, c in enumerate(("null", '"15"'))]
+    schema = "topic string, topic_partition int, msg_offset long, msg_ts timestamp, msg_key binary, payload binary"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/scored_messages.parquet")
+    spark.range(3).write.parquet(f"{tmp_path}/scored_comments.parquet")
+    found = {r.id: (r.created_utc, r.neg) for r in scored_comments(spark, str(tmp_path)).collect()}
+    assert found == {"0": (None, 0.0), "1": ("15", 0.0)}
+
+
+def test_a_lost_state_is_an_error(spark, tmp_path):
+    assert sinks.read_state(spark, f"{tmp_path}/none", 0, "a int").count() == 0
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        sinks.read_state(spark, f"{tmp_path}/none", 3, "a int")
 
 
 def test_time_window_stream_drops_rows_of_closed_windows(spark, tmp_path):

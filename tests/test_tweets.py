@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import datetime as dt
 import re
 from collections import defaultdict
@@ -40,3 +42,9 @@ def test_keyword_tweet_word_counts_match_brute_force(spark, sf001):
             want.update(brute.kept_words(text, stops))
     got = {r.word: r["count"] for r in PW.keyword_tweet_word_counts(spark, sf001).collect()}
     assert got == dict(want) and want
+
+
+def test_words_are_cut_before_lower_case(spark):
+    from moodstream.functions.text import alnum_words
+    row = spark.createDataFrame([("Bitcoin\u0130 ETH2",)], "t string").select(alnum_words(F.col("t")).alias("w")).first()
+    assert row.w == ["bitcoin", "eth2"]
