@@ -33,6 +33,8 @@ REPORTS = "said says wrote called claims sagte schrieb nannte dit écrit appelé
 
 #: Labelled texts used for learning, at most.
 LEARNING_TEXTS = 20_000
+#: How unlikely by chance (as -log) a word's toxic texts must be before it counts as an insult.
+LEAST_SURPRISE = 8.0
 #: Lengths in characters of the word beginnings that can become insults.
 STEM_LENGTHS = (4, 5, 6)
 
@@ -163,13 +165,13 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         )
         forms = F.array(F.col("word"), *(F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS))
         odds = F.log((F.col("bad") + 0.1) / (toxic + 1.0)) - F.log((F.col("good") + 0.1) / (clean + 1.0))
+        surprise = F.col("bad") * F.log(F.col("bad") / (F.col("bad") + F.col("good")) * ((toxic + clean) / max(toxic, 1)))
         found = (
             words.select(F.explode(forms).alias("form"), "bad", "good").where("form is not null")
             .groupBy("form").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-            .where((F.col("bad") >= 3) & (odds >= 2.5)).select("form", odds.alias("weight")).collect()
+            .where((F.col("bad") > 0) & (odds >= 4) & (surprise >= LEAST_SURPRISE)).select("form", odds.alias("weight")).collect()
         )
         insults = {r.form: r.weight for r in found}
-        scorer = ClauseScorer(insults)
         fields = [StructField(f"f{i}", DoubleType()) for i in range(len(SCORED))]
 
         def features(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -180,7 +182,6 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     finally:
         sample.unpersist()
     weights, bias = _fit_logistic(seen[:, 1:], seen[:, 0]) if toxic and clean else (np.array([*SCORED.values()]), -3.0)
-    del scorer
     return ToxicityModel(insults, tuple(weights.tolist()), bias)
 
 
