@@ -213,3 +213,19 @@ def test_attention_gradient():
         step = np.zeros(len(slope), np.float32)
         step[i] = 1e-2
         assert abs((loss(model.weights + step) - loss(model.weights - step)) / 2e-2 - slope[i]) < 2e-3
+
+
+def test_next_subword_probabilities_sum_to_one():
+    pick, size = np.random.default_rng(1), language_model.VOCABULARY
+    kind, share = language_model.group_subwords(pick.integers(0, 9, (size, language_model.MARKERS)).astype(float))
+    pairs = np.unique(language_model.END * size + pick.integers(0, size, 500))
+    _, first = np.unique(pairs % language_model.PAIRS, return_index=True)
+    head = language_model.SubwordHead(kind, share, pairs[first], pick.integers(1, 99, len(first)))
+    model = language_model.AttentionModel(pick.normal(0, 0.3, language_model.AttentionModel.SIZE))
+    every = language_model.score_block(model, head, np.arange(size), np.arange(size + 1))
+    assert abs((10.0**every).sum() - 1) < 1e-3
+
+
+def test_attention_model_beats_word_frequencies_on_unseen_texts(spark, data_root):
+    rows = language_model.document_language_scores(spark, f"{data_root}/sf0.1").where("held_out").collect()
+    assert rows and sum(r.score for r in rows) > sum(r.base_score for r in rows)
