@@ -2,7 +2,7 @@
 
 A summary keeps at most ``k`` counters.  Merging two summaries adds their counters and,
 if more than ``k`` remain, subtracts the (k+1)-th largest value from all of them and
-drops the ones that fall to zero or below.  Each counter then underestimates its item's
+keeps ``k`` of those that do not fall below zero, so ties never empty a summary.  Each counter then underestimates its item's
 count by at most ``n / (k + 1)`` where ``n`` is the number of items summarised, and an
 item without a counter occurred at most that often.  Summaries of disjoint parts of
 the data can be summed per item and keep the bound with ``n`` the total.
@@ -32,8 +32,7 @@ def _shrink(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
         return counts
     cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+    return counts.nlargest(k) - cut
 
 
 def misra_gries(k: int, col: str = "word"):

@@ -88,6 +88,15 @@ def comment_stream_analytics(spark: SparkSession, root: str, out: str | None = N
     return sinks.read_appended(spark, f"{out}/trend", TREND_SCHEMA)
 
 
+def community_trend_stream(spark: SparkSession, root: str, n: int = 100, out: str | None = None) -> DataFrame:
+    """The trend of every ``n`` comments of each community, with open windows kept per
+    community between micro-batches."""
+    out = out or job_dir(spark, "community_trend_stream", _scored(root), n=n)
+    valid = M.valid_records(topic_stream(spark, _scored(root), M.COMMENTS_SCORED), M.COMMENTS_SCORED)
+    J.run_to_end([J.count_window_trend_stream(spark, J.comment_points_stream(valid, "subreddit_id"), out, n=n, keys=["subreddit_id"])])
+    return sinks.read_appended(spark, out, f"subreddit_id string, {TREND_SCHEMA}")
+
+
 def tweet_stream_analytics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """English tweet word counts, a 5-second trend and per-geo statistics; the word
     counts are returned."""
@@ -137,7 +146,7 @@ def archive_raw_tweets_daily(spark: SparkSession, root: str, out: str | None = N
 def archive_raw_comments_daily(spark: SparkSession, root: str, communities: Sequence[str] = DEFAULT_COMMUNITIES,
                                out: str | None = None) -> DataFrame:
     """Raw comments of chosen communities appended as JSON lines per UTC day."""
-    out = out or job_dir(spark, "archive_raw_comments_daily", _raw(root) + "|" + ",".join(communities))
+    out = out or job_dir(spark, "archive_raw_comments_daily", _raw(root), communities=tuple(communities))
     J.run_to_end([J.archive_daily(spark, _raw(root), M.COMMENTS_RAW, out, communities=list(communities))])
     return sinks.read_appended(spark, f"{out}/index", "day string, topic_partition int, msg_offset bigint, line string")
 
@@ -162,7 +171,7 @@ def event_time_trend_stream(spark: SparkSession, root: str, seconds: int = 3600,
                             out: str | None = None) -> DataFrame:
     """Smoothed shares per event-time window of comment creation time; the watermark
     (``delay`` behind the newest creation time) closes windows and drops late rows."""
-    out = out or job_dir(spark, "event_time_trend_stream", _scored(root))
+    out = out or job_dir(spark, "event_time_trend_stream", _scored(root), seconds=seconds, delay=delay)
     valid = M.valid_records(topic_stream(spark, _scored(root), M.COMMENTS_SCORED), M.COMMENTS_SCORED)
     points = J.comment_points_stream(valid).where(F.col("label").isNotNull()).withColumn(
         "created_ts", F.timestamp_seconds("label"))
@@ -173,7 +182,7 @@ def event_time_trend_stream(spark: SparkSession, root: str, seconds: int = 3600,
 def read_topic(spark: SparkSession, root: str, topic: str = M.COMMENTS_RAW, start: str = "earliest",
                out: str | None = None) -> DataFrame:
     """A topic's messages from ``start``, committing the delivered offsets."""
-    out = out or job_dir(spark, "read_topic", _raw(root) + "|" + topic)
+    out = out or job_dir(spark, "read_topic", _raw(root), topic=topic)
     return read_topic_rows(spark, _raw(root), topic, start, commits=f"{out}/commits")
 
 
@@ -195,7 +204,7 @@ def dedupe_resent_messages(spark: SparkSession, root: str, horizon_seconds: int
                            out: str | None = None) -> DataFrame:
     """Raw topic messages without copies resent within ``horizon_seconds``, as a
     streaming job writing a deduplicated table."""
-    out = out or job_dir(spark, f"dedupe_resent_messages_{horizon_seconds}", _raw(root))
+    out = out or job_dir(spark, "dedupe_resent_messages", _raw(root), horizon_seconds=horizon_seconds)
     J.run_to_end([J.dedupe_stream(spark, _raw(root), out, horizon_seconds)])
     return sinks.read_appended(spark, out, "topic string, topic_partition int, msg_offset bigint, msg_ts timestamp, payload binary")
 
@@ -204,7 +213,7 @@ def comment_archive_pipeline(spark: SparkSession, root: str, n: int = 100, out:
     """The whole comment flow as three chained streaming stages: replay the archive into
     a raw topic, score it into a scored topic, and run the word-count, trend and
     statistics branches on the scored topic.  Returns the trend table."""
-    out = out or job_dir(spark, "comment_archive_pipeline", table_path(root, "comment_archive"))
+    out = out or job_dir(spark, "comment_archive_pipeline", table_path(root, "comment_archive"), n=n)
     J.run_to_end([R.replay_comments(spark, stream(spark, root, "comment_archive"), f"{out}/replay")])
     J.run_to_end([J.enrich_stream(spark, f"{out}/replay/topic", M.COMMENTS_RAW, f"{out}/enrich",
                                   load(spark, root, "lexicon"), load(spark, root, "modifier_words"))])

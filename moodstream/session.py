@@ -47,13 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
+def job_dir(spark: SparkSession, job: str, source: str, **parameters: object) -> str:
     """A stable folder for one job over one input, under the checkpoint root.
 
-    Running the same job on the same input again resumes from its checkpoint, while a
-    different input, or another version of this library, gets a folder of its own.
+    Running the same job on the same input again resumes from its checkpoint, also with a
+    newer version of this library.  Another input, or other values of the parameters that
+    affect the result, get a folder of their own.
     """
-    from moodstream import __version__
-
-    digest = hashlib.sha1(f"{__version__}|{os.path.abspath(source)}".encode()).hexdigest()[:12]
+    place = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(repr((place, sorted(parameters.items()))).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/{job}/{digest}"

@@ -1,22 +1,43 @@
 """Idempotent micro-batch tables.
 
-A batch table is a folder with one ``batch_id=N`` sub-folder per micro-batch, written
-with overwrite, so a micro-batch that is replayed after a failure replaces its own
-output instead of adding to it.  Readers pick what they need from the finished batches:
+A batch table is a folder with one ``batch_id=N`` sub-folder per micro-batch.  A batch
+is written aside and put in place with one rename, and a finished one is never touched
+again: a micro-batch that is replayed after a failure adds nothing, neither here nor in
+a stream that reads the table's files.  Readers pick what they need from the finished batches:
 all rows (append tables), the newest value per key (upsert tables) or the newest batch
 (latest-value tables).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    found, files = _located(spark, path)
+    return files.exists(found)
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).save(f"{table}/batch_id={batch_id}")
+    """Add one micro-batch to a table, unless it is there already."""
+    spark = df.sparkSession
+    final, files = _located(spark, f"{table}/batch_id={batch_id}")
+    if files.exists(final):
+        return
+    aside = f"{table}/_unfinished/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(aside)
+    if not files.rename(_located(spark, aside)[0], final):
+        raise OSError(f"cannot put batch {batch_id} of {table} in place")
 
 
 def read_state(spark: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame:
@@ -30,12 +51,15 @@ def read_state(spark: SparkSession, table: str, batch_id: int, schema: str) -> D
 
 
 def _read(spark: SparkSession, table: str, schema: str | None) -> DataFrame:
-    try:
-        return spark.read.parquet(table)
-    except Exception:
-        if schema is None:
-            raise
+    """All batches with their numbers.  With a schema, a table without any is empty; one that cannot be read is an error."""
+    if schema is not None and not (_exists(spark, table) and _has_batches(spark, table)):
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return spark.read.parquet(table)
+
+
+def _has_batches(spark: SparkSession, table: str) -> bool:
+    found, files = _located(spark, table)
+    return any(f.getPath().getName().startswith("batch_id=") for f in files.listStatus(found))
 
 
 def read_appended(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
@@ -45,10 +69,9 @@ def read_appended(spark: SparkSession, table: str, schema: str | None = None) ->
 
 def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
     """The newest compacted snapshot of an upsert table and the batch it covers."""
-    try:
-        snaps = spark.read.parquet(f"{table}/_snapshot")
-    except Exception:
+    if not _exists(spark, f"{table}/_snapshot"):
         return None, -1
+    snaps = spark.read.parquet(f"{table}/_snapshot")
     upto = snaps.agg(F.max("upto")).first()[0]
     return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
 

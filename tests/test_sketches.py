@@ -23,6 +23,11 @@ def test_heavy_hitters_error_bound(spark):
     assert all(w in est for w, c in exact.items() if c > 0.01 * n)
 
 
+def test_words_of_equal_count_still_fill_the_summary(spark):
+    words = spark.range(3000).selectExpr("concat('w', id) AS word")
+    assert heavy_hitters(words, eps=0.001).count() >= 1000
+
+
 def test_approx_top_words_error_bounds(spark, sf001):
     exact = {r.word: r["count"] for r in P.comment_word_counts(spark, sf001).collect()}
     n = sum(exact.values())

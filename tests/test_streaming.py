@@ -11,6 +11,7 @@ from moodstream.operators import trend as TR
 from moodstream.plans import trends as PT
 from moodstream.plans import words as PW
 from moodstream.plans.inputs import scored_comments
+from moodstream.session import job_dir
 from moodstream.sources.topics import read_topic, topic_stream
 from moodstream.streaming import jobs as J
 from moodstream.streaming import sinks
@@ -72,7 +73,7 @@ def test_word_counts_stream_equals_batch_and_replay_is_harmless(spark, sf001, to
     assert got == {r.word: r["count"] for r in PW.comment_word_counts(spark, sf001).collect()}
     batches = sorted(int(d.split("=")[1]) for d in os.listdir(out) if d.startswith("batch_id="))
     assert len(batches) >= 4
-    # Replaying an early micro-batch rewrites its own folder and changes no final count.
+    # Replaying an early micro-batch adds nothing and changes no final count.
     early = spark.read.parquet(f"{out}/batch_id={batches[1]}").cache()
     early.count()
     sinks.upsert_changes(early, out, batches[1])
@@ -311,3 +312,48 @@ def test_time_window_stream_drops_rows_of_closed_windows(spark, tmp_path):
     e0 = 0.95 * 0.1 + 0.05 * 0.2
     assert abs(got[0].neg - e0) < 1e-12 and got[0].label == 3
     assert abs(got[40].neg - (0.95 * 0.4 + 0.05 * 0.5)) < 1e-12 and got[40].label == 41
+
+
+def test_replayed_batch_adds_nothing_to_a_stream_on_its_table(spark, tmp_path):
+    table, seen = str(tmp_path / "table"), str(tmp_path / "seen")
+    rows = spark.range(5).coalesce(1)
+
+    def read_on() -> int:
+        source = spark.readStream.schema("id long").parquet(table)
+        query = (source.writeStream.option("checkpointLocation", f"{seen}/_checkpoint")
+                 .foreachBatch(lambda df, i: sinks.write_batch(df, f"{seen}/rows", i)).trigger(availableNow=True).start())
+        query.awaitTermination()
+        return sinks.read_appended(spark, f"{seen}/rows").count()
+
+    sinks.write_batch(rows, table, 0)
+    assert read_on() == 5
+    sinks.write_batch(rows, table, 0)
+    assert read_on() == 5
+    sinks.write_batch(rows, table, 1)
+    assert read_on() == 10
+
+
+def test_unreadable_table_is_an_error_and_a_missing_one_is_empty(spark, tmp_path):
+    assert sinks.read_appended(spark, str(tmp_path / "none"), "id long").count() == 0
+    (tmp_path / "bad" / "batch_id=0").mkdir(parents=True)
+    # Deliberately damaged file, made up for the test.
+    (tmp_path / "bad" / "batch_id=0" / "part.parquet").write_text("not parquet")
+    with pytest.raises(Exception):
+        sinks.read_appended(spark, str(tmp_path / "bad"), "id long").count()
+
+
+def test_job_folder_depends_on_source_and_parameters_only(spark, tmp_path, monkeypatch):
+    first = job_dir(spark, "job", "hdfs://host/topic", seconds=5)
+    monkeypatch.chdir(tmp_path)
+    assert job_dir(spark, "job", "hdfs://host/topic", seconds=5) == first
+    assert job_dir(spark, "job", "hdfs://host/topic", seconds=6) != first
+
+
+def test_community_trend_stream_equals_batch(spark, sf001, topic_dir, tmp_path):
+    out = str(tmp_path / "trend")
+    valid = M.valid_records(topic_stream(spark, topic_dir, M.COMMENTS_SCORED, 1), M.COMMENTS_SCORED)
+    J.run_to_end([J.count_window_trend_stream(spark, J.comment_points_stream(valid, "subreddit_id"), out, keys=["subreddit_id"])])
+    got = {(r.subreddit_id, r.window_id): r for r in sinks.read_appended(spark, out).collect()}
+    want = {(r.subreddit_id, r.window_id): r for r in PT.community_count_window_trend(spark, sf001).collect()}
+    assert want and set(got) == set(want)
+    assert all(got[k].label == want[k].label and abs(got[k].neg - want[k].neg) < 1e-9 for k in want)
