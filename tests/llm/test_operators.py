@@ -203,6 +203,12 @@ def test_language_scores(spark):
     assert {r.n_known for r in empty.collect()} == {0}
 
 
+def test_markers_come_from_all_texts(spark):
+    line = lambda subword, n: (np.full(n, subword, np.uint16).tobytes(),)
+    texts = spark.createDataFrame([line(5, 9)] * 600 + [line(7, 9000)] + [line(i, 99) for i in range(100, 115)], "ids binary").coalesce(1)
+    assert language_model.marker_subwords(texts).tolist() == [7, 5, *range(100, 114)]
+
+
 def test_attention_gradient():
     pick = np.random.default_rng(0)
     model = language_model.AttentionModel(pick.normal(0, 0.3, language_model.AttentionModel.SIZE))
