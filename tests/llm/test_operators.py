@@ -221,6 +221,19 @@ def test_attention_gradient():
         assert abs((loss(model.weights + step) - loss(model.weights - step)) / 2e-2 - slope[i]) < 2e-3
 
 
+def test_training_windows_cover_every_subword():
+    sizes = np.array([1, 31, 32, 33, 5000])
+    starts, line = np.append(0, np.cumsum(sizes)), np.arange(sizes.sum()) % language_model.CLASSES
+    windows = language_model.training_windows(line, starts)
+    after = windows[:, 1:]
+    assert after[after < language_model.CLASSES].tolist() == line.tolist()
+    assert (windows[:, 0] == language_model.CLASSES).sum() == len(sizes)
+    model = language_model.AttentionModel(np.random.default_rng(0).normal(0, 0.3, language_model.AttentionModel.SIZE))
+    short, padded = line[None, 1:9], np.append(line[1:9], np.full(25, language_model.CLASSES))[None]
+    slope = [model.gradient(w[:, :-1], w[:, 1:]) for w in (short, padded)]
+    assert np.allclose(*slope, atol=1e-5)
+
+
 def test_next_subword_probabilities_sum_to_one():
     pick, size = np.random.default_rng(1), language_model.VOCABULARY
     kind, share = language_model.group_subwords(pick.integers(0, 9, (size, language_model.MARKERS)).astype(float))
