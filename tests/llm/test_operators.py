@@ -204,8 +204,8 @@ def test_language_scores(spark):
 
 
 def test_markers_come_from_all_texts(spark):
-    line = lambda subword, n: (np.full(n, subword, np.uint16).tobytes(),)
-    texts = spark.createDataFrame([line(5, 9)] * 600 + [line(7, 9000)] + [line(i, 99) for i in range(100, 115)], "ids binary").coalesce(1)
+    line = lambda subword, n: ([n], [True], np.full(n, subword, np.uint16).tobytes())
+    texts = spark.createDataFrame([line(5, 9)] * 600 + [line(7, 9000)] + [line(i, 99) for i in range(100, 115)], "size array<long>, training array<boolean>, ids binary").coalesce(1)
     assert language_model.marker_subwords(texts).tolist() == [7, 5, *range(100, 114)]
 
 
@@ -237,14 +237,31 @@ def test_training_windows_cover_every_subword():
 def test_next_subword_probabilities_sum_to_one():
     pick, size = np.random.default_rng(1), language_model.VOCABULARY
     kind, share = language_model.group_subwords(pick.integers(0, 9, (size, language_model.MARKERS)).astype(float))
-    pairs = np.unique(language_model.END * size + pick.integers(0, size, 500))
-    _, first = np.unique(pairs % language_model.PAIRS, return_index=True)
-    head = language_model.SubwordHead(kind, share, pairs[first], pick.integers(1, 99, len(first)))
+    second = np.unique(pick.integers(0, size, 500))
+    uses = np.zeros(size, np.int64)
+    uses[second] = pick.integers(1, 99, len(second))
+    head = language_model.SubwordHead(kind, share, language_model.END * language_model.CLASSES + kind[second], np.ones(len(second)), uses[second])
     model = language_model.AttentionModel(pick.normal(0, 0.3, language_model.AttentionModel.SIZE))
-    every = language_model.score_block(model, head, np.arange(size), np.arange(size + 1))
+    every = language_model.score_block(model, head, np.arange(size), np.arange(size + 1), uses)
     assert abs((10.0**every).sum() - 1) < 1e-3
 
 
+def test_all_pairs_of_neighbours_are_counted(spark):
+    pick, kind = np.random.default_rng(4), np.arange(language_model.VOCABULARY) % language_model.CLASSES
+    blocks = [pick.integers(2, language_model.VOCABULARY, 1_500_000).astype(np.uint16) for _ in range(2)]
+    blocks[1][:1000] = blocks[0][:1000]
+    rows = [(i, [len(b)], [i == 0], b.tobytes()) for i, b in enumerate(blocks)]
+    frame = spark.createDataFrame(rows, "block long, size array<long>, training array<boolean>, ids binary")
+    found = language_model.count_pairs(frame, kind, 3).orderBy("bucket").collect()
+    pairs = [np.append(1, b[:-1]).astype(np.int64) * language_model.VOCABULARY + b for b in blocks]
+    known, times = np.unique(pairs[0], return_counts=True)
+    for i, b in enumerate(blocks):
+        uses = np.concatenate([language_model._numbers(r.value, np.int64) for r in found if r.block == i])
+        place = language_model.find_pairs(b.astype(np.int64), np.array([0, len(b)]), kind, 3)[1]
+        at = np.minimum(np.searchsorted(known, pairs[i]), len(known) - 1)
+        assert (uses[place] == np.where(known[at] == pairs[i], times[at], 0)).all()
+
+
 def test_attention_model_beats_word_frequencies_on_unseen_texts(spark, data_root):
     rows = language_model.document_language_scores(spark, f"{data_root}/sf0.1").where("held_out").collect()
     assert rows and sum(r.score for r in rows) > sum(r.base_score for r in rows)
