@@ -23,8 +23,8 @@ from pyspark.sql.types import ArrayType, LongType, StructField
 from moodstream.llm.rows import append_columns, bounded_batches, read_table, stored
 
 CURVES, DIRECTIONS, BITS = 8, 9, 7
-#: Share of all rows that a query looks through in each ordering.
-WINDOW_SHARE = 0.12
+#: Share of all rows, at least, that a query looks through in each ordering.
+WINDOW_SHARE = 5 / 26
 RANGE_ROWS = 2048
 #: Rows from which the spread of the projections is estimated.
 SAMPLE_ROWS = 10_000
@@ -52,6 +52,11 @@ def hilbert_numbers(points: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
+def window_reach(ranges: int) -> int:
+    """How many ranges a query looks through on either side of its own; never less than WINDOW_SHARE in all."""
+    return max(1, math.ceil((WINDOW_SHARE * ranges - 1) / 2 - 1e-9))
+
+
 class Orderings:
     """Random projections with shifts, fitted to a sample of vectors."""
 
@@ -120,7 +125,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 10) ->
     keyed = lambda df: append_columns(df, [StructField("keys", ArrayType(LongType()))], lambda b: [pa.array(list(orderings.keys(_matrix(b.column("embedding")))), pa.list_(pa.int64()))])
     indexed = stored(keyed(vectors), "curve-keys")
     ranges = max(1, math.ceil(indexed.count() / RANGE_ROWS))
-    reach = math.ceil(WINDOW_SHARE * ranges / 2)
+    reach = window_reach(ranges)
     shares = [i / ranges for i in range(1, ranges)]
     limits = indexed.agg(*(F.percentile_approx(F.col("keys")[c], shares, 20 * ranges) for c in range(CURVES))).first() if shares else [[]] * CURVES
     limits = [np.array(x, np.int64) for x in limits]

@@ -193,6 +193,11 @@ def test_nearest_vectors(spark):
     assert {r.query_id for r in found} == {0, 3, 100, 200}
 
 
+def test_the_search_window_keeps_its_share_in_large_tables():
+    read = {n: min(1, (2 * nearest_vectors.window_reach(n) + 1) / n) for n in range(1, 20_000)}
+    assert read[26] == 5 / 26 and min(read.values()) > 0.192
+
+
 def test_language_scores(spark):
     rows = [(i, " ".join(words(i % 7, 40))) for i in range(60)] + [(60, None), (61, "")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
