@@ -1,7 +1,8 @@
 """Pack documents into training sequences so that related texts share a window.
 
-Each task indexes its documents in shards: an inverted index from subword to documents with BM25
-weights.  A seed document asks the index for its nearest unused neighbours, which fill the rest of
+Documents are first sorted over all tasks by the rarest subwords they share with others, so related
+ones lie together wherever they came from.  Each task indexes its documents in shards: an inverted
+index from subword to documents, with BM25 weights from counts over all documents.  A seed document asks the index for its nearest unused neighbours, which fill the rest of
 its window.  The neighbour that crosses the end is cut there and seeds the next window, so only the
 end of a task's stream is short; that rest goes into sequences whose lengths are powers of two.
 """
@@ -9,6 +10,7 @@ end of a task's stream is short; that rest goes into sequences whose lengths are
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from moodstream.llm.bytespans import text_blocks
-from moodstream.llm.rows import bounded_batches, read_table
+from moodstream.llm.rows import append_columns, bounded_batches, read_table, stored
 from moodstream.llm.subwords import encoder, tokenizer_file
 
 WINDOW = 2048
@@ -31,27 +33,42 @@ QUERY_TERMS = 16
 _K1, _B = 1.2, 0.75
 
 
+class TermCounts(NamedTuple):
+    """How many documents hold each subword, how many there are, and their mean length."""
+
+    spread: np.ndarray
+    documents: int
+    length: float
+
+
+def document_terms(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, subword, uses) of all subwords of each document but the end."""
+    keys = np.sort(np.repeat(np.arange(len(sizes)), sizes) << 32 | ids)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    uses, keys = np.diff(np.append(first, len(keys))), keys[first]
+    text = keys & 0xFFFFFFFF != END
+    return keys[text] >> 32, keys[text] & 0xFFFFFFFF, uses[text]
+
+
 class LexicalIndex:
-    """BM25 over the documents of one shard."""
+    """BM25 over the documents of one shard, with the counts of all documents."""
 
-    def __init__(self, ids: np.ndarray, sizes: np.ndarray):
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, counts: TermCounts):
         count = len(sizes)
-        keys = np.sort(np.repeat(np.arange(count), sizes) * np.int64(1 << 32) + ids)
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        uses = np.diff(np.append(first, len(keys)))
-        document, term = keys[first] >> 32, keys[first] & 0xFFFFFFFF
-        spread = np.bincount(term)
-        rarity = np.log1p((count - spread + 0.5) / (spread + 0.5))
-        length = 1 - _B + _B * sizes / sizes.mean()
-        weight = rarity[term] * uses * (_K1 + 1) / (uses + _K1 * length[document])
-        useful = (spread[term] > 1) & (spread[term] <= max(2, count // 8))
+        document, term, uses = document_terms(ids, sizes)
+        spread = counts.spread[term]
+        rarity = np.log1p((counts.documents - spread + 0.5) / (spread + 0.5))
+        length = 1 - _B + _B * sizes / counts.length
+        weight = rarity * uses * (_K1 + 1) / (uses + _K1 * length[document])
+        here = np.bincount(term, minlength=1)
+        useful = here[term] > 1  # the others lead to no neighbour
         document, term, weight = document[useful], term[useful], weight[useful]
         self.count = count
         self.terms, self.weights = term, weight
         self.starts = np.searchsorted(document, np.arange(count + 1))
         order = np.argsort(term, kind="stable")
         self.posted, self.posted_weight = document[order], weight[order].astype(np.float32)
-        self.lists = np.append(0, np.cumsum(np.bincount(term, minlength=len(spread))))
+        self.lists = np.append(0, np.cumsum(np.bincount(term, minlength=len(here))))
 
     def neighbours(self, document: int, unused: np.ndarray, wanted: int) -> np.ndarray:
         """Unused documents that share subwords with this one, best first, ties by number."""
@@ -70,9 +87,9 @@ class LexicalIndex:
         return found[np.argsort(-score[found], kind="stable")]
 
 
-def retrieval_order(ids: np.ndarray, sizes: np.ndarray, room: int) -> Iterator[int]:
+def retrieval_order(ids: np.ndarray, sizes: np.ndarray, room: int, counts: TermCounts) -> Iterator[int]:
     """All documents of a shard; after each seed come its neighbours until a window is full."""
-    index = LexicalIndex(ids, sizes)
+    index = LexicalIndex(ids, sizes, counts)
     unused = np.ones(len(sizes), bool)
     seed, following = 0, 0
     while True:
@@ -142,6 +159,43 @@ class _Stream:
 PIECES = StructType([StructField("doc_id", LongType()), *(StructField(n, LongType()) for n in ("start", "length")), StructField("ids", BinaryType()), *(StructField(n, LongType()) for n in ("doc_tokens", "sequence_id", "offset"))])
 
 
+def _lines(batch: pa.RecordBatch, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all documents of a batch end to end, and how many each has."""
+    lines = batch.column("ids").to_pylist()
+    return np.frombuffer(b"".join(lines), kind).astype(np.int64), np.array([len(line) for line in lines], np.int64) // np.dtype(kind).itemsize
+
+
+def count_terms(encoded: DataFrame, kind: type, vocabulary: int) -> TermCounts:
+    """Counts over all documents; encoded has their ids as numbers of that kind."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary + 2, np.int64)
+        for batch in batches:
+            ids, sizes = _lines(batch, kind)
+            total[:vocabulary] += np.bincount(document_terms(ids, sizes)[1], minlength=vocabulary)
+            total[vocabulary:] += len(sizes), len(ids)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["term", "uses"])
+
+    found = encoded.select("ids").mapInArrow(count, "term long, uses long").groupBy("term").agg(F.sum("uses").alias("uses")).toPandas()
+    total = np.zeros(vocabulary + 2, np.int64)
+    total[found["term"].to_numpy(np.int64)] = found["uses"].to_numpy(np.int64)
+    return TermCounts(total[:vocabulary], int(total[-2]), total[-1] / max(1, total[-2]))
+
+
+def rarest_terms(ids: np.ndarray, sizes: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """The three rarest subwords that each document shares with others, in one number; related ones are near."""
+    document, term, _ = document_terms(ids, sizes)
+    shared = spread[term] > 1
+    document, term = document[shared], term[shared]
+    order = np.lexsort((term, spread[term], document))
+    document, term = document[order], term[order]
+    number = np.arange(len(document)) - np.searchsorted(document, document)
+    rarest, few = np.full((len(sizes), 3), (1 << 21) - 1), number < 3
+    rarest[document[few], number[few]] = term[few]
+    return rarest[:, 0] << 42 | rarest[:, 1] << 21 | rarest[:, 2]
+
+
 def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Pieces of all documents (doc_id, text), placed in sequences of at most 2048 ids.
 
@@ -150,30 +204,44 @@ def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     ids (little-endian 32-bit), the document's length, and its sequence and offset.  Repeated rows
     are packed each.  Other columns are left out.
     """
+    vocabulary = max(END + 1, encoder(tokenizer).tokenizer.get_vocab_size())
+    kind = np.uint16 if vocabulary <= 1 << 16 else np.uint32
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 36
+        for batch in batches:
+            for low, high, data, offsets in text_blocks(batch.column("text")):
+                ids, starts = encoder(tokenizer).encode(data, offsets)
+                lines = [np.append(ids[a:b], END).astype(kind).tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + high - low)), batch.column("doc_id")[low:high], pa.array(lines, pa.binary())], ["row", "doc_id", "ids"])
+                row += high - low
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = _Stream(TaskContext.get().partitionId() << 36)
         waiting, size = [], 0
         for batch in batches:
-            names = batch.column("doc_id").to_pylist()
-            for low, high, data, offsets in text_blocks(batch.column("text")):
-                ids, starts = encoder(tokenizer).encode(data, offsets)
-                for i in range(high - low):
-                    waiting.append((names[low + i], np.append(ids[starts[i] : starts[i + 1]], np.int32(END))))
-                size += len(ids) + high - low
+            for name, line in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
+                waiting.append((name, np.frombuffer(line, kind).astype(np.int32)))
+                size += len(waiting[-1][1])
                 if size >= SHARD_IDS:
-                    yield from _packed_shard(stream, waiting, last=False)
+                    yield from _packed_shard(stream, waiting, counts, last=False)
                     waiting, size = [], 0
-        yield from _packed_shard(stream, waiting, last=True)
+        yield from _packed_shard(stream, waiting, counts, last=True)
 
     bounded_batches(documents.sparkSession)
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
+    encoded = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "row long, doc_id long, ids binary"), "document-ids")
+    counts = count_terms(encoded, kind, vocabulary)
+    related = append_columns(encoded, [StructField("related", LongType())], lambda b: [pa.array(rarest_terms(*_lines(b, kind), counts.spread))])
+    tasks = max(1, round(counts.documents * counts.length / SHARD_IDS))
+    # The row number splits groups of any size, such as many copies of one text.
+    near = related.repartitionByRange(tasks, "related", "row").sortWithinPartitions("related", "row")
+    return near.select("doc_id", "ids").mapInArrow(run, PIECES)
 
 
-def _packed_shard(stream: _Stream, documents: list[tuple], last: bool) -> Iterator[pa.RecordBatch]:
+def _packed_shard(stream: _Stream, documents: list[tuple], counts: TermCounts, last: bool) -> Iterator[pa.RecordBatch]:
     if documents:
         sizes = np.array([len(d[1]) for d in documents])
-        for n in retrieval_order(np.concatenate([d[1] for d in documents]), sizes, WINDOW - stream.filled):
+        for n in retrieval_order(np.concatenate([d[1] for d in documents]), sizes, WINDOW - stream.filled, counts):
             stream.add(*documents[n])
     done = stream.take(last)
     for at in range(0, len(done), 4096):

@@ -124,6 +124,25 @@ def test_packing(documents, rows):
         assert total <= 2048 and total & (total - 1) == 0
 
 
+def test_related_documents_are_packed_together_wherever_they_are(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_IDS", 20_000)
+    texts = [words(i, 60) for i in range(300)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(i + 300, " ".join(reversed(t))) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(6, "doc_id")
+    pieces = packing.pack_documents(frame, tokenizer_file("word_bpe_49k.json")).select("doc_id", "sequence_id").toPandas()
+    places = pieces.groupby("doc_id").sequence_id.agg(set)
+    assert len(places) == 600 and sum(bool(places[i] & places[i + 300]) for i in range(300)) > 270
+
+
+def test_copies_in_a_large_group_find_each_other():
+    copies, others = np.tile([10, 11, 12, 1], 20), np.arange(100, 140).repeat(2)
+    others[1::2] = 1
+    ids, sizes = np.append(copies, others), np.array([4] * 20 + [2] * 40)
+    spread = np.bincount(packing.document_terms(ids, sizes)[1])
+    index = packing.LexicalIndex(ids, sizes, packing.TermCounts(spread, 60, sizes.mean()))
+    assert set(index.neighbours(0, np.arange(60) > 0, 60)) == set(range(1, 20))
+
+
 def test_section_tokens(documents):
     ends = token_counts.attribute_tokens(np.array([3, 5, 9]), np.array([4, 6, 9]))
     assert ends.tolist() == [2, 0, 1]  # the second token lies half in either part, so the earlier one has it
