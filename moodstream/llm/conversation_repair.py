@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodstream.llm.rows import stored
 from moodstream.operators.sequence import ordered_index
 
 RELABEL, DELETE, INSERT, TRUNCATED = 1, 2, 5, 5
@@ -198,8 +199,8 @@ def repair_report(turns: DataFrame) -> DataFrame:
     Turns are taken by number, null first, then by role and text.  Null roles and texts are one space, so such a
     turn is blank.  Turns without a conversation id are one conversation.  An empty table gives no rows.
     """
-    marked = marked_turns(turns)
-    plans = plan_repairs(conversation_faults(marked))
+    marked = stored(marked_turns(turns), "marked-turns")
+    plans = stored(plan_repairs(conversation_faults(marked)), "repair-plans")
     lines = repaired_turns(marked, plans).select("conversation", "step", F.concat_ws(":", "role", "text").alias("line"))
     lines = lines.repartition("conversation").sortWithinPartitions("conversation", "step")
     digests = lines.mapInArrow(_digests, "conversation string, repaired_sha256 string")
