@@ -13,7 +13,7 @@ so every distinct part is encoded once per worker.
 
 from __future__ import annotations
 
-from itertools import chain
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -32,9 +32,11 @@ SPACE = "▁"
 #: What decoding gives for the id of unknown characters.
 UNKNOWN = " ⁇ "
 #: Parts and pairs of pieces kept at most; beyond that a worker starts anew, which changes speed only.
-CACHED = 1_000_000
+CACHED = 500_000
 #: Longer parts are encoded each time they occur.
 CACHED_LENGTH = 100
+#: Bytes or ids that are worked on at once, unless a single text has more.
+BLOCK = 1 << 20
 
 
 class PieceModel:
@@ -59,7 +61,7 @@ class PieceModel:
         for piece, (_, i) in self.rank.items():
             self.shorter[i] = next((self.rank[piece[:n]][1] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.rank), -1)
         self.fitting: dict[tuple[int, int], bool] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
 
         written = [
             bytes([int(self.text[i][1:-1], 16)]) if model.is_byte(i)
@@ -158,14 +160,14 @@ class PieceModel:
         for part in units.dictionary.to_pylist():
             ids = self.parts.get(part)
             if ids is None:
-                ids = self.encode_part(part.replace(" ", SPACE))
+                ids = np.array(self.encode_part(part.replace(" ", SPACE)), np.int32).tobytes()
                 if len(part) <= CACHED_LENGTH:
                     if len(self.parts) >= CACHED:
                         self.parts.clear()
                     self.parts[part] = ids
             encoded.append(ids)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        flat = np.frombuffer(b"".join(encoded), np.int32)
         unit = units.indices.to_numpy()
         ids, ends = gather(flat, np.cumsum(sizes) - sizes, sizes, unit)
         return pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(bounds, offsets)], pa.int32()), pa.array(ids))
@@ -198,6 +200,13 @@ def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, chosen: np.n
     return flat[np.repeat(starts[chosen] - ends[:-1], size) + np.arange(ends[-1])], ends
 
 
+def in_blocks(values: pa.Array, sizes: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """work on slices of values that hold about BLOCK each, so that memory does not follow the batch."""
+    block = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(values)]
+    return pa.concat_arrays([work(values.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
+
+
 def _readable(data: bytes) -> str:
     """UTF-8 bytes as text, with one replacement character for each byte that belongs to no character."""
     out = []
@@ -227,12 +236,22 @@ def encode_texts(df: DataFrame, model: str, column: str = "text", ids: str = "id
     (identity normalisation).  Null and empty texts have no ids.  Every row is encoded, repeated ones too.  A
     column that has the name of the new one is replaced.
     """
-    return append_columns(df, [StructField(ids, ArrayType(IntegerType()))], lambda batch: [piece_model(model).encode(batch.column(column))])
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        texts = batch.column(column)
+        return [in_blocks(texts, pc.binary_length(texts), piece_model(model).encode)]
+
+    return append_columns(df, [StructField(ids, ArrayType(IntegerType()))], compute)
 
 
 def decode_ids(df: DataFrame, model: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """df with the text of each list of ids; null and empty lists give an empty text."""
-    return append_columns(df, [StructField(decoded, StringType())], lambda batch: [piece_model(model).decode(batch.column(ids))])
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        lists = batch.column(ids)
+        return [in_blocks(lists, pc.list_value_length(lists), piece_model(model).decode)]
+
+    return append_columns(df, [StructField(decoded, StringType())], compute)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
