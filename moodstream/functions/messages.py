@@ -61,6 +61,24 @@ def required_keys(topic: Column, mapping: Mapping[str, Iterable[str]] = REQUIRED
     return expr
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether text is one whole object in strict JSON; NULL text is not.
+
+    Spark's JSON functions stop at the end of the first value, so the text is parsed as the first of two
+    array elements.  The second is a hash of the text, which no text can bring along itself.
+    """
+    seal = F.xxhash64(text).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", strict)
+    whole = (F.size(pair) == 2) & pair[0].isNotNull() & (pair[1] == seal)
+    return F.coalesce(whole & F.call_function("json_object_keys", text).isNotNull(), F.lit(False))
+
+
+def json_string(value: Column) -> Column:
+    """A parsed VARIANT value as text if it was a JSON string, else NULL."""
+    return F.when(F.call_function("schema_of_variant", value) == "STRING", value.cast("string"))
+
+
 def json_object_check(text: Column, required: Column, utf8: Column | None = None) -> tuple[Column, Column]:
     """Return ``(reason, missing)`` for JSON text against an array of required keys.
 
@@ -68,16 +86,12 @@ def json_object_check(text: Column, required: Column, utf8: Column | None = None
     ``missing_keys``.
     """
     keys = F.call_function("json_object_keys", text)
-    # json_object_keys stops at the end of the first object and lets raw control characters pass.
-    # As the only element of an array, the text must be one whole object in strict JSON.
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    is_object = keys.isNotNull() & (F.size(alone) == 1) & alone[0].isNotNull()
     absent = F.array_sort(F.array_except(required, F.coalesce(keys, F.array().cast("array<string>"))))
     checks = []
     if utf8 is not None:
         checks.append((~F.coalesce(utf8, F.lit(False)), "not_utf8"))
     checks += [
-        (~F.coalesce(is_object, F.lit(False)), "not_json"),
+        (~is_json_object(text), "not_json"),
         (required.isNull(), "unknown_topic"),
         (F.size(absent) > 0, "missing_keys"),
     ]

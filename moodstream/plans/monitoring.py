@@ -68,9 +68,8 @@ def dedupe_resent_messages(spark: SparkSession, root: str, horizon_seconds: int
 def dedupe_tweet_archive(spark: SparkSession, root: str) -> DataFrame:
     """One archive line per tweet id: the first in (file_path, line_no) order."""
     lines = load(spark, root, "tweet_lines")
-    keys = F.call_function("json_object_keys", F.col("line"))
-    is_object = keys.isNotNull() & F.rtrim("line").endswith("}")
-    ids = lines.where(is_object).withColumn("id_str", F.from_json("line", "id_str string")["id_str"])
+    id_str = M.json_string(F.from_json("line", "id_str variant")["id_str"])
+    ids = lines.where(M.is_json_object(F.col("line"))).withColumn("id_str", id_str)
     ids = ids.where(F.col("id_str").isNotNull() & (F.col("id_str") != ""))
     return first_per_key(ids, "id_str", ["file_path", "line_no"], ["line"]).select("id_str", "file_path", "line_no", "line", "copies")
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodstream.functions import messages as M
 from moodstream.functions.timefmt import utc_date
 from moodstream.operators.keywords import DEFAULT_TERMS, matched_terms
 from moodstream.plans.inputs import VALID_SCORED_TWEETS_SQL, scored_tweets
@@ -27,10 +28,6 @@ def keyword_mention_counts(spark: SparkSession, root: str, terms: Sequence[str]
     return m.groupBy("term", "day").agg(F.count(F.lit(1)).alias("tweets"), F.avg("compound").alias("compound"))
 
 
-def _count_or_zero(c):
-    return F.coalesce(c.try_cast("bigint"), c.try_cast("double").try_cast("bigint"), F.lit(0)).cast("bigint")
-
-
 def influence(spark: SparkSession, root: str) -> DataFrame:
     """Per tweet id on both sides: compound of the earliest scored message, the author's
     followers and the engagement of the first archive line, and the product score."""
@@ -38,14 +35,12 @@ def influence(spark: SparkSession, root: str) -> DataFrame:
     first_msg = scored.groupBy("id_str").agg(
         F.min(F.struct("msg_ts", "topic_partition", "msg_offset", "compound", "text")).alias("m"))
     lines = load(spark, root, "tweet_lines")
-    schema = "id_str string, favorite_count string, retweet_count string, user struct<followers_count string>"
-    rec = F.from_json("line", schema)
-    is_object = F.call_function("json_object_keys", F.col("line")).isNotNull() & F.rtrim("line").endswith("}")
-    parsed = lines.where(is_object).select(
-        "file_path", "line_no", rec["id_str"].alias("id_str"),
-        _count_or_zero(rec["user"]["followers_count"]).alias("followers"),
-        _count_or_zero(rec["favorite_count"]).alias("likes"),
-        _count_or_zero(rec["retweet_count"]).alias("retweets")).where(F.col("id_str").isNotNull())
+    # Fields typed as numbers stay NULL when the line holds text there.
+    rec = F.from_json("line", "id_str variant, favorite_count double, retweet_count double, user struct<followers_count double>")
+    counts = {"followers": rec["user"]["followers_count"], "likes": rec["favorite_count"], "retweets": rec["retweet_count"]}
+    parsed = lines.where(M.is_json_object(F.col("line"))).select(
+        "file_path", "line_no", M.json_string(rec["id_str"]).alias("id_str"),
+        *[M.number_or_zero(c).cast("bigint").alias(name) for name, c in counts.items()]).where(F.col("id_str").isNotNull())
     first_line = parsed.groupBy("id_str").agg(F.min(F.struct("file_path", "line_no", "followers", "likes", "retweets")).alias("a"))
     j = first_msg.join(first_line, "id_str")
     score = (F.col("m.compound") * F.col("a.followers").cast("double") * (F.col("a.likes") + 1).cast("double")

@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +27,12 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
+def _context_folder(sc: SparkContext) -> str | None:
+    """The folder that the context checkpoints to, once it is set."""
+    folder = sc._jsc.sc().getCheckpointDir()
+    return folder.get() if folder.isDefined() else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
@@ -34,17 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     either gets a fresh private folder.
     """
     sc = spark.sparkContext
-    jdir = sc._jsc.sc().getCheckpointDir()
-    current = jdir.get() if jdir.isDefined() else None
-    root = spark.conf.get("spark.checkpoint.dir", None) or current
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="moodstream-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    current = _context_folder(sc)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        sc.setCheckpointDir(root)
-    return root
+        if not root and not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="moodstream-"))
+        current = _context_folder(sc)
+    return root or current
 
 
 def job_dir(spark: SparkSession, job: str, source: str, **parameters: object) -> str:

@@ -31,8 +31,10 @@ def test_only_one_whole_json_object_is_valid(spark):
     # Payloads made up for the test: text after the object, a raw line feed, a repeated key.
     full = '{"id": "a", "created_utc": null, "link_id": "l", "subreddit_id": "s", "score": "1", "stickied": "False", "body": "hi"}'
     payloads = [full + full, full + "," + full, full + " junk}", full.replace("hi", "h\ni"), full[:-1] + ', "id": "b"}', f" {full} "]
+    # Single quotes, a closed array or object after the text, and a number that JSON does not have.
+    payloads = [full.replace('"', "'"), full + "] junk", full + ",7] ", full + ',"end":1} junk', full.replace('"1"', "NaN"), *payloads]
     got = M.classify_messages(_topic_rows(spark, [p.encode() for p in payloads]), RAW).orderBy("msg_offset").collect()
-    assert [r.reason for r in got] == ["not_json"] * 4 + [None] * 2
+    assert [r.reason for r in got] == ["not_json"] * 9 + [None] * 2
 
 
 def test_malformed_and_summary_match_brute_force(spark, any_root):
