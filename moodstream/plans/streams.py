@@ -22,7 +22,7 @@ from moodstream.operators.words import rank_buckets, top_k
 from moodstream.operators.stats import throughput
 from moodstream.session import job_dir
 from moodstream.sources.topics import read_topic as read_topic_rows
-from moodstream.sources.topics import topic_stream
+from moodstream.sources.topics import topic_stream, topic_table
 from moodstream.streaming import jobs as J
 from moodstream.streaming import replay as R
 from moodstream.streaming import sinks
@@ -200,6 +200,16 @@ def replay_tweet_archive(spark: SparkSession, root: str, out: str | None = None)
     return R.decoded(spark, out, ("file_path", "line_no"), M.TWEET_FIELDS)
 
 
+def write_topic(spark: SparkSession, root: str, topic: str = "comments.archive", out: str | None = None) -> DataFrame:
+    """The whole comment archive published to a topic, one JSON message per row, and read back from there."""
+    archive = stream(spark, root, "comment_archive")
+    out = out or job_dir(spark, "write_topic", table_path(root, "comment_archive"), topic=topic)
+    J.run_to_end([R.publish_table(spark, archive, out, topic, ("source_file", "line_no"))])
+    record = F.from_json(F.col("payload").cast("string"), archive.schema)
+    names = ["source_file", "line_no", *(c for c in archive.columns if c not in ("source_file", "line_no"))]
+    return topic_table(spark, f"{out}/topic", topic).select(record.alias("record")).select(*[f"record.{c}" for c in names])
+
+
 def dedupe_resent_messages(spark: SparkSession, root: str, horizon_seconds: int = 600,
                            out: str | None = None) -> DataFrame:
     """Raw topic messages without copies resent within ``horizon_seconds``, as a
@@ -268,6 +278,9 @@ FROM (SELECT *, try(decode(payload)) AS t FROM raw_messages WHERE topic = 'comme
 WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' AND json_type(t, '$.subreddit_id') = 'VARCHAR'
   AND t->>'$.subreddit_id' IN ({", ".join(repr(c) for c in DEFAULT_COMMUNITIES)})"""
 
+# The comment archive as published and read back, in DuckDB SQL.
+WRITE_TOPIC_SQL = "SELECT source_file, line_no, * EXCLUDE (source_file, line_no) FROM comment_archive"
+
 # The replayed seven-field records in DuckDB SQL.
 REPLAY_COMMENT_ARCHIVE_SQL = "SELECT source_file, line_no, " + ", ".join(
     f"replace(coalesce({f}, ''), chr(10), '') AS {f}" for f in M.COMMENT_FIELDS) + " FROM comment_archive"

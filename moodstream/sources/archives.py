@@ -2,44 +2,97 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions import messages as M
 
 
-def read_comment_archive(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV export whose quoted fields may span lines, every column as text.
+def _positional(reader, path: str, width: int) -> DataFrame:
+    """The CSV files under path as text columns c0, c1, ..., with each file's header as its first row."""
+    reader = reader.schema(", ".join(f"c{i} string" for i in range(width))).option("multiLine", True).option("lineSep", "\n")
+    return reader.option("escape", '"').csv(path).select(F.col("_metadata.file_path").alias("file_path"), *[f"c{i}" for i in range(width)])
 
-    Columns are taken from the header by name, never by position, and the first data
-    row is kept.  Select the fields you need by name afterwards.
+
+def _bind_headers(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Name the columns of positional CSV rows by their own file's header and number their lines.
+
+    A file whose fields may span lines is read by one task from start to end, so its first row is the header and line
+    numbers are running sums.
+    """
+    fields = list(fields)
+    labels = ["file_path", "file_line", *fields]
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, names, line = None, [], 1
+        for batch in batches:
+            files = batch.column(0).to_numpy(zero_copy_only=False)
+            starts = [0, *(np.flatnonzero(files[1:] != files[:-1]) + 1).tolist(), len(files)]
+            for low, high in zip(starts, starts[1:]):
+                part = batch.slice(low, high - low)
+                cells = part.columns[1:]
+                feeds = sum(pc.fill_null(pc.count_substring(c, "\n"), 0).to_numpy().astype(np.int64) for c in cells) + 1
+                if len(feeds) and files[low] != current:
+                    current, names, line = files[low], [(c[0].as_py() or "").lstrip("\ufeff").strip() for c in cells], 1
+                numbers = pa.array(line + np.cumsum(feeds) - feeds)
+                line += int(feeds.sum())
+                found = [cells[names.index(f)] if f in names else pa.nulls(len(part), pa.string()) for f in fields]
+                bound = pa.RecordBatch.from_arrays([part.column(0), numbers, *found], labels)
+                yield bound.slice(1) if len(part) and numbers[0].as_py() == 1 else bound
+
+    return rows.mapInArrow(bind, "file_path string, file_line bigint, " + ", ".join(f"`{f}` string" for f in fields))
+
+
+def read_comment_archive(spark: SparkSession, path: str, fields: Sequence[str] = M.COMMENT_FIELDS, width: int = 64) -> DataFrame:
+    """Headed CSV exports whose quoted fields may span lines: ``file_path, file_line`` and ``fields`` as text.
+
+    Each file's columns are found by its own header, so files may order them differently; a field that a file lacks is null.
+    ``file_line`` is the line where the row starts (the header is line 1; lines without any text don't count).  Files may
+    have up to ``width`` columns.
     """
-    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .option("mode", "PERMISSIVE").csv(path))
+    return _bind_headers(_positional(spark.read, path, width), fields)
+
+
+def comment_archive_stream(spark: SparkSession, path: str, fields: Sequence[str] = M.COMMENT_FIELDS, width: int = 64,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same rows as a stream: CSV files that arrive in the folder become new rows."""
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else spark.readStream
+    return _bind_headers(_positional(reader, path, width), fields)
+
 
+def _lines(reader, root: str) -> DataFrame:
+    lines = reader.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    return lines.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
-def comment_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The CSV export folder as a stream; the all-text schema comes from the header."""
-    schema = read_comment_archive(spark, path).schema
-    reader = (spark.readStream.schema(schema).option("header", True).option("multiLine", True).option("escape", '"'))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(path)
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_path, line_no, line`` of lines read with the start of their block in the file; empty lines count but are left out.
+
+    A large file is read in blocks by several tasks.  A line's number is its place in its block plus the lines of the
+    blocks before, for which one row per block is enough.
+    """
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    blocks = placed.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    numbered = placed.join(blocks, ["file_path", "block"])
+    return numbered.where("line <> ''").select("file_path", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_tweet_archive(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the JSON-lines files found recursively under ``root`` (bz2 or plain):
-    ``file_path, line_no, line``, with ``line_no`` counting a file's lines from 1.
+    ``file_path, line_no, line``, with ``line_no`` counting a file's lines from 1."""
+    return number_lines(_lines(spark.read, root))
 
-    Each file is read whole so that line numbers are exact; archive files are small
-    hourly chunks, so a file fits one task.
-    """
-    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    files = files.select(F.col("_metadata.file_path").alias("file_path"), "value")
-    lines = files.select("file_path", F.posexplode(F.split("value", "\n")).alias("i", "line"))
-    return lines.where(F.col("line") != "").select("file_path", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+
+def tweet_archive_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same files as a stream of lines, to be numbered with ``number_lines`` in each micro-batch."""
+    return _lines(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else spark.readStream, root)
 
 
 def normalize_fields(rec: Column, fields: Sequence[str], newline: str = "", null_text: str = "") -> list[Column]:
@@ -65,7 +118,3 @@ def parse_tweet_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = good.where(F.col("rec.lang") == "en")
     return good.select("file_path", "line_no", *normalize_fields(F.col("rec"), M.TWEET_FIELDS)), rejects
 
-
-def to_payload(df: DataFrame, fields: Sequence[str]) -> Column:
-    """Keyless UTF-8 JSON of ``fields`` (nulls written as null, not omitted)."""
-    return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"}).cast("binary")

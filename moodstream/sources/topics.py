@@ -10,11 +10,17 @@ same schema.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodstream.operators.sequence import ordered_index
+from moodstream.streaming import sinks
+
 TOPIC_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("topic_partition", T.IntegerType()),
@@ -72,55 +78,79 @@ def topic_table(spark: SparkSession, source: str, topic: str | None = None) -> D
     return df.where(F.col("topic") == topic) if topic else df
 
 
+def end_offsets(spark: SparkSession, source: str, topic: str) -> dict[int, int]:
+    """The newest offset of each partition of a topic now."""
+    rows = topic_table(spark, source, topic).groupBy("topic_partition").agg(F.max("msg_offset").alias("offset"))
+    return {r.topic_partition: r.offset for r in rows.collect()}
+
+
+def committed_offsets(spark: SparkSession, commits: str, topic: str) -> dict[int, int]:
+    """The offsets that a consumer committed last for a topic; none if it never has."""
+    latest = sinks.read_latest(spark, f"{commits}/{topic}", "topic_partition int, offset bigint")
+    return {r.topic_partition: r.offset for r in latest.collect()}
+
+
+def commit_offsets(spark: SparkSession, commits: str, topic: str, offsets: dict[int, int]) -> None:
+    """Record a consumer's offsets.  Each topic has its own commits, and each commit is put in place whole."""
+    rows = spark.createDataFrame(list(offsets.items()), "topic_partition int, offset bigint").coalesce(1)
+    sinks.write_batch(rows, f"{commits}/{topic}", sinks.newest_batch(spark, f"{commits}/{topic}") + 1)
+
+
+def messages_between(messages: DataFrame, after: dict[int, int], upto: dict[int, int]) -> DataFrame:
+    """Messages beyond the offsets of after and not beyond those of upto, partition by partition."""
+    ranges = [(F.col("topic_partition") == p) & (F.col("msg_offset") <= end) & (F.col("msg_offset") > after.get(p, -1))
+              for p, end in sorted(upto.items()) if end > after.get(p, -1)]
+    return messages.where(reduce(or_, ranges, F.lit(False)))
+
+
 def read_topic(spark: SparkSession, source: str, topic: str, start: str = "earliest", commits: str | None = None) -> DataFrame:
-    """Deliver a topic's messages from ``start`` ('earliest', 'latest' or 'committed').
+    """A topic's messages from ``start`` ('earliest', 'latest' or 'committed') to its end now.
 
-    ``commits`` is a folder holding the consumer's committed offsets, one row per
-    partition; after reading, the delivered end offsets are committed there, so the
-    next 'committed' read resumes after them.  'latest' delivers only rows beyond the
-    end offsets seen when the subscription starts, i.e. none of the rows present now.
+    The end is fixed when the subscription starts, so the result stays the same while new messages arrive and is read
+    straight from the topic.  With a ``commits`` folder that end is committed, and the next 'committed' read goes on
+    from there.  To commit only after the messages have been processed, leave ``commits`` out and call
+    ``commit_offsets`` with the ``end_offsets`` taken before.
     """
     if start not in ("earliest", "latest", "committed"):
         raise ValueError(f"start must be earliest, latest or committed, not {start!r}")
-    rows = topic_table(spark, source, topic).select("topic", "topic_partition", "msg_offset", "msg_ts", "payload")
-    ends = rows.groupBy("topic_partition").agg(F.max("msg_offset").alias("end_offset"))
-    if start == "earliest":
-        out = rows
-    elif start == "latest":
-        # Nothing present at subscription time is delivered.
-        out = rows.join(F.broadcast(ends), "topic_partition").where(F.col("msg_offset") > F.col("end_offset")).drop("end_offset")
-    else:
-        if commits is None:
-            raise ValueError("a 'committed' read needs a commits folder")
-        try:
-            done = spark.read.parquet(commits).where(F.col("topic") == topic).select("topic_partition", "committed")
-        except Exception:
-            done = spark.createDataFrame([], "topic_partition int, committed bigint")
-        out = rows.join(F.broadcast(done), "topic_partition", "left").where(
-            F.col("committed").isNull() | (F.col("msg_offset") > F.col("committed"))).drop("committed")
+    if start == "committed" and commits is None:
+        raise ValueError("a 'committed' read needs a commits folder")
+    upto = end_offsets(spark, source, topic)
+    after = upto if start == "latest" else committed_offsets(spark, commits, topic) if start == "committed" else {}
     if commits is not None:
-        # Deliver first (materialised against the old offsets), then commit.
-        from moodstream.session import checkpoint_root
-        checkpoint_root(spark)
-        out = out.checkpoint(eager=True)
-        ends.select(F.lit(topic).alias("topic"), "topic_partition", F.col("end_offset").alias("committed")).write.mode(
-            "overwrite").parquet(commits + ".next")
-        spark.read.parquet(commits + ".next").write.mode("overwrite").parquet(commits)
-    return out
-
-
-def write_topic(df: DataFrame, target: str, batch_id: int | None = None) -> None:
-    """Publish topic rows (``topic``, ``payload`` and optional ``msg_key``) to Kafka
-    (``kafka://host:port``) or to a topic folder.
-
-    In a folder, rows keep their partition and offset columns; with ``batch_id`` they go
-    to their own ``batch_id=N`` sub-folder, replaced if the batch is written again.
-    Kafka delivery is at-least-once, as the connector gives it.
+        commit_offsets(spark, commits, topic, after | upto)
+    rows = topic_table(spark, source, topic).select("topic", "topic_partition", "msg_offset", "msg_ts", "payload")
+    return messages_between(rows, after, upto)
+
+
+def json_payload(fields: Sequence[str]) -> Column:
+    """The fields as a UTF-8 JSON object; null fields are written as null."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
+
+
+def write_topic(rows: DataFrame, target: str, topic: str, order: Sequence[str], fields: Sequence[str] | None = None, batch_id: int = 0,
+                partitions: int = 16) -> None:
+    """Publish each row as one keyless JSON message with ``fields`` (default: all columns), in the order of ``order``.
+
+    ``target`` is ``kafka://host:port`` or a folder.  In a folder the messages go to ``target/topic``, which
+    ``topic_stream`` and ``topic_table`` read; they keep the order columns as well.  A batch that is there already is not
+    published again, so a batch repeated after a failure adds nothing.  Offsets go on from the batch before.  Kafka
+    delivers at least once, as its connector does.
     """
+    spark, payload = rows.sparkSession, json_payload(fields or rows.columns).alias("payload")
     if target.startswith("kafka://"):
-        key = F.col("msg_key") if "msg_key" in df.columns else F.lit(None).cast("binary")
-        (df.select(F.col("topic"), key.alias("key"), F.col("payload").alias("value")).write.format("kafka")
-           .option("kafka.bootstrap.servers", target[len("kafka://"):]).save())
+        (rows.select(F.lit(topic).alias("topic"), payload.alias("value")).write.format("kafka")
+             .option("kafka.bootstrap.servers", target[len("kafka://"):]).save())
         return
-    path = target if batch_id is None else f"{target}/batch_id={batch_id}"
-    df.write.mode("overwrite" if batch_id is not None else "append").parquet(path)
+    before = sinks.read_state(spark, f"{target}/_offsets", batch_id, "topic_partition int, end_offset bigint")
+    if not sinks.has_batch(spark, f"{target}/topic", batch_id):
+        spread = F.pmod(F.xxhash64(*order), F.lit(partitions)).cast("int")
+        messages = ordered_index(rows.select(*order, payload, spread.alias("topic_partition")), order, ["topic_partition"])
+        # At most one row for each partition of the topic.
+        messages = messages.join(F.broadcast(before), "topic_partition", "left")
+        sinks.write_batch(messages.select(
+            F.lit(topic).alias("topic"), "topic_partition", (F.coalesce("end_offset", F.lit(-1)) + 1 + F.col("_idx")).alias("msg_offset"),
+            F.current_timestamp().alias("msg_ts"), F.lit(None).cast("binary").alias("msg_key"), "payload", *order), f"{target}/topic", batch_id)
+    published = spark.read.parquet(f"{target}/topic/batch_id={batch_id}").select("topic_partition", F.col("msg_offset").alias("end_offset"))
+    ends = published.unionByName(before).groupBy("topic_partition").agg(F.max("end_offset").alias("end_offset"))
+    ends.write.mode("overwrite").parquet(f"{target}/_offsets/batch_id={batch_id}")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodstream.functions import messages as M
-from moodstream.sources.archives import normalized_comments, parse_tweet_lines, to_payload
+from moodstream.sources.archives import normalized_comments, number_lines, parse_tweet_lines
+from moodstream.sources.topics import write_topic
 from moodstream.streaming import sinks
 from moodstream.streaming.jobs import _start
 
@@ -16,51 +19,42 @@ COMMENT_PARTITIONS = 16
 TWEET_PARTITIONS = 8
 
 
-def _published(spark: SparkSession, df: DataFrame, topic: str, partitions: int, row_key: tuple[str, str], fields,
-               out: str, batch_id: int) -> DataFrame:
-    """Topic rows for normalised records: keyless, spread over the topic's partitions,
-    with offsets that continue each partition's offsets from the previous batch in
-    archive order.  The end offsets are kept in ``out/_offsets/batch_id=N``, so a
-    replayed batch gets the same offsets again."""
-    prev = sinks.read_state(spark, f"{out}/_offsets", batch_id, "topic_partition int, end_offset bigint")
-    part = F.pmod(F.xxhash64(*row_key), F.lit(partitions)).cast("int")
-    rows = df.withColumn("topic_partition", part)
-    order = Window.partitionBy("topic_partition").orderBy(*row_key)
-    # At most one row per partition of the topic.
-    rows = rows.withColumn("_n", F.row_number().over(order)).join(F.broadcast(prev), "topic_partition", "left")
-    rows = rows.withColumn("msg_offset", F.coalesce("end_offset", F.lit(-1)) + F.col("_n")).persist()
-    ends = rows.groupBy("topic_partition").agg(F.max("msg_offset").alias("end_offset"))
-    ends = ends.unionByName(prev.join(ends.select("topic_partition"), "topic_partition", "left_anti"))
-    ends.write.mode("overwrite").parquet(f"{out}/_offsets/batch_id={batch_id}")
-    return rows.select(F.lit(topic).alias("topic"), "topic_partition", "msg_offset", *row_key,
-                       F.current_timestamp().alias("msg_ts"), F.lit(None).cast("binary").alias("msg_key"),
-                       to_payload(rows, fields).alias("payload"))
-
-
-def replay_comments(spark: SparkSession, archive_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """Publish each archive row once as seven-field JSON to ``out/topic``."""
-    rows = normalized_comments(archive_stream)
+def replay_comments(spark: SparkSession, archive_stream: DataFrame, out: str, trigger: dict | None = None,
+                    row_key: Sequence[str] = ("source_file", "line_no")) -> StreamingQuery:
+    """Publish each archive row once as seven-field JSON to ``out/topic``.
 
+    ``archive_stream`` is a table's stream, or ``comment_archive_stream`` over CSV exports with the row key
+    ``("file_path", "file_line")``.
+    """
     def batch(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(_published(spark, df, M.COMMENTS_RAW, COMMENT_PARTITIONS, ("source_file", "line_no"),
-                                     M.COMMENT_FIELDS, out, batch_id), f"{out}/topic", batch_id)
+        write_topic(df, out, M.COMMENTS_RAW, row_key, M.COMMENT_FIELDS, batch_id, COMMENT_PARTITIONS)
 
-    return _start(rows.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
+    return _start(normalized_comments(archive_stream, row_key).writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
 
 
 def replay_tweets(spark: SparkSession, lines_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Publish accepted English tweets as eleven-field JSON to ``out/topic`` and the
-    rejected lines to ``out/rejects``."""
+    rejected lines to ``out/rejects``.
 
+    ``lines_stream`` is a table's stream, or ``tweet_archive_stream`` over a tree of JSON-lines files.
+    """
     def batch(df: DataFrame, batch_id: int) -> None:
-        good, rejects = parse_tweet_lines(df)
+        good, rejects = parse_tweet_lines(df if "line_no" in df.columns else number_lines(df))
         sinks.write_batch(rejects, f"{out}/rejects", batch_id)
-        sinks.write_batch(_published(spark, good, M.TWEETS_RAW, TWEET_PARTITIONS, ("file_path", "line_no"),
-                                     M.TWEET_FIELDS, out, batch_id), f"{out}/topic", batch_id)
+        write_topic(good, out, M.TWEETS_RAW, ("file_path", "line_no"), M.TWEET_FIELDS, batch_id, TWEET_PARTITIONS)
 
     return _start(lines_stream.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
 
 
+def publish_table(spark: SparkSession, rows_stream: DataFrame, out: str, topic: str, row_key: Sequence[str],
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Publish every row of a stream once to ``out/topic``, with all its columns as JSON."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_topic(df, out, topic, row_key, batch_id=batch_id)
+
+    return _start(rows_stream.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
+
+
 def decoded(spark: SparkSession, out: str, row_key: tuple[str, str], fields) -> DataFrame:
     """The published records decoded back to columns, with their archive row key."""
     topic = sinks.read_appended(spark, f"{out}/topic")

@@ -28,6 +28,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
+def has_batch(spark: SparkSession, table: str, batch_id: int) -> bool:
+    return _exists(spark, f"{table}/batch_id={batch_id}")
+
+
+def newest_batch(spark: SparkSession, table: str) -> int:
+    """The number of the newest batch of a table; -1 if it has none."""
+    found, files = _located(spark, table)
+    names = [f.getPath().getName() for f in files.listStatus(found)] if files.exists(found) else []
+    return max((int(n.partition("=")[2]) for n in names if n.startswith("batch_id=")), default=-1)
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
     """Add one micro-batch to a table, unless it is there already."""
     spark = df.sparkSession
@@ -52,38 +63,39 @@ def read_state(spark: SparkSession, table: str, batch_id: int, schema: str) -> D
 
 def _read(spark: SparkSession, table: str, schema: str | None) -> DataFrame:
     """All batches with their numbers.  With a schema, a table without any is empty; one that cannot be read is an error."""
-    if schema is not None and not (_exists(spark, table) and _has_batches(spark, table)):
+    if schema is not None and newest_batch(spark, table) < 0:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
     return spark.read.parquet(table)
 
 
-def _has_batches(spark: SparkSession, table: str) -> bool:
-    found, files = _located(spark, table)
-    return any(f.getPath().getName().startswith("batch_id=") for f in files.listStatus(found))
-
-
 def read_appended(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """Every row of every batch."""
     return _read(spark, table, schema).drop("batch_id")
 
 
-def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot of an upsert table and the batch it covers."""
+def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot of an upsert table (up to a batch below before) and the batch it covers."""
     if not _exists(spark, f"{table}/_snapshot"):
         return None, -1
     snaps = spark.read.parquet(f"{table}/_snapshot")
+    if before is not None:
+        snaps = snaps.where(F.col("upto") < before)
     upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
     return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
 
 
-def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Per key, the values of the newest batch that changed it.
+def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], schema: str | None = None, before: int | None = None) -> DataFrame:
+    """Per key, the values of the newest batch that changed it; with ``before``, of the batches below that number.
 
     Starts from the newest snapshot written by ``compact_upserted`` and reads only the
     batch folders after it, so the cost does not grow with the table's history.
     """
     df = _read(spark, table, schema)
-    snapshot, upto = _latest_snapshot(spark, table)
+    snapshot, upto = _latest_snapshot(spark, table, before)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
     if snapshot is not None:
         df = df.where(F.col("batch_id") > upto).unionByName(snapshot.withColumn("batch_id", F.lit(upto).cast("bigint")))
     values = [c for c in df.columns if c not in set(keys) | {"batch_id"}]

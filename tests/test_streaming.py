@@ -133,7 +133,7 @@ def test_read_topic_commits_and_resumes(spark, sf001, tmp_path):
     os.rename(later, paths[1])
     rest = read_topic(spark, folder, M.COMMENTS_RAW, "committed", commits)
     total = spark.read.parquet(f"{sf001}/raw_messages.parquet").where(F.col("topic") == M.COMMENTS_RAW).count()
-    assert n1 + rest.count() >= total and rest.count() > 0
+    assert n1 + rest.count() == total and rest.count() > 0
 
 
 def test_time_window_points_match_batch_windows(spark, sf001):
