@@ -70,8 +70,9 @@ def is_json_object(text: Column) -> Column:
     seal = F.xxhash64(text).cast("string")
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", strict)
-    whole = (F.size(pair) == 2) & pair[0].isNotNull() & (pair[1] == seal)
-    return F.coalesce(whole & F.call_function("json_object_keys", text).isNotNull(), F.lit(False))
+    # A lambda, so that the text is parsed once for all three conditions.
+    whole = F.exists(F.array(pair), lambda p: (F.size(p) == 2) & p[0].isNotNull() & (p[1] == seal))
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & whole, F.lit(False))
 
 
 def json_string(value: Column) -> Column:

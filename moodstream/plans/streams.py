@@ -69,15 +69,21 @@ def processing_stats_stream(spark: SparkSession, root: str, out: str | None = No
     return sinks.read_latest(spark, out, "messages bigint, seconds bigint")
 
 
-def _comment_analytics(spark: SparkSession, root: str, out: str | None = None) -> str:
-    out = out or job_dir(spark, "comment_stream_analytics", _scored(root))
-    src = _scored(root)
-    valid = M.valid_records(topic_stream(spark, src, M.COMMENTS_SCORED), M.COMMENTS_SCORED)
-    J.run_to_end([
-        J.word_counts_stream(spark, src, M.COMMENTS_SCORED, "body", load(spark, root, "stop_words"), f"{out}/words"),
-        J.count_window_trend_stream(spark, J.comment_points_stream(valid), f"{out}/trend", n=100),
-        J.stats_stream(spark, src, M.COMMENTS_SCORED, f"{out}/stats"),
-    ])
+def _run_comment_analytics(spark: SparkSession, scored: str, stop_words: DataFrame, out: str, n: int = 100,
+                           max_files_per_trigger: int | None = None) -> None:
+    """Word counts, trend and statistics of a scored comments topic, from one read of it."""
+    valid = M.valid_records(topic_stream(spark, scored, M.COMMENTS_SCORED, max_files_per_trigger), M.COMMENTS_SCORED)
+    needed = valid.select(*J.ARRIVAL, "created_utc", "body", "neg", "neu", "pos")
+    J.run_to_end([J.analytics_stream(needed, f"{out}/_checkpoint", [
+        (lambda df: df.select("body"), J.running_words_step(spark, "body", stop_words, f"{out}/words")),
+        (J.comment_points, J.count_window_step(spark, f"{out}/trend", n)),
+        (lambda df: df.select("msg_ts"), J.running_stats_step(spark, f"{out}/stats")),
+    ])])
+
+
+def _comment_analytics(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> str:
+    out = out or job_dir(spark, "comment_analytics", _scored(root))
+    _run_comment_analytics(spark, _scored(root), load(spark, root, "stop_words"), out, max_files_per_trigger=max_files_per_trigger)
     return out
 
 
@@ -93,23 +99,23 @@ def community_trend_stream(spark: SparkSession, root: str, n: int = 100, out: st
     community between micro-batches."""
     out = out or job_dir(spark, "community_trend_stream", _scored(root), n=n)
     valid = M.valid_records(topic_stream(spark, _scored(root), M.COMMENTS_SCORED), M.COMMENTS_SCORED)
-    J.run_to_end([J.count_window_trend_stream(spark, J.comment_points_stream(valid, "subreddit_id"), out, n=n, keys=["subreddit_id"])])
+    J.run_to_end([J.count_window_trend_stream(spark, J.comment_points(valid, "subreddit_id"), out, n=n, keys=["subreddit_id"])])
     return sinks.read_appended(spark, out, f"subreddit_id string, {TREND_SCHEMA}")
 
 
 def tweet_stream_analytics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """English tweet word counts, a 5-second trend and per-geo statistics; the word
     counts are returned."""
-    out = out or job_dir(spark, "tweet_stream_analytics", _scored(root))
-    src = _scored(root)
-    valid = M.valid_records(topic_stream(spark, src, M.TWEETS_SCORED), M.TWEETS_SCORED).where(F.col("lang") == "en")
-    points = valid.select(*J.ARRIVAL, F.unix_seconds("msg_ts").alias("label"), "neg", "neu", "pos")
-    J.run_to_end([
-        J.word_counts_stream(spark, src, M.TWEETS_SCORED, "text", load(spark, root, "stop_words"), f"{out}/words",
-                             english_only=True),
-        J.time_window_trend_stream(spark, points, "msg_ts", f"{out}/trend", seconds=5),
-        J.stats_stream(spark, src, M.TWEETS_SCORED, f"{out}/stats", key="geo"),
-    ])
+    out = out or job_dir(spark, "tweet_analytics", _scored(root))
+    valid = M.valid_records(topic_stream(spark, _scored(root), M.TWEETS_SCORED), M.TWEETS_SCORED)
+    needed = valid.select(*J.ARRIVAL, "lang", "geo", "text", "neg", "neu", "pos")
+    english = F.col("lang") == "en"
+    J.run_to_end([J.analytics_stream(needed, f"{out}/_checkpoint", [
+        (lambda df: df.where(english).select("text"), J.running_words_step(spark, "text", load(spark, root, "stop_words"), f"{out}/words")),
+        (lambda df: df.where(english).select(*J.ARRIVAL, F.unix_seconds("msg_ts").alias("label"), "neg", "neu", "pos"),
+         J.time_window_step(spark, "msg_ts", f"{out}/trend", seconds=5)),
+        (lambda df: df.select("geo"), J.running_stats_step(spark, f"{out}/stats", key="geo")),
+    ])])
     return sinks.read_upserted(spark, f"{out}/words", ["word"], WORDS_SCHEMA)
 
 
@@ -173,7 +179,7 @@ def event_time_trend_stream(spark: SparkSession, root: str, seconds: int = 3600,
     (``delay`` behind the newest creation time) closes windows and drops late rows."""
     out = out or job_dir(spark, "event_time_trend_stream", _scored(root), seconds=seconds, delay=delay)
     valid = M.valid_records(topic_stream(spark, _scored(root), M.COMMENTS_SCORED), M.COMMENTS_SCORED)
-    points = J.comment_points_stream(valid).where(F.col("label").isNotNull()).withColumn(
+    points = J.comment_points(valid).where(F.col("label").isNotNull()).withColumn(
         "created_ts", F.timestamp_seconds("label"))
     J.run_to_end([J.time_window_trend_stream(spark, points, "created_ts", out, seconds=seconds, delay=delay)])
     return sinks.read_appended(spark, out, TREND_SCHEMA)
@@ -227,13 +233,7 @@ def comment_archive_pipeline(spark: SparkSession, root: str, n: int = 100, out:
     J.run_to_end([R.replay_comments(spark, stream(spark, root, "comment_archive"), f"{out}/replay")])
     J.run_to_end([J.enrich_stream(spark, f"{out}/replay/topic", M.COMMENTS_RAW, f"{out}/enrich",
                                   load(spark, root, "lexicon"), load(spark, root, "modifier_words"))])
-    scored = f"{out}/enrich/topic"
-    valid = M.valid_records(topic_stream(spark, scored, M.COMMENTS_SCORED), M.COMMENTS_SCORED)
-    J.run_to_end([
-        J.word_counts_stream(spark, scored, M.COMMENTS_SCORED, "body", load(spark, root, "stop_words"), f"{out}/words"),
-        J.count_window_trend_stream(spark, J.comment_points_stream(valid), f"{out}/trend", n=n),
-        J.stats_stream(spark, scored, M.COMMENTS_SCORED, f"{out}/stats"),
-    ])
+    _run_comment_analytics(spark, f"{out}/enrich/topic", load(spark, root, "stop_words"), out, n)
     return sinks.read_appended(spark, f"{out}/trend", TREND_SCHEMA)
 
 

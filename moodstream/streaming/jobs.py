@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,12 @@ NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 INTEGER = r"\A[+-]?[0-9]+\z"
 
 
+#: Adds one micro-batch, given with its number, to the tables of a job.
+Step = Callable[[DataFrame, int], None]
+#: Picks the rows and columns that a step needs.
+Prepare = Callable[[DataFrame], DataFrame]
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**trigger) if trigger else writer.trigger(availableNow=True)
@@ -148,15 +154,14 @@ def stats_stream(spark: SparkSession, source: str, topic: str, out: str, key: st
 
 # ---------------------------------------------------------------- trends
 
-def comment_points_stream(valid: DataFrame, *keys: str) -> DataFrame:
+def comment_points(valid: DataFrame, *keys: str) -> DataFrame:
     kept = valid.where(digits_only(F.col("created_utc")))
     return kept.select(*[M.text_or_empty(k).alias(k) for k in keys], *ARRIVAL,
                        digit_label(F.col("created_utc")).alias("label"), "neg", "neu", "pos")
 
 
-def count_window_trend_stream(spark: SparkSession, points: DataFrame, out: str, n: int = 100, keys: Sequence[str] = (),
-                              alpha: float = 0.05, trigger: dict | None = None) -> StreamingQuery:
-    """Append one trend row per closed window of ``n`` rows (per key) to ``out``.
+def count_window_step(spark: SparkSession, out: str, n: int = 100, keys: Sequence[str] = (), alpha: float = 0.05) -> Step:
+    """Append one trend row per closed window of ``n`` rows (per key) to ``out``, micro-batch by micro-batch.
 
     In the closed form of the fold, a row's weight depends only on its position ``p`` in
     its window (``(1 - alpha)^(n-1)`` for the first row, ``alpha (1 - alpha)^(n-1-p)``
@@ -215,11 +220,17 @@ def count_window_trend_stream(spark: SparkSession, points: DataFrame, out: str,
         new_state.unionByName(untouched).write.mode("overwrite").parquet(f"{out}/_state/batch_id={batch_id}")
         w.unpersist()
 
-    return _start(points.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
+    return batch
 
 
-def time_window_trend_stream(spark: SparkSession, points: DataFrame, time_col: str, out: str, seconds: int = 5,
-                             delay: str = "10 seconds", alpha: float = 0.05, trigger: dict | None = None) -> StreamingQuery:
+def count_window_trend_stream(spark: SparkSession, points: DataFrame, out: str, n: int = 100, keys: Sequence[str] = (),
+                              alpha: float = 0.05, trigger: dict | None = None) -> StreamingQuery:
+    """``count_window_step`` as a job of its own."""
+    return _start(points.writeStream.foreachBatch(count_window_step(spark, out, n, keys, alpha)), f"{out}/_checkpoint", trigger)
+
+
+def time_window_step(spark: SparkSession, time_col: str, out: str, seconds: int = 5, delay: str = "10 seconds",
+                     alpha: float = 0.05) -> Step:
     """Append one smoothed point per tumbling window of ``time_col`` to ``out`` once the
     watermark (``delay`` behind the newest time seen) passes the window's end.
 
@@ -280,7 +291,14 @@ def time_window_trend_stream(spark: SparkSession, points: DataFrame, time_col: s
             f"{out}/_clock/batch_id={batch_id}")
         merged.unpersist()
 
-    return _start(points.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
+    return batch
+
+
+def time_window_trend_stream(spark: SparkSession, points: DataFrame, time_col: str, out: str, seconds: int = 5,
+                             delay: str = "10 seconds", alpha: float = 0.05, trigger: dict | None = None) -> StreamingQuery:
+    """``time_window_step`` as a job of its own."""
+    step = time_window_step(spark, time_col, out, seconds, delay, alpha)
+    return _start(points.writeStream.foreachBatch(step), f"{out}/_checkpoint", trigger)
 
 
 def _interval_micros(spark: SparkSession, delay: str) -> int:
@@ -289,6 +307,53 @@ def _interval_micros(spark: SparkSession, delay: str) -> int:
     return int(secs)
 
 
+# ---------------------------------------------------------------- several tables from one stream
+
+def running_words_step(spark: SparkSession, text_col: str, stop_words: DataFrame, out: str, compact_every: int = 50) -> Step:
+    """Upsert the all-time counts of the words in each micro-batch into ``out``; read it with ``sinks.read_upserted``."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        fresh = W.word_counts(W.kept_words(df, text_col, stop_words))
+        before = sinks.read_upserted(spark, out, ["word"], "word string, count bigint", before=batch_id).withColumnRenamed("count", "earlier")
+        totals = fresh.join(before, "word", "left").select("word", (F.col("count") + F.coalesce("earlier", F.lit(0))).alias("count"))
+        sinks.upsert_changes(totals, out, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            sinks.compact_upserted(spark, out, ["word"], batch_id)
+
+    return batch
+
+
+def running_stats_step(spark: SparkSession, out: str, key: str | None = None) -> Step:
+    """Keep the messages seen so far (per ``key``) and the whole seconds since the job first started in ``out``."""
+    started = _first_start(spark, out)
+    keys, schema = ([key], f"`{key}` string, ") if key else ([], "")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        seconds = int((dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - started).total_seconds())
+        fresh = df.select(*[M.text_or_empty(k).alias(k) for k in keys], F.lit(1).cast("bigint").alias("messages"))
+        before = sinks.read_state(spark, out, batch_id, f"{schema}messages bigint, seconds bigint").select(*keys, "messages")
+        totals = fresh.unionByName(before).groupBy(*keys).agg(F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"))
+        sinks.write_batch(totals.withColumn("seconds", F.lit(max(0, seconds)).cast("bigint")), out, batch_id)
+
+    return batch
+
+
+def analytics_stream(stream: DataFrame, checkpoint: str, steps: Sequence[tuple[Prepare, Step]], trigger: dict | None = None) -> StreamingQuery:
+    """Feed every step from one read of the stream: each micro-batch is parsed once, kept, and given to all steps.
+
+    A step comes with the function that picks its rows and columns.  Steps write their own tables and skip batches that
+    those have already, so a micro-batch repeated after a failure changes none of them.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        kept = df.persist()
+        try:
+            for prepare, step in steps:
+                step(prepare(kept), batch_id)
+        finally:
+            kept.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(batch), checkpoint, trigger)
+
+
 # ---------------------------------------------------------------- daily archives
 
 def archive_daily(spark: SparkSession, source: str, topic: str, out: str, communities: Sequence[str] | None = None,

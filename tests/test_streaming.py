@@ -83,7 +83,7 @@ def test_word_counts_stream_equals_batch_and_replay_is_harmless(spark, sf001, to
 def test_count_window_stream_equals_batch(spark, sf001, topic_dir, tmp_path):
     out = str(tmp_path / "trend")
     valid = M.valid_records(topic_stream(spark, topic_dir, M.COMMENTS_SCORED, 1), M.COMMENTS_SCORED)
-    J.run_to_end([J.count_window_trend_stream(spark, J.comment_points_stream(valid), out, n=100)])
+    J.run_to_end([J.count_window_trend_stream(spark, J.comment_points(valid), out, n=100)])
     got = {r.window_id: r for r in sinks.read_appended(spark, out).collect()}
     want = {r.window_id: r for r in PT.count_window_trend(spark, sf001).collect()}
     assert got.keys() == want.keys()
@@ -105,7 +105,7 @@ def test_count_window_state_across_micro_batches(spark, tmp_path):
     schema = spark.read.parquet(f"{folder}/b0").schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(folder)
     out = str(tmp_path / "trend")
-    J.run_to_end([J.count_window_trend_stream(spark, J.comment_points_stream(stream), out, n=100)])
+    J.run_to_end([J.count_window_trend_stream(spark, J.comment_points(stream), out, n=100)])
     got = sorted((r.window_id, r.label) for r in sinks.read_appended(spark, out).collect())
     assert got == [(0, 99), (1, 199)]
 
@@ -352,8 +352,33 @@ def test_job_folder_depends_on_source_and_parameters_only(spark, tmp_path, monke
 def test_community_trend_stream_equals_batch(spark, sf001, topic_dir, tmp_path):
     out = str(tmp_path / "trend")
     valid = M.valid_records(topic_stream(spark, topic_dir, M.COMMENTS_SCORED, 1), M.COMMENTS_SCORED)
-    J.run_to_end([J.count_window_trend_stream(spark, J.comment_points_stream(valid, "subreddit_id"), out, keys=["subreddit_id"])])
+    J.run_to_end([J.count_window_trend_stream(spark, J.comment_points(valid, "subreddit_id"), out, keys=["subreddit_id"])])
     got = {(r.subreddit_id, r.window_id): r for r in sinks.read_appended(spark, out).collect()}
     want = {(r.subreddit_id, r.window_id): r for r in PT.community_count_window_trend(spark, sf001).collect()}
     assert want and set(got) == set(want)
     assert all(got[k].label == want[k].label and abs(got[k].neg - want[k].neg) < 1e-9 for k in want)
+
+
+def test_analytics_tables_from_one_read_survive_restart_and_replay(spark, sf001, tmp_path):
+    from moodstream.plans import streams as PS
+    root, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    split_topic(f"{sf001}/scored_messages.parquet", f"{root}/scored_messages.parquet", 3)
+    spark.read.parquet(f"{sf001}/stop_words.parquet").write.parquet(f"{root}/stop_words.parquet")
+
+    def tables():
+        PS._comment_analytics(spark, root, out, max_files_per_trigger=1)
+        words = {r.word: r["count"] for r in sinks.read_upserted(spark, f"{out}/words", ["word"]).collect()}
+        stats = [r.messages for r in sinks.read_latest(spark, f"{out}/stats").collect()]
+        return words, stats, sorted(map(tuple, sinks.read_appended(spark, f"{out}/trend").collect()))
+
+    first = tables()
+    assert first[0] == {r.word: r["count"] for r in PW.comment_word_counts(spark, sf001).collect()}
+    assert first[1] == [scored_comments(spark, sf001).count()]
+    assert [w[0] for w in first[2]] == sorted(r.window_id for r in PT.count_window_trend(spark, sf001).collect())
+    # Without the record that the last micro-batch was done, it runs again.
+    commits = sorted((f for f in os.listdir(f"{out}/_checkpoint/commits") if f.isdigit()), key=int)
+    assert len(commits) == 3
+    for name in (commits[-1], f".{commits[-1]}.crc"):
+        os.rename(f"{out}/_checkpoint/commits/{name}", tmp_path / name)
+    assert tables() == first
+    assert os.path.exists(f"{out}/_checkpoint/commits/{commits[-1]}")
