@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: What is kept of a comment's current archive row.
+VERSION_FIELDS = ("id", "author", "created_utc", "link_id", "parent_id", "subreddit_id", "score", "edited", "body",
+                  "retrieved_on", "source_file", "line_no")
+
 
 def drop_resent(messages: DataFrame, horizon_seconds: int = 600, group: Sequence[str] = ("topic", "payload")) -> DataFrame:
     """Drop a message when an earlier message (kept or dropped) with the same ``group``
@@ -50,3 +54,17 @@ def latest_per_key(df: DataFrame, key: str, rank: Column, fields: Sequence[str],
     group's row count."""
     agg = df.groupBy(key).agg(F.max_by(F.struct(*fields), rank).alias("_best"), F.count(F.lit(1)).alias(count_as))
     return agg.select(key, *[F.col(f"_best.{c}").alias(c) for c in fields if c != key], count_as)
+
+
+def crawl_rank() -> Column:
+    """Order of archive rows of one comment: earlier crawls first, then file and line."""
+    is_int = F.coalesce(F.col("retrieved_on").rlike(r"\A[+-]?[0-9]+\z"), F.lit(False))
+    value = F.when(is_int, F.col("retrieved_on").try_cast("decimal(38,0)"))
+    return F.struct(is_int.alias("i"), value.alias("v"), F.col("source_file"), F.col("line_no"))
+
+
+def merge_versions(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows of ``fresh`` merged with those that ``current`` has for the same comments; both come from ``latest_per_key``."""
+    known = current.join(fresh.select("id"), "id", "left_semi").unionByName(fresh)
+    merged = known.groupBy("id").agg(F.max_by(F.struct(*VERSION_FIELDS[1:]), crawl_rank()).alias("best"), F.sum("versions").alias("versions"))
+    return merged.select("id", "best.*", "versions")

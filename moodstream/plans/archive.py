@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.functions.text import strip_unusual
-from moodstream.operators.dedupe import latest_per_key
+from moodstream.operators.dedupe import VERSION_FIELDS, crawl_rank, latest_per_key
+from moodstream.operators.forest import place_in_trees
 from moodstream.operators.language import FUNCTION_WORDS, flag_english
 from moodstream.session import job_dir
 from moodstream.tables import load, table_path
 
 ROW_KEY = ("source_file", "line_no")
-VERSION_FIELDS = ("id", "author", "created_utc", "link_id", "parent_id", "subreddit_id", "score", "edited", "body",
-                  "retrieved_on", "source_file", "line_no")
 
 
 def strip_unusual_characters(spark: SparkSession, root: str) -> DataFrame:
@@ -50,17 +49,24 @@ def document_language_check(spark: SparkSession, root: str, min_ratio: float = 0
     return out.withColumn("share", F.col("flagged") / F.col("docs"))
 
 
-def crawl_rank(df: DataFrame):
-    """Order of archive rows of one comment: later crawl first, then file and line."""
-    is_int = F.coalesce(F.col("retrieved_on").rlike(r"\A[+-]?[0-9]+\z"), F.lit(False))
-    value = F.when(is_int, F.col("retrieved_on").try_cast("decimal(38,0)"))
-    return F.struct(is_int.alias("i"), value.alias("v"), F.col("source_file"), F.col("line_no"))
-
-
 def latest_comment_versions(spark: SparkSession, root: str) -> DataFrame:
     """One current row per comment id: the latest crawl, plus the number of versions."""
     a = load(spark, root, "comment_archive")
-    return latest_per_key(a, "id", crawl_rank(a), VERSION_FIELDS).select("id", *[f for f in VERSION_FIELDS if f != "id"], "versions")
+    return latest_per_key(a, "id", crawl_rank(), VERSION_FIELDS).select("id", *[f for f in VERSION_FIELDS if f != "id"], "versions")
+
+
+def reply_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Every archive comment's place in its tree of replies, and the replies it drew.
+
+    A comment that answers a thread, or a comment outside the archive, starts a tree.
+    """
+    a = load(spark, root, "comment_archive")
+    current = latest_per_key(a, "id", crawl_rank(), ["id", "link_id", "parent_id"])
+    parent = F.when(F.col("parent_id").startswith("t1_"), F.substring("parent_id", 4, 1_000_000))
+    nodes = current.select("id", "link_id", parent.alias("parent"))
+    replies = nodes.groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("replies")).where("id is not null")
+    placed = place_in_trees(nodes).join(nodes.select("id", "link_id"), "id").join(replies, "id", "left").fillna(0, ["replies"])
+    return placed.select("id", "link_id", "root_id", "depth", "replies", "descendants")
 
 
 def language_id_model(spark: SparkSession, root: str, holdout_mod: int = 5) -> DataFrame:
@@ -82,6 +88,18 @@ def language_id_model(spark: SparkSession, root: str, holdout_mod: int = 5) -> D
     return predict_language(model, test).select("doc_id", "lang", "predicted")
 
 
+# Reply trees in DuckDB SQL, level by level from the comments that start a tree.
+REPLY_TREES_SQL = """WITH RECURSIVE c AS (
+  SELECT id, arg_max(link_id, r) AS link_id, arg_max(parent_id, r) AS parent_id FROM (
+    SELECT *, (regexp_full_match(coalesce(retrieved_on, ''), '[+-]?[0-9]+'), TRY_CAST(retrieved_on AS HUGEINT), source_file, line_no) AS r
+    FROM comment_archive) GROUP BY id),
+n AS (SELECT c.id, c.link_id, p.id AS parent FROM c LEFT JOIN c p ON c.parent_id = 't1_' || p.id),
+t AS (SELECT id, id AS root_id, 1 AS depth, [id] AS path FROM n WHERE parent IS NULL
+  UNION ALL SELECT n.id, t.root_id, t.depth + 1, list_append(t.path, n.id) FROM n JOIN t ON n.parent = t.id),
+b AS (SELECT id, count(*) - 1 AS descendants FROM (SELECT unnest(path) AS id FROM t) GROUP BY id)
+SELECT id, link_id, root_id, depth, (SELECT count(*) FROM n r WHERE r.parent = t.id) AS replies, descendants
+FROM t JOIN b USING (id) JOIN n USING (id)"""
+
 # Archive bodies without unusual characters in DuckDB SQL.
 STRIP_UNUSUAL_CHARACTERS_SQL = """SELECT source_file, line_no, id, regexp_replace(body, '[^\\x20-\\x7E\\t\\n\\r]', '', 'g') AS body_clean,
   CAST(coalesce(length(body) - length(regexp_replace(body, '[^\\x20-\\x7E\\t\\n\\r]', '', 'g')), 0) AS INTEGER) AS removed

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from moodstream.functions import messages as M
 from moodstream.functions.timefmt import utc_hour
 from moodstream.operators.dedupe import drop_resent, first_per_key
+from moodstream.plans.inputs import VALID_SCORED_COMMENTS_SQL, VALID_SCORED_TWEETS_SQL, valid_records_sql
 from moodstream.tables import load
 
 RAW_TOPICS = {M.COMMENTS_RAW: M.COMMENT_FIELDS, M.TWEETS_RAW: M.TWEET_FIELDS}
@@ -59,6 +61,25 @@ def tweet_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("file_path", "line_no", reason.alias("reason"), missing.alias("missing")).where(F.col("reason").isNotNull())
 
 
+def scoring_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the raw and scored topics with its messages on both sides and the wait for its score.
+
+    Both topics are counted in one aggregation by platform and id, so no join is needed.
+    """
+    sides = []
+    for platform, table, topic in (("comments", "raw_messages", M.COMMENTS_RAW), ("comments", "scored_messages", M.COMMENTS_SCORED),
+                                   ("tweets", "raw_messages", M.TWEETS_RAW), ("tweets", "scored_messages", M.TWEETS_SCORED)):
+        records = M.valid_records(load(spark, root, table), topic)
+        record_id = M.text_or_empty("id" if platform == "comments" else "id_str")
+        sides.append(records.select(F.lit(platform).alias("platform"), record_id.alias("id"), F.lit(topic.endswith(".scored")).alias("is_scored"), "msg_ts"))
+    scored = F.col("is_scored")
+    found = reduce(DataFrame.unionByName, sides).groupBy("platform", "id").agg(
+        F.count_if(~scored).alias("raw"), F.count_if(scored).alias("scored"),
+        F.min(F.when(~scored, F.unix_micros("msg_ts"))).alias("sent"), F.min(F.when(scored, F.unix_micros("msg_ts"))).alias("done"))
+    status = F.when(F.col("scored") == 0, "unscored").when(F.col("raw") == 0, "unknown").otherwise("scored")
+    return found.select("platform", "id", "raw", "scored", status.alias("status"), F.expr("(done - sent) div 1000").alias("delay_ms"))
+
+
 def dedupe_resent_messages(spark: SparkSession, root: str, horizon_seconds: int = 600) -> DataFrame:
     """Raw messages without the copies resent within ``horizon_seconds``."""
     raw = load(spark, root, "raw_messages").select("topic", "topic_partition", "msg_offset", "msg_ts", "payload")
@@ -96,6 +117,15 @@ FROM ({_classify_sql('raw_messages', _RAW_REQUIRED)}) WHERE reason IS NOT NULL""
 REJECT_SUMMARY_SQL = f"""SELECT topic, coalesce(reason, 'valid') AS outcome, count(*) AS messages
 FROM ({_classify_sql('raw_messages', _RAW_REQUIRED)}) GROUP BY 1, 2"""
 
+# Raw and scored records matched by id, in DuckDB SQL.
+SCORING_RECONCILIATION_SQL = f"""SELECT platform, id, count(*) FILTER (WHERE NOT s) AS raw, count(*) FILTER (WHERE s) AS scored,
+  CASE WHEN bool_and(NOT s) THEN 'unscored' WHEN bool_and(s) THEN 'unknown' ELSE 'scored' END AS status,
+  (min(epoch_us(msg_ts)) FILTER (WHERE s) - min(epoch_us(msg_ts)) FILTER (WHERE NOT s)) // 1000 AS delay_ms
+FROM (SELECT 'comments' AS platform, coalesce(id, '') AS id, false AS s, msg_ts FROM ({valid_records_sql("raw_messages", M.COMMENTS_RAW, M.COMMENT_FIELDS, False)})
+  UNION ALL SELECT 'comments', coalesce(id, ''), true, msg_ts FROM ({VALID_SCORED_COMMENTS_SQL})
+  UNION ALL SELECT 'tweets', coalesce(id_str, ''), false, msg_ts FROM ({valid_records_sql("raw_messages", M.TWEETS_RAW, M.TWEET_FIELDS, False)})
+  UNION ALL SELECT 'tweets', coalesce(id_str, ''), true, msg_ts FROM ({VALID_SCORED_TWEETS_SQL})) GROUP BY 1, 2"""
+
 # Hourly load per stage and topic in DuckDB SQL.
 HOURLY_MESSAGE_VOLUME_SQL = f"""SELECT stage, topic, date_trunc('hour', msg_ts) AS hour, count(*) AS messages,
   sum(octet_length(payload)) AS bytes, count(*) FILTER (WHERE reason IS NULL) AS valid

@@ -55,6 +55,29 @@ def land_scored_tweets(spark: SparkSession, root: str, out: str | None = None) -
     return sinks.read_appended(spark, f"{out}/typed")
 
 
+def land_tweet_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The tweet archive as a typed table with author, reach, hashtags, position and complete text."""
+    out = out or job_dir(spark, "land_tweet_archive", table_path(root, "tweet_lines"))
+    J.run_to_end([J.land_tweet_lines(spark, stream(spark, root, "tweet_lines"), out)])
+    return sinks.read_appended(spark, f"{out}/typed")
+
+
+def latest_comments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The current-comments table, into which new archive rows are merged as they arrive."""
+    out = out or job_dir(spark, "latest_comments", table_path(root, "comment_archive"))
+    J.run_to_end([J.current_comments_stream(spark, stream(spark, root, "comment_archive"), out)])
+    return sinks.read_upserted(spark, out, ["id"])
+
+
+def sentiment_alerts_stream(spark: SparkSession, root: str, n: int = 100, limit: float = 3.0, out: str | None = None) -> DataFrame:
+    """The mood of every ``n`` comments and how far it is from the last 20; large swings go to an alerts topic."""
+    out = out or job_dir(spark, "sentiment_alerts_stream", _scored(root), n=n, limit=limit)
+    valid = M.valid_records(topic_stream(spark, _scored(root), M.COMMENTS_SCORED), M.COMMENTS_SCORED)
+    points = J.comment_points(valid).withColumn("label", F.col("msg_ts"))
+    J.run_to_end([J.alerts_stream(spark, points, out, n, limit)])
+    return sinks.read_appended(spark, f"{out}/windows", "window_id bigint, closed_at timestamp, mood double, deviation double, alert boolean")
+
+
 def comment_word_counts_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """All-time comment word counts maintained as an upserted serving table."""
     out = out or job_dir(spark, "comment_word_counts_stream", _scored(root))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodstream.functions.timefmt import utc_date
 from moodstream.operators import words as W
 from moodstream.operators.keywords import DEFAULT_TERMS, mentions_any
 from moodstream.plans.inputs import (STOP_WORDS_SQL, VALID_SCORED_COMMENTS_SQL, VALID_SCORED_TWEETS_SQL, scored_comments,
@@ -39,6 +40,29 @@ def keyword_tweet_word_counts(spark: SparkSession, root: str, terms=DEFAULT_TERM
     return W.word_counts(W.kept_words(tweets, "text", stop_words(spark, root)))
 
 
+def trending_words(spark: SparkSession, root: str, k: int = 30, baseline_days: int = 7) -> DataFrame:
+    """The ``k`` words of each day whose share of all words rose most over the ``baseline_days`` before.
+
+    Shares are compared as exact fractions.  Those of one day have the same denominator (the day's words times those of
+    the days before), so the numerators order them.
+    """
+    comments = scored_comments(spark, root).select(utc_date(F.unix_seconds("msg_ts")).alias("day"), "body")
+    counts = W.word_counts(W.kept_words(comments, "body", stop_words(spark, root), ["day"]), ["day"])
+    counts = counts.withColumn("number", F.unix_date("day"))
+    # Calendar days limit both the history of a word and the number of totals.
+    history = Window.partitionBy("word").orderBy("number").rangeBetween(-baseline_days, -1)
+    counts = counts.withColumn("before", F.coalesce(F.sum("count").over(history), F.lit(0)))
+    totals = counts.groupBy("number").agg(F.sum("count").alias("total"))
+    later = totals.select(F.explode(F.sequence(F.col("number") + 1, F.col("number") + baseline_days)).alias("number"), "total")
+    totals = totals.join(later.groupBy("number").agg(F.sum("total").alias("total_before")), "number")
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("count", "before", "total", "total_before")}
+    rise = exact["count"] * exact["total_before"] - exact["before"] * exact["total"]
+    risen = counts.join(totals, "number").withColumn("risen", rise).where("risen > 0")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("risen"), F.desc("word")))
+    share = F.col("risen").cast("double") / (F.col("total").cast("double") * F.col("total_before"))
+    return risen.withColumn("rank", rank).where(F.col("rank") <= k).select("day", "rank", "word", "count", share.alias("rise"))
+
+
 def top_words(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
     """The ``k`` most frequent comment words, ranked as the word cloud shows them."""
     return W.top_k(comment_word_counts(spark, root), k).select("rank", "word", "count")
@@ -104,6 +128,16 @@ WHERE regexp_full_match(word, '[a-z]+') AND word NOT IN ({STOP_WORDS_SQL})"""
 # Comment word counts in DuckDB SQL.
 COMMENT_WORD_COUNTS_SQL = f"""SELECT word, count(*) AS count FROM (
 {_kept_words_sql(VALID_SCORED_COMMENTS_SQL, "body")}) GROUP BY word"""
+# The words that rose most each day in DuckDB SQL.
+TRENDING_WORDS_SQL = f"""WITH c AS (SELECT CAST(msg_ts AT TIME ZONE 'UTC' AS DATE) AS day, word, count(*) AS count FROM (
+{_kept_words_sql(VALID_SCORED_COMMENTS_SQL, "body", "msg_ts, ")}) GROUP BY ALL),
+t AS (SELECT day, sum(count) AS total FROM c GROUP BY day),
+b AS (SELECT t.day, sum(p.total) AS total_before FROM t JOIN t p ON p.day BETWEEN t.day - 7 AND t.day - 1 GROUP BY t.day),
+r AS (SELECT c.*, total, total_before, CAST(count AS HUGEINT) * total_before - total * coalesce(
+    (SELECT sum(p.count) FROM c p WHERE p.word = c.word AND p.day BETWEEN c.day - 7 AND c.day - 1), 0) AS risen
+  FROM c JOIN t USING (day) JOIN b USING (day))
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY risen DESC, word DESC) AS INTEGER) AS rank, word, count,
+  CAST(risen AS DOUBLE) / (total * total_before) AS rise FROM r WHERE risen > 0 QUALIFY rank <= 30"""
 
 # English tweet word counts in DuckDB SQL.
 TWEET_WORD_COUNTS_SQL = f"""SELECT word, count(*) AS count FROM (

@@ -95,6 +95,36 @@ def tweet_archive_stream(spark: SparkSession, root: str, max_files_per_trigger:
     return _lines(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else spark.readStream, root)
 
 
+#: How the tweet archive writes a time, after the weekday.
+_TWEET_TIME = (r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ((?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4})\z")
+
+
+def typed_tweet_lines(lines: DataFrame) -> DataFrame:
+    """Archive lines as typed tweets, with author, reach, hashtags, position and complete text.
+
+    ``reason`` is null for a tweet; ``not_json`` marks lines that are not one JSON object and ``no_id`` objects without a
+    string ``id_str``, such as delete notices.  Counts are 0 unless the line has JSON integers there; absent texts are ''.
+    """
+    counts = ("quote_count", "reply_count", "retweet_count", "favorite_count")
+    tweet = F.from_json("line", (
+        "id_str variant, created_at string, user struct<screen_name string, followers_count bigint>, lang string, text string, "
+        "extended_tweet struct<full_text variant>, entities struct<hashtags array<struct<text string>>>, coordinates struct<coordinates array<double>>, "
+        + ", ".join(f"{c} bigint" for c in counts)))
+    parsed = lines.select("file_path", "line_no", "line", M.is_json_object(F.col("line")).alias("whole"), tweet.alias("t"))
+    id_str = M.json_string(F.col("t.id_str"))
+    reason = F.when(~F.col("whole"), "not_json").when(id_str.isNull(), "no_id")
+    written = F.regexp_extract(M.text_or_empty("t.created_at"), _TWEET_TIME, 1)
+    place = F.col("t.coordinates.coordinates")
+    hashtags = F.transform(F.coalesce(F.col("t.entities.hashtags"), F.array()), lambda h: M.text_or_empty(h["text"]))
+    return parsed.select(
+        "file_path", "line_no", "line", reason.alias("reason"), id_str.alias("id_str"),
+        F.when(written != "", F.try_to_timestamp(written, F.lit("MMM dd HH:mm:ss Z yyyy"))).alias("created_at"),
+        M.text_or_empty("t.user.screen_name").alias("screen_name"), F.coalesce("t.user.followers_count", F.lit(0)).cast("bigint").alias("followers"),
+        *[F.coalesce(f"t.{c}", F.lit(0)).cast("bigint").alias(c) for c in counts], M.text_or_empty("t.lang").alias("lang"),
+        F.coalesce(M.json_string(F.col("t.extended_tweet.full_text")), F.col("t.text"), F.lit("")).alias("text"), hashtags.alias("hashtags"),
+        F.get(place, F.lit(0)).alias("longitude"), F.get(place, F.lit(1)).alias("latitude"))
+
+
 def normalize_fields(rec: Column, fields: Sequence[str], newline: str = "", null_text: str = "") -> list[Column]:
     """Record fields as text: null becomes ``null_text`` and every line feed becomes
     ``newline`` (deleted by default, which joins the words around it)."""

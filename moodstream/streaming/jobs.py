@@ -20,8 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from moodstream.functions import messages as M
 from moodstream.functions.timefmt import digit_label, digits_only
 from moodstream.operators import words as W
+from moodstream.operators.dedupe import VERSION_FIELDS, crawl_rank, latest_per_key, merge_versions
 from moodstream.operators.sentiment import score_text
-from moodstream.sources.topics import topic_stream
+from moodstream.sources.archives import number_lines, typed_tweet_lines
+from moodstream.sources.topics import topic_stream, write_topic
 from moodstream.streaming import sinks
 
 ARRIVAL = ["msg_ts", "topic_partition", "msg_offset"]
@@ -95,6 +97,32 @@ def land_scored(spark: SparkSession, source: str, out: str, topic: str, trigger:
     return _start(stream.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
 
 
+def land_tweet_lines(spark: SparkSession, lines_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land tweet archive lines as typed tweets in ``out/typed`` and the others with a reason in ``out/rejects``.
+
+    ``lines_stream`` is a table's stream, or ``tweet_archive_stream`` over a tree of JSON-lines files.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        tweets = typed_tweet_lines(df if "line_no" in df.columns else number_lines(df))
+        sinks.write_batch(tweets.where("reason is not null").select("file_path", "line_no", "reason", "line"), f"{out}/rejects", batch_id)
+        sinks.write_batch(tweets.where("reason is null").drop("reason", "line"), f"{out}/typed", batch_id)
+
+    return _start(lines_stream.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
+
+
+def current_comments_stream(spark: SparkSession, archive_stream: DataFrame, out: str, compact_every: int = 50,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Merge archive rows into a table of current comments, keyed by id; read it with ``sinks.read_upserted``."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        fresh = latest_per_key(df, "id", crawl_rank(), VERSION_FIELDS)
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fresh.schema.fields)
+        sinks.upsert_changes(merge_versions(sinks.read_upserted(spark, out, ["id"], schema, before=batch_id), fresh), out, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            sinks.compact_upserted(spark, out, ["id"], batch_id)
+
+    return _start(archive_stream.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
+
+
 # ---------------------------------------------------------------- word counts
 
 def word_counts_stream(spark: SparkSession, source: str, topic: str, text_col: str, stop_words: DataFrame, out: str,
@@ -307,6 +335,55 @@ def _interval_micros(spark: SparkSession, delay: str) -> int:
     return int(secs)
 
 
+# ---------------------------------------------------------------- alerts
+
+def mood_deviation(windows: DataFrame, history: int = 20, least: int = 5) -> DataFrame:
+    """``windows`` (``window_id, mood``) with ``deviation``: how many standard deviations the mood is from the mean of the
+    ``history`` windows before.  NULL with fewer than ``least`` moods there, without any spread, or without a mood.
+
+    Each window hands its mood to the windows that look back on it, so no window over the whole trend is needed.
+    """
+    seen = windows.where("mood is not null").select(
+        F.explode(F.sequence(F.col("window_id") + 1, F.col("window_id") + history)).alias("window_id"), F.struct("window_id", "mood").alias("past"))
+    past = seen.groupBy("window_id").agg(F.array_sort(F.collect_list("past")).alias("past"))
+    moods, number = F.col("past.mood"), F.size("past")
+    mean = F.aggregate(moods, F.lit(0.0), lambda a, x: a + x) / number
+    spread = past.select("window_id", mean.alias("mean"), (number >= least).alias("enough"), moods.alias("moods"), number.alias("number"))
+    variance = F.aggregate("moods", F.lit(0.0), lambda a, x: a + (x - F.col("mean")) * (x - F.col("mean"))) / F.col("number")
+    usable = F.col("enough") & (F.array_min("moods") < F.array_max("moods"))
+    spread = spread.select("window_id", "mean", F.when(usable, F.sqrt(variance)).alias("spread"))
+    return windows.join(spread, "window_id", "left").withColumn("deviation", (F.col("mood") - F.col("mean")) / F.col("spread")).drop("mean", "spread")
+
+
+def alerts_stream(spark: SparkSession, points: DataFrame, out: str, n: int = 100, limit: float = 3.0, history: int = 20,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Append the mood of every ``n`` points to ``out/windows`` and publish those that deviate by ``limit`` or more to ``out/alerts``.
+
+    ``points`` has the arrival order, ``neg, neu, pos`` and as ``label`` the time that closes a window.  A repeated
+    micro-batch reads only what earlier ones left, so it gives the same rows and repeats no alert.
+    """
+    trend = count_window_step(spark, f"{out}/trend", n)
+    schema = "window_id bigint, label timestamp, neg double, neu double, pos double"
+
+    def moods(table: DataFrame) -> DataFrame:
+        return table.select("window_id", F.col("label").alias("closed_at"), (F.col("pos") - F.col("neg")).alias("mood"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        trend(df, batch_id)
+        closed = moods(spark.read.schema(schema).parquet(f"{out}/trend/batch_id={batch_id}"))
+        first = closed.agg(F.min("window_id")).first()[0]
+        windows = closed
+        if first:
+            windows = closed.unionByName(moods(sinks.read_appended(spark, f"{out}/trend", schema).where(F.col("window_id").between(first - history, first - 1))))
+        judged = mood_deviation(windows, history).where(F.col("window_id") >= (first or 0))
+        judged = judged.withColumn("alert", F.coalesce(F.abs("deviation") >= limit, F.lit(False)))
+        sinks.write_batch(judged, f"{out}/windows", batch_id)
+        alerts = spark.read.schema(judged.schema).parquet(f"{out}/windows/batch_id={batch_id}").where("alert")
+        write_topic(alerts, f"{out}/alerts", "sentiment.alerts", ["window_id"], batch_id=batch_id, partitions=1)
+
+    return _start(points.writeStream.foreachBatch(batch), f"{out}/_checkpoint", trigger)
+
+
 # ---------------------------------------------------------------- several tables from one stream
 
 def running_words_step(spark: SparkSession, text_col: str, stop_words: DataFrame, out: str, compact_every: int = 50) -> Step:
