@@ -137,6 +137,18 @@ def covered_windows(around: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np
     return np.where(later, _LEAD - lead, first[class_of]), np.where(later, _LEAD + rest - PASSAGE_BYTES, last[class_of])
 
 
+def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row of a byte matrix stands first, and for every row the number of its distinct one."""
+    words = np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8))).view(np.uint64)
+    hashes = np.zeros(len(rows), np.uint64)
+    for i in range(words.shape[1]):
+        hashes = mix(hashes + words[:, i])
+    _, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+    if (words != words[first[number]]).any():  # different rows with one hash
+        _, first, number = np.unique(rows, axis=0, return_index=True, return_inverse=True)
+    return first, number.ravel()
+
+
 def _row_keys(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One number for each row, equal only for rows with the same id and text."""
     return mix(span_hash(prefix_sums(data, BYTE_VALUES), offsets[:-1], offsets[1:]) + mix(ids.view(np.uint64)))
@@ -245,9 +257,27 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         return pa.Table.from_batches([_rows(pairs)])
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = [v for batch in batches for v in batch.column("value").to_pylist()]
-        around, ids, keys, place, homes = joined(values, f"V{_AROUND + 2}", np.int64, np.uint64, np.uint32, np.int32)
-        first, last = covered_windows(around.view(np.uint8).reshape(-1, _AROUND + 2), ids)
+        # Copies share the bytes around an anchor, so these are kept once however many texts hold them.
+        surroundings, parts, seen = [], [], 0
+        for batch in batches:
+            around, *rest = joined(batch.column("value").to_pylist(), f"V{_AROUND + 2}", np.int64, np.uint64, np.uint32, np.int32)
+            around = around.view(np.uint8).reshape(-1, _AROUND + 2)
+            first, number = distinct_rows(around)
+            surroundings.append(around[first])
+            parts.append((number + seen, *rest))
+            seen += len(first)
+        around = np.concatenate(surroundings)
+        one, again = distinct_rows(around)
+        around = around[one]
+        number, ids, keys, place, homes = (np.concatenate(p) for p in zip(*parts, strict=True))
+        number = again[number]
+        least = np.full(len(around), np.iinfo(np.int64).max)
+        np.minimum.at(least, number, ids)
+        first, last = covered_windows(around, least)
+        # A text that is not the earliest to hold all these bytes loses every string among them.
+        low, high = _LEAD - around[:, _AROUND].astype(np.int64), _LEAD + around[:, _AROUND + 1].astype(np.int64) - PASSAGE_BYTES
+        later = (ids > least[number]) & (high >= low)[number]
+        first, last = np.where(later, low[number], first[number]), np.where(later, high[number], last[number])
         hit = first >= 0
         start = place[hit].astype(np.int64) - _LEAD + first[hit]
         length = last[hit] - first[hit] + PASSAGE_BYTES

@@ -61,6 +61,24 @@ def test_repeated_passages(spark, documents, rows):
     assert repeated_passages.remove_repeated_passages(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_repeated_passages_in_copies_and_runs(spark):
+    text, changed = " ".join(words(11, 120)), " ".join(words(11, 60) + ["other"] + words(12, 60))
+    rows = [(i, text if i % 3 else changed if i % 2 else f"{i} {text}") for i in range(400)] + [(400, "=" * 30_000), (401, "=" * 70), (402, "x" + "=" * 49)]
+    first = {}
+    for i, t in rows:
+        for at in range(len(t) - 49):
+            first.setdefault(t[at : at + 50], i)
+    expected = {}
+    for i, t in rows:
+        kept = bytearray(b"\1" * len(t))
+        for at in range(len(t) - 49):
+            if first[t[at : at + 50]] < i:
+                kept[at : at + 50] = bytes(50)
+        expected[i] = "".join(c for c, k in zip(t, kept) if k)
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == expected
+
+
 def test_deep_shallow_sort_orders_strings():
     strings = np.random.default_rng(1).integers(0, 2, (500, 30)).astype(np.uint8)
     strings[:, :20] = 0
