@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from moodstream.llm.bytespans import BYTE_VALUES, joined, mix, packed, prefix_sums, span_hash, text_blocks
+from moodstream.llm.bytespans import BYTE_VALUES, joined, mix, packed, prefix_sums, span_hash, text_blocks, unpacked
 from moodstream.llm.rows import bounded_batches, bucket_count, read_table
 
 #: Length in bytes of a repeated string, and of the anchor inside it.
@@ -236,7 +236,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     def surround(left: pa.Table, right: pa.Table) -> pa.Table:
         wanted = np.unique(joined(right.column("value").to_pylist(), np.uint64)[0])
-        ids, pairs = _id_array(left.column("doc_id").combine_chunks()), []
+        ids, parts, pairs = _id_array(left.column("doc_id").combine_chunks()), [], []
         home = left.column(bucket)[0].as_py() if left.num_rows and len(wanted) else 0
         for low, high, data, offsets in text_blocks(left.column("text")) if len(wanted) else ():
             at, hashes, owner = find_anchors(data, offsets)
@@ -253,19 +253,28 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             around[:, :_AROUND][(reach < (_LEAD - lead)[:, None]) | (reach >= (_LEAD + rest)[:, None])] = 0
             around[:, _AROUND], around[:, _AROUND + 1] = lead, rest
             place = (at - offsets[owner]).astype(np.uint32)
-            pairs += _by_bucket(away, around.view(f"V{_AROUND + 2}").ravel(), ids[low:high][owner], keys[owner], place, np.full(len(at), home, np.int32))
+            parts.append((away, around, ids[low:high][owner], keys[owner], place))
+        if parts:
+            away, *entries = (np.concatenate(p) for p in zip(*parts, strict=True))
+            order = np.argsort(away, kind="stable")
+            starts = np.flatnonzero(np.append(True, np.diff(away[order]) != 0)) if len(away) else []
+            for rows in np.split(order, starts[1:]) if len(away) else ():
+                around, *narrow = (e[rows] for e in entries)
+                first, number = distinct_rows(around)
+                sizes = np.array([len(first), home]).tobytes()
+                pairs.append((int(away[rows[0]]), sizes + around[first].tobytes() + packed(number.astype(np.uint32), *narrow)))
         return pa.Table.from_batches([_rows(pairs)])
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Copies share the bytes around an anchor, so these are kept once however many texts hold them.
         surroundings, parts, seen = [], [], 0
-        for batch in batches:
-            around, *rest = joined(batch.column("value").to_pylist(), f"V{_AROUND + 2}", np.int64, np.uint64, np.uint32, np.int32)
-            around = around.view(np.uint8).reshape(-1, _AROUND + 2)
-            first, number = distinct_rows(around)
-            surroundings.append(around[first])
-            parts.append((number + seen, *rest))
-            seen += len(first)
+        for value in (v for batch in batches for v in batch.column("value").to_pylist()):
+            size, home = np.frombuffer(value, np.int64, 2).tolist()
+            end = 16 + size * (_AROUND + 2)
+            surroundings.append(np.frombuffer(value[16:end], np.uint8).reshape(size, _AROUND + 2))
+            number, *rest = unpacked(value[end:], np.uint32, np.int64, np.uint64, np.uint32)
+            parts.append((number.astype(np.int64) + seen, *rest, np.full(len(number), home, np.int32)))
+            seen += size
         around = np.concatenate(surroundings)
         one, again = distinct_rows(around)
         around = around[one]
