@@ -7,10 +7,12 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.functions.text import strip_unusual
+from moodstream.functions.text import is_alphabetic, space_tokens, stop_word_set, strip_unusual
+from moodstream.functions.timefmt import epoch_seconds, utc_date
 from moodstream.operators.dedupe import VERSION_FIELDS, crawl_rank, latest_per_key
 from moodstream.operators.forest import place_in_trees
 from moodstream.operators.language import FUNCTION_WORDS, flag_english
+from moodstream.operators.themes import describe_themes, held_out_quality, learn_themes, theme_shares
 from moodstream.session import job_dir
 from moodstream.tables import load, table_path
 
@@ -55,6 +57,31 @@ def latest_comment_versions(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(a, "id", crawl_rank(), VERSION_FIELDS).select("id", *[f for f in VERSION_FIELDS if f != "id"], "versions")
 
 
+def comment_topics(spark: SparkSession, root: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """The themes of the archive's comments and how much of each UTC day's discussion each one takes.
+
+    Every comment counts once, by its latest crawl.  Themes are learned from nine tenths of the comments; ``out/quality``
+    has how well they predict the words of the others, and ``out/model`` the model.  Days are NULL for comments without a
+    usable creation time.
+    """
+    out = out or job_dir(spark, "comment_topics", table_path(root, "comment_archive"), k=k)
+    a = load(spark, root, "comment_archive")
+    current = latest_per_key(a, "id", crawl_rank(), ["id", "created_utc", "body"])
+    stops = [r.word for r in stop_word_set(load(spark, root, "stop_words")).collect()]
+    words = F.filter(space_tokens(F.col("body")), lambda t: is_alphabetic(t) & ~t.isin(stops))
+    texts = current.select("id", utc_date(epoch_seconds(F.col("created_utc"))).alias("day"), words.alias("words"))
+    # Learning reads the texts many times, and in the same order each time.
+    texts.repartition("id").sortWithinPartitions("id").write.mode("overwrite").parquet(f"{out}/texts")
+    texts = spark.read.parquet(f"{out}/texts")
+    held_out = F.crc32(F.col("id").cast("binary")) % 10 == 0
+    themes = learn_themes(texts.where(~held_out), k)
+    themes.save(f"{out}/model")
+    quality = held_out_quality(themes, texts.where(held_out))
+    spark.createDataFrame([quality], "by_themes double, by_frequency double").write.mode("overwrite").parquet(f"{out}/quality")
+    named = spark.createDataFrame(list(enumerate(describe_themes(themes))), "theme int, terms array<string>")
+    return theme_shares(themes, texts, ["day"]).join(F.broadcast(named), "theme").select("day", "theme", "terms", "words", "share")
+
+
 def reply_trees(spark: SparkSession, root: str) -> DataFrame:
     """Every archive comment's place in its tree of replies, and the replies it drew.
 
