@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.functions.timefmt import elapsed_seconds
+from moodstream.session import checkpoint_root
 
 
 def _start(started_at: dt.datetime | None, default: Column) -> Column:
@@ -28,8 +29,10 @@ def processing_stats_by_key(df: DataFrame, key: str, time_col: str = "msg_ts",
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("messages"), F.min(time_col).alias("_first"),
                                   F.max(time_col).alias("_last"))
     if started_at is None:
+        checkpoint_root(df.sparkSession)
+        per_key = per_key.checkpoint()  # read twice below, instead of all rows
         # The global start is one row, so joining it to every key is a broadcast.
-        first = F.broadcast(df.agg(F.min(time_col).alias("_start")).withColumn("_one", F.lit(1)))
+        first = F.broadcast(per_key.agg(F.min("_first").alias("_start")).withColumn("_one", F.lit(1)))
         per_key = per_key.withColumn("_one", F.lit(1)).join(first, "_one").drop("_one")
         start = F.col("_start")
     else:

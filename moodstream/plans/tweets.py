@@ -36,23 +36,29 @@ def influence(spark: SparkSession, root: str) -> DataFrame:
         F.min(F.struct("msg_ts", "topic_partition", "msg_offset", "compound", "text")).alias("m"))
     lines = load(spark, root, "tweet_lines")
     # Fields typed as numbers stay NULL when the line holds text there.
-    rec = F.from_json("line", "id_str variant, favorite_count double, retweet_count double, user struct<followers_count double>")
+    rec = F.from_json("line", "id_str variant, favorite_count double, retweet_count double, user struct<followers_count double, screen_name string>")
     counts = {"followers": rec["user"]["followers_count"], "likes": rec["favorite_count"], "retweets": rec["retweet_count"]}
     parsed = lines.where(M.is_json_object(F.col("line"))).select(
         "file_path", "line_no", M.json_string(rec["id_str"]).alias("id_str"),
-        *[M.number_or_zero(c).cast("bigint").alias(name) for name, c in counts.items()]).where(F.col("id_str").isNotNull())
-    first_line = parsed.groupBy("id_str").agg(F.min(F.struct("file_path", "line_no", "followers", "likes", "retweets")).alias("a"))
+        *[M.number_or_zero(c).cast("bigint").alias(name) for name, c in counts.items()],
+        M.text_or_empty(rec["user"]["screen_name"]).alias("screen_name")).where(F.col("id_str").isNotNull())
+    first_line = parsed.groupBy("id_str").agg(F.min(F.struct("file_path", "line_no", "followers", "likes", "retweets", "screen_name")).alias("a"))
     j = first_msg.join(first_line, "id_str")
     score = (F.col("m.compound") * F.col("a.followers").cast("double") * (F.col("a.likes") + 1).cast("double")
              * (F.col("a.retweets") + 1).cast("double"))
     return j.select("id_str", F.col("m.compound").alias("compound"), F.col("a.followers").alias("followers"),
                     F.col("a.likes").alias("likes"), F.col("a.retweets").alias("retweets"), score.alias("influence"),
-                    F.col("m.text").alias("text"))
+                    F.col("m.text").alias("text"), F.col("a.screen_name").alias("screen_name"))
 
 
 def influence_score(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment weighted by author reach and engagement, per tweet id."""
-    return influence(spark, root).drop("text")
+    return influence(spark, root).drop("text", "screen_name")
+
+
+def influence_by_author(spark: SparkSession, root: str) -> DataFrame:
+    """Tweets and total influence of each author, for a list of the most influential accounts."""
+    return influence(spark, root).groupBy("screen_name").agg(F.count(F.lit(1)).alias("tweets"), F.sum("influence").alias("influence"))
 
 
 def top_influential_tweets(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -97,6 +103,11 @@ SELECT id_str, compound, followers, likes, retweets,
 FROM m JOIN a USING (id_str)"""
 
 # The 20 most influential tweets in DuckDB SQL.
+# Total influence per author in DuckDB SQL.
+INFLUENCE_BY_AUTHOR_SQL = f"""SELECT screen_name, count(*) AS tweets, sum(influence) AS influence FROM ({INFLUENCE_SCORE_SQL})
+JOIN (SELECT line->>'$.id_str' AS id_str, arg_min(coalesce(line->>'$.user.screen_name', ''), (file_path, line_no)) AS screen_name
+      FROM tweet_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.id_str') = 'VARCHAR' GROUP BY 1) USING (id_str)
+GROUP BY screen_name"""
 TOP_INFLUENTIAL_TWEETS_SQL = f"""WITH s AS ({INFLUENCE_SCORE_SQL}),
 t AS (SELECT id_str, arg_min(text, (msg_ts, topic_partition, msg_offset)) AS text FROM ({VALID_SCORED_TWEETS_SQL}) GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY influence DESC, id_str) AS INTEGER) AS rank, id_str, influence, followers, text
