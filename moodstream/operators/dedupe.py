@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
 #: What is kept of a comment's current archive row.
 VERSION_FIELDS = ("id", "author", "created_utc", "link_id", "parent_id", "subreddit_id", "score", "edited", "body",
                   "retrieved_on", "source_file", "line_no")
@@ -22,21 +21,18 @@ def drop_resent(messages: DataFrame, horizon_seconds: int = 600, group: Sequence
     ``topic_partition``, ``msg_offset`` and ``msg_ts``.  Within a bucket only the first copy can survive, since any later copy
     is less than a horizon after it; that first copy survives when the latest copy of
     the previous bucket is more than a horizon earlier.  So the whole operator is one
-    aggregation per (payload, bucket), combined map-side, and a join of that aggregate
-    with itself shifted by one bucket; a payload repeated millions of times never lands
-    in one task.
+    aggregation per (payload, bucket), combined map-side, and a look at the bucket before;
+    a payload repeated millions of times leaves one row per horizon.
     """
     h = horizon_seconds * 1_000_000
     micros = F.unix_micros("msg_ts")
     b = messages.withColumn("_bucket", F.floor(micros / h).cast("bigint"))
     first = F.min(F.struct("msg_ts", "topic_partition", "msg_offset"))
     agg = b.groupBy(*group, "_bucket").agg(first.alias("_first"), F.max("msg_ts").alias("_last"))
-    prev = agg.select(*[F.col(g).alias(f"_p_{g}") for g in group], (F.col("_bucket") + 1).alias("_p_bucket"),
-                      F.col("_last").alias("_prev_last"))
-    cond = [agg[g] == prev[f"_p_{g}"] for g in group] + [agg["_bucket"] == prev["_p_bucket"]]
-    j = agg.join(prev, cond, "left")
-    gap = F.unix_micros(F.col("_first.msg_ts")) - F.unix_micros("_prev_last")
-    kept = j.where(F.col("_prev_last").isNull() | (gap > h))
+    # An earlier bucket than the one before is more than a horizon away in any case.
+    before = F.lag("_last").over(Window.partitionBy(*group).orderBy("_bucket"))
+    gap = F.unix_micros(F.col("_first.msg_ts")) - F.unix_micros("_before")
+    kept = agg.withColumn("_before", before).where(F.col("_before").isNull() | (gap > h))
     return kept.select(*group, F.col("_first.topic_partition").alias("topic_partition"),
                       F.col("_first.msg_offset").alias("msg_offset"), F.col("_first.msg_ts").alias("msg_ts"))
 

@@ -18,9 +18,8 @@ FUNCTION_WORDS = (
 _OUTER_PUNCT = rf"(?:\A|(?<=\s))[{ASCII_PUNCT}]+|[{ASCII_PUNCT}]+(?=\s|\z)"
 
 
-def function_word_share(text: Column) -> tuple[Column, Column]:
-    """``(tokens, ratio)``: token count and share of function-word tokens (NULL ratio
-    for no tokens).
+def function_word_counts(text: Column) -> Column:
+    """A struct with the number of tokens (``n``) and of function words among them (``h``).
 
     Tokens are the lower-cased text split on runs of ASCII whitespace with outer ASCII
     punctuation removed (stripped from the whole text at once).  One ``aggregate`` pass
@@ -29,16 +28,15 @@ def function_word_share(text: Column) -> tuple[Column, Column]:
     clean = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _OUTER_PUNCT, "")
     toks = F.filter(F.split(clean, r"\s+"), lambda t: t != "")
     zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("h"))
-    counts = F.aggregate(toks, zero, lambda acc, t: F.struct(
+    return F.aggregate(toks, zero, lambda acc, t: F.struct(
         (acc["n"] + 1).alias("n"), (acc["h"] + t.isin(FUNCTION_WORDS).cast("int")).alias("h")))
-    return counts["n"], F.try_divide(counts["h"].cast("double"), counts["n"].cast("double"))
 
 
 def flag_english(df: DataFrame, text_col: str, min_ratio: float = 0.15) -> DataFrame:
     """Add ``tokens``, ``ratio`` and ``english`` (a token and ratio >= min_ratio)."""
-    n, ratio = function_word_share(F.col(text_col))
-    out = df.withColumn("_fw", F.struct(n.alias("n"), ratio.alias("r")))
-    out = out.withColumn("tokens", F.col("_fw.n").cast("int")).withColumn("ratio", F.col("_fw.r")).drop("_fw")
+    # inline keeps the counts apart from what uses them; merged, they would be counted anew for every use.
+    out = df.select("*", F.inline(F.array(function_word_counts(F.col(text_col)))).alias("tokens", "_hits"))
+    out = out.withColumn("ratio", F.try_divide(F.col("_hits").cast("double"), F.col("tokens").cast("double"))).drop("_hits")
     return out.withColumn("english", (F.col("tokens") > 0) & F.coalesce(F.col("ratio") >= min_ratio, F.lit(False)))
 
 

@@ -202,7 +202,8 @@ def event_time_trend_stream(spark: SparkSession, root: str, seconds: int = 3600,
     (``delay`` behind the newest creation time) closes windows and drops late rows."""
     out = out or job_dir(spark, "event_time_trend_stream", _scored(root), seconds=seconds, delay=delay)
     valid = M.valid_records(topic_stream(spark, _scored(root), M.COMMENTS_SCORED), M.COMMENTS_SCORED)
-    points = J.comment_points(valid).where(F.col("label").isNotNull()).withColumn(
+    # Comments are written before they arrive.  A creation time after that is wrong and would close all open windows.
+    points = J.comment_points(valid).where(F.col("label") <= F.unix_seconds("msg_ts") + 60).withColumn(
         "created_ts", F.timestamp_seconds("label"))
     J.run_to_end([J.time_window_trend_stream(spark, points, "created_ts", out, seconds=seconds, delay=delay)])
     return sinks.read_appended(spark, out, TREND_SCHEMA)
