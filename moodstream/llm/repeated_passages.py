@@ -167,6 +167,15 @@ def _by_bucket(bucket: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple[int, b
         yield int(bucket[a]), packed(*(x[a:b] for x in arrays))
 
 
+def _squeezed(value: bytes) -> bytes:
+    """The value's length and its compressed bytes; texts take about half the room that Spark's own compression leaves."""
+    return np.int64(len(value)).tobytes() + pa.compress(value, "zstd", asbytes=True)
+
+
+def _restored(value: bytes) -> bytes:
+    return pa.decompress(value[8:], int(np.frombuffer(value, np.int64, 1)[0]), "zstd", asbytes=True)
+
+
 def _rows(pairs: list[tuple[int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[0] for p in pairs], pa.int64()), pa.array([p[1] for p in pairs], pa.binary())], ["bucket", "value"])
 
@@ -254,13 +263,13 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             around[:, _AROUND], around[:, _AROUND + 1] = lead, rest
             place = (at - offsets[owner]).astype(np.uint32)
             pairs += _by_bucket(away, around.view(f"V{_AROUND + 2}").ravel(), ids[low:high][owner], keys[owner], place, np.full(len(at), home, np.int32))
-        return pa.Table.from_batches([_rows(pairs)])
+        return pa.Table.from_batches([_rows([(b, _squeezed(value)) for b, value in pairs])])
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Copies share the bytes around an anchor, so these are kept once however many texts hold them.
         surroundings, parts, seen = [], [], 0
         for batch in batches:
-            around, *rest = joined(batch.column("value").to_pylist(), f"V{_AROUND + 2}", np.int64, np.uint64, np.uint32, np.int32)
+            around, *rest = joined([_restored(v) for v in batch.column("value").to_pylist()], f"V{_AROUND + 2}", np.int64, np.uint64, np.uint32, np.int32)
             around = around.view(np.uint8).reshape(-1, _AROUND + 2)
             first, number = distinct_rows(around)
             surroundings.append(around[first])
