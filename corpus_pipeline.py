@@ -7,7 +7,7 @@ shared checkpoint folder, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.llm.decontamination import mark_contamination
@@ -33,10 +33,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return kept.withColumn("copy", F.row_number().over(same)).where("copy = 1").select(docs.columns)
 
 
+def readable(kept: Column) -> Column:
+    """The whole characters of bytes from which passages were cut.
+
+    Spark marks the halves of cut characters with a replacement character.  Those that the text had itself are written
+    as a null character and a letter meanwhile, and so are its null characters.
+    """
+    text = F.replace(F.replace(kept.cast("string"), F.lit("\0"), F.lit("\0N")), F.lit("\ufffd"), F.lit("\0F"))
+    whole = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    return F.replace(F.replace(whole, F.lit("\0F"), F.lit("\ufffd")), F.lit("\0N"), F.lit("\0"))
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; characters cut in half go too."""
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = remove_repeated_passages(docs).withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text")))
+    cut = remove_repeated_passages(docs).withColumn("text", F.when(F.col("n_removed") > 0, readable(F.col("kept"))).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
