@@ -33,6 +33,8 @@ _AROUND = _LEAD + PASSAGE_BYTES
 #: Bytes that the quicksort compares before the tries take over.
 _SHALLOW = 16
 _BUCKET_BYTES = 4 << 20
+#: Anchors compared, and packed values read, at once; larger arrays would leave workers with memory they don't give back.
+_AT_ONCE, _VALUES = 1 << 14, 64
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -144,7 +146,8 @@ def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for i in range(words.shape[1]):
         hashes = mix(hashes + words[:, i])
     _, first, number = np.unique(hashes, return_index=True, return_inverse=True)
-    if (words != words[first[number]]).any():  # different rows with one hash
+    parts = (slice(a, a + _AT_ONCE) for a in range(0, len(rows), _AT_ONCE))
+    if any((words[p] != words[first[number[p]]]).any() for p in parts):  # different rows with one hash
         _, first, number = np.unique(rows, axis=0, return_index=True, return_inverse=True)
     return first, number.ravel()
 
@@ -268,8 +271,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Copies share the bytes around an anchor, so these are kept once however many texts hold them.
         surroundings, parts, seen = [], [], 0
-        for batch in batches:
-            around, *rest = joined([_restored(v) for v in batch.column("value").to_pylist()], f"V{_AROUND + 2}", np.int64, np.uint64, np.uint32, np.int32)
+        for values in (batch.column("value").slice(a, _VALUES) for batch in batches for a in range(0, batch.num_rows, _VALUES)):
+            around, *rest = joined([_restored(v) for v in values.to_pylist()], f"V{_AROUND + 2}", np.int64, np.uint64, np.uint32, np.int32)
             around = around.view(np.uint8).reshape(-1, _AROUND + 2)
             first, number = distinct_rows(around)
             surroundings.append(around[first])

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from moodstream.llm.bytespans import BYTE_VALUES, FOLDED_VALUES, SPACED, prefix_sums, span_hash, word_spans
 
 #: Words kept at most; beyond that the cache starts anew, which changes speed only.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_000_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
