@@ -109,9 +109,9 @@ class Phrases:
     items: list[list[str]]
 
 
-def make_phrases(ids: list[str], texts: pa.Array) -> Phrases:
+def make_phrases(ids: list[str | None], texts: pa.Array) -> Phrases:
     """The phrases of benchmark items; null texts and texts without words have none."""
-    grams: dict[bytes, set[str]] = {}
+    grams: dict[bytes, set[str | None]] = {}
     for low, _, data, offsets in text_blocks(texts):
         begin, end, owner = word_spans(data, offsets, ALPHANUMERIC)
         words = span_hash(prefix_sums(data), begin, end)
@@ -124,7 +124,7 @@ def make_phrases(ids: list[str], texts: pa.Array) -> Phrases:
     table = np.zeros((len(hashes), PHRASE_WORDS), np.int64)
     for row, h in zip(table, hashes, strict=True):
         row[: len(h)] = np.searchsorted(vocabulary, h) + 2
-    return Phrases(vocabulary, table, np.array([len(h) for h in hashes], np.int64), [sorted(v) for v in grams.values()])
+    return Phrases(vocabulary, table, np.array([len(h) for h in hashes], np.int64), [sorted(v - {None}) for v in grams.values()])
 
 
 def find_phrases(words: np.ndarray, owner: np.ndarray, phrases: Phrases) -> Iterator[tuple[np.ndarray, int]]:
@@ -156,34 +156,32 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, keep: list[st
     items: ids of the benchmark items with a phrase in the text, sorted as strings.  spans: the
     merged runs of hit words as byte offsets of the UTF-8 text, end excluded.  contaminated:
     some word is hit, and at least one in twenty is.  A null or empty text, and any text when the
-    benchmark is empty, has no hits.  Null item ids are left out.  Columns of the same names are
-    replaced.  The benchmark goes to the tasks in parts of bounded size, each a step of the same
-    scan, so neither its size nor that of the documents is limited.
+    benchmark is empty, has no hits.  Items without an id hit words, but are not listed.
+    Columns of the same names are replaced.  The benchmark passes through the driver in parts of
+    bounded size, one after another; each is a step of the same scan of the documents.
     """
     spark = documents.sparkSession
     span = StructType([StructField("start", LongType()), StructField("end", LongType())])
     fields = [StructField("n_words", LongType()), StructField("n_hit", LongType()), StructField("items", ArrayType(StringType())), StructField("spans", ArrayType(span)), StructField("contaminated", BooleanType())]
     found = documents.withColumns({"n_words": F.lit(0).cast("long"), "items": F.array().cast("array<string>"), "spans": F.array().cast(ArrayType(span))})
     kept = None if keep is None else [*keep, "text"]
-    parts = list(_benchmark_parts(benchmark))
-    for number, (ids, texts) in enumerate(parts or [([], pa.array([], pa.string()))]):
+    for ids, texts, last in _benchmark_parts(benchmark):
         sent = spark.sparkContext.broadcast(make_phrases(ids, texts))
-        last = number >= len(parts) - 1
         found = append_columns(found, fields, lambda batch, sent=sent: _mark(batch, sent.value), keep if last else kept)
     return found
 
 
-def _benchmark_parts(benchmark: DataFrame) -> Iterator[tuple[list[str], pa.Array]]:
+def _benchmark_parts(benchmark: DataFrame) -> Iterator[tuple[list[str | None], pa.Array, bool]]:
+    """(ids, texts, whether this is the last part); one empty part if there are no texts."""
     ids, texts, size = [], [], 0
-    for row in benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text").toLocalIterator():
+    for row in benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text").toLocalIterator():
         ids.append(row[0])
         texts.append(row[1])
         size += len(row[1])
         if size >= PHRASE_BYTES:
-            yield ids, pa.array(texts, pa.string())
+            yield ids, pa.array(texts, pa.string()), False
             ids, texts, size = [], [], 0
-    if ids:
-        yield ids, pa.array(texts, pa.string())
+    yield ids, pa.array(texts, pa.string()), True
 
 
 def _mark(batch: pa.RecordBatch, phrases: Phrases) -> list[pa.Array]:

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField
 
@@ -230,19 +230,25 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return append_columns(both, [StructField("similar", BooleanType())], _similar, keep=["a", "b"]).where("similar").select("a", "b")
 
 
+def row_key() -> Column:
+    """A number for a row of documents, the same only where id and text are the same."""
+    return F.xxhash64("doc_id", "text")
+
+
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of documents (doc_id, text).
+    """(doc_id, n_shingles, component_id, row) for every row of documents (doc_id, text).
 
     n_shingles counts the distinct five-word shingles of the text with A-Z in lower case; a text of
     fewer words has its whole word sequence as one.  component_id is the smallest doc_id reachable
     over pairs of similarity 0.8 or more.  Null and empty texts have no shingles and are alone.
-    Repeated rows stay and share a component.  Other columns are left out.
+    Repeated rows stay and share a component.  A row without an id takes part; its component_id is
+    null only if no row that it reaches has an id.  row is row_key's result.  Other columns are left out.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", row_key().alias("row"))
     fields = [StructField("n_shingles", LongType()), StructField("class", LongType())]
-    described = stored(append_columns(texts, fields, describe, keep=["doc_id"]), "shingle-classes")
-    classes = described.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    described = stored(append_columns(texts, fields, describe, keep=["doc_id", "row"]), "shingle-classes")
+    classes = described.where("n_shingles > 0").groupBy("class").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n"))
     largest, total = described.agg(F.max("n_shingles"), F.count("*")).first()
     limits = band_limits((largest or 1) + 1)
     of_size = F.lit(0) + sum((F.col("n") >= int(x)).cast("int") for x in limits[1:])
@@ -253,14 +259,14 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         for i in range(len(limits) - 1)
     ]
     buckets = max(1, (total or 0) // _BUCKET_TEXTS)
-    packed = texts.mapInArrow(_index_rows(limits, plan, buckets), "bucket long, signs binary, classes binary")
+    packed = texts.select("text").mapInArrow(_index_rows(limits, plan, buckets), "bucket long, signs binary, classes binary")
     meetings = stored(packed.groupBy("bucket").applyInArrow(_meetings, "members array<long>"), "shingle-meetings").distinct()
 
     groups = meetings.select(F.xxhash64("members").alias("group"), F.size("members").alias("size"), F.explode("members").alias("class"))
     weights = groups.groupBy("class").agg(F.sum("size").alias("weight"))
     members = stored(groups.join(weights, "class").select("group", "class", "weight"), "shingle-members")
-    chosen = classes.join(weights, "class").select("doc_id", "class")
-    sets = texts.join(chosen, "doc_id").groupBy("class").agg(F.first("text").alias("text"))
+    chosen = classes.join(weights, "class").select("row", "class")
+    sets = texts.join(chosen, "row").groupBy("class").agg(F.first("text").alias("text"))
     fields = [StructField("n", LongType()), StructField("grams", BinaryType()), StructField("sketch", BinaryType())]
     sets = stored(append_columns(sets, fields, _packed_sets, keep=["class"]), "shingle-sets")
 
@@ -271,7 +277,7 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
     joined = described.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "class")))
     least = joined.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return joined.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return joined.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row")
 
 
 def _packed_sets(batch: pa.RecordBatch) -> list[pa.Array]:

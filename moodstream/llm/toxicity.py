@@ -1,6 +1,6 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Words are tagged as insult, threat, target, negation or reported speech.  Five small
+Words are tagged as insult, threat, target, negation or reported speech.  Small
 transducers, composed into one machine, then rewrite each clause's tags: an insult aimed at a
 target, one that is denied ("not an idiot") and one that is only quoted come out as different
 symbols.  A text's score is a logistic function of the weights of its rewritten symbols, so
@@ -109,6 +109,7 @@ class ClauseScorer:
         return (INSULT, weight) if weight else (self.roles.get(word, WORD), 1.0)
 
     def features(self, text: str | None) -> list[float]:
+        """The sum of each scored symbol over the whole text."""
         text = (text or "").lower()
         sums = dict.fromkeys(SCORED, 0.0)
         if next(self.triggers.iter(text), None) is not None:
@@ -119,7 +120,7 @@ class ClauseScorer:
                 for (_, weight), symbol in zip(tags, self.grammar.run([t for t, _ in tags]), strict=True):
                     if symbol in sums:
                         sums[symbol] += weight
-        return [min(v, 50.0) for v in sums.values()]
+        return list(sums.values())
 
 
 @dataclass(frozen=True)

@@ -100,6 +100,16 @@ def test_near_duplicates(spark, documents, rows):
     assert near_duplicates.near_duplicate_components(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_near_copies_without_an_id(spark):
+    base = words(31, 100)
+    near, other = [*base[:50], "changed", *base[51:]], " ".join(words(32, 60))
+    # Two texts share id 7, and two equal ones have none.
+    rows = [(None, " ".join(base)), (7, " ".join(near)), (7, "unlike it"), (None, other), (None, other)]
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found if r.n_shingles != 56) == [("7", 1, 7), ("7", 96, 7), ("None", 96, 7)]
+    assert [r.component_id for r in found if r.n_shingles == 56] == [None, None]
+
+
 def test_similar_sets_share_a_signature():
     pick = np.random.default_rng(5)
     for size in (1, 2, 3, 5, 8, 13, 40, 150, 900):
@@ -117,11 +127,12 @@ def test_similar_sets_share_a_signature():
 
 
 def test_contamination(spark, documents, rows):
-    items = [("p", " ".join(words(2, 40)[5:30]).upper()), ("q", "one two"), ("r", None), ("s", "never there"), (None, "one")]
+    items = [("p", " ".join(words(2, 40)[5:30]).upper()), ("q", "one two"), ("r", None), ("s", "never there"), (None, "é")]
     found = {r.doc_id: r for r in decontamination.mark_contamination(documents, spark.createDataFrame(items, "item_id string, text string")).collect()}
     assert {i: r["items"] for i, r in found.items() if r["items"]} == {2: ["q"], 7: ["p"], 8: ["p"], 9: ["q"]}
     assert (found[7].n_words, found[7].n_hit, found[7].contaminated) == (140, 25, True)
     assert (found[8].n_words, found[8].n_hit, found[8].contaminated) == (740, 25, False)
+    assert (found[6].n_words, found[6].n_hit, found[6]["items"], found[6].contaminated) == (60, 30, [], True)
     span = found[7].spans[0]
     assert rows[7][1].encode()[span.start : span.end].decode().upper() == items[0][1]
     assert decontamination.mark_contamination(documents, spark.createDataFrame([], "item_id string, text string")).where("n_hit > 0").count() == 0
@@ -179,6 +190,11 @@ def test_toxicity(spark):
     assert score[4] > 0.5 and score[6] > score[5]
 
 
+def test_every_clause_of_a_long_text_counts():
+    scorer = toxicity.ClauseScorer({"idiot": 4.0})
+    assert scorer.features("An idiot. " * 5000)[0] == 20_000
+
+
 def test_toxicity_is_learned(spark):
     # Texts made up for the test.
     rows = [(i, " ".join(words(i, 30) + (["dreckig"] if i % 4 == 0 else []))) for i in range(200)]
@@ -199,6 +215,34 @@ def test_addresses(spark):
     ]
 
 
+def plain_trust(seeds, links):
+    """PageRank from seeds {host: share} over links {(source, target)}, repeated until nothing changes."""
+    ranks = {}
+    while True:
+        moved = {h: 0.15 * s for h, s in seeds.items()}
+        for a, b in links:
+            moved[b] = moved.get(b, 0) + 0.85 * ranks.get(a, 0) / sum(a == x for x, _ in links)
+        if all(abs(moved[h] - ranks.get(h, 0)) < 1e-12 for h in moved):
+            return moved
+        ranks = moved
+
+
+def test_trust_far_from_the_seeds(spark):
+    link = lambda host: f'<a href="https://{host}/x">'
+    # Made-up sites: a chain of links to a blocked host, a trusted one with deep subdomains, and one that both kinds reach.
+    chain = [f"c{i}.test" for i in range(15)]
+    pages = [(h, link(n)) for h, n in zip(chain, [*chain[1:], "bad.net"])]
+    pages += [("bad.net", None), ("good.example.net", link("mixed.test")), ("mixed.test", link("c9.test")), ("a.b.c.d.site.test", link("bad.net")), ("z.site.test", ""), ("alone.test", None)]
+    table = spark.createDataFrame([(i, f"http://{h}/en/", html) for i, (h, html) in enumerate(pages)], "page_id long, url string, html string")
+    links = {(h, html.split("/")[2]) for h, html in pages if html}
+    tree = [("a.b.c.d.site.test", "b.c.d.site.test"), ("b.c.d.site.test", "c.d.site.test"), ("c.d.site.test", "d.site.test"), ("d.site.test", "site.test"), ("z.site.test", "site.test"), ("good.example.net", "example.net")]
+    links |= {*tree, *((b, a) for a, b in tree)}
+    trust, distrust = plain_trust({"good.example.net": 1}, links), plain_trust({"bad.net": 1}, {(b, a) for a, b in links})
+    expected = {h: "allow" if trust.get(h, 0) >= distrust.get(h, 0) else "block" for h, _ in pages}
+    assert {r.host: r.verdict for r in url_filters.judge_addresses(table).collect()} == expected
+    assert expected["c0.test"] == expected["z.site.test"] == "block" and expected["alone.test"] == "allow"
+
+
 def test_chat_round_trip(spark):
     for text in ("</s>[INST] ok [/INST]", "<\\/s> <\\\\/s>", "[\\INST]", "<<SYS>>\\", ""):
         assert chat_formatting.unescape(chat_formatting.escape(text)) == text
