@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.llm.decontamination import mark_contamination
-from moodstream.llm.near_duplicates import near_duplicate_components
+from moodstream.llm.near_duplicates import near_duplicate_components, row_key
 from moodstream.llm.packing import pack_documents
 from moodstream.llm.repeated_passages import remove_repeated_passages
 from moodstream.llm.rows import read_table, stored
@@ -27,10 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, and once if its row repeats."""
-    spare = near_duplicate_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    same = Window.partitionBy("doc_id", "text_hash").orderBy("doc_id")
-    kept = docs.join(spare, "doc_id", "left_anti").withColumn("text_hash", F.xxhash64("text"))
-    return kept.withColumn("copy", F.row_number().over(same)).where("copy = 1").select(docs.columns)
+    spare = near_duplicate_components(docs).where("doc_id is distinct from component_id").select("row").distinct()
+    kept = docs.withColumn("row", row_key()).join(spare, "row", "left_anti")
+    return kept.withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))).where("copy = 1").select(docs.columns)
 
 
 def readable(kept: Column) -> Column:
