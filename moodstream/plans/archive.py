@@ -12,8 +12,9 @@ from moodstream.functions.timefmt import epoch_seconds, utc_date
 from moodstream.operators.dedupe import VERSION_FIELDS, crawl_rank, latest_per_key
 from moodstream.operators.forest import place_in_trees
 from moodstream.operators.language import FUNCTION_WORDS, flag_english
+from moodstream.operators.standing import standing
 from moodstream.operators.themes import describe_themes, held_out_quality, learn_themes, theme_shares
-from moodstream.session import job_dir
+from moodstream.session import checkpoint_root, job_dir
 from moodstream.tables import load, table_path
 
 ROW_KEY = ("source_file", "line_no")
@@ -96,6 +97,24 @@ def reply_trees(spark: SparkSession, root: str) -> DataFrame:
     return placed.select("id", "link_id", "root_id", "depth", "replies", "descendants")
 
 
+def influential_commenters(spark: SparkSession, root: str) -> DataFrame:
+    """Every archive author's comments, the replies they drew from others, and their influence.
+
+    A reply is a vote for the author it answers, and counts for more from an influential author.  Each comment is taken as
+    last crawled; those of deleted authors are left out.
+    """
+    checkpoint_root(spark)
+    a = load(spark, root, "comment_archive")
+    current = latest_per_key(a, "id", crawl_rank(), ["id", "author", "parent_id"]).where("author <> '[deleted]'").select("id", "author", "parent_id")
+    replies = current.where("parent_id like 't1\\_%'").select(F.col("author").alias("voter"), F.expr("substring(parent_id, 4)").alias("id"))
+    votes = replies.join(current.select("id", F.col("author").alias("name")), "id").where("voter <> name")
+    votes = votes.groupBy("voter", "name").agg(F.count(F.lit(1)).alias("votes")).checkpoint()
+    authors = current.groupBy(F.col("author").alias("name")).agg(F.count(F.lit(1)).alias("comments")).checkpoint()
+    received = votes.groupBy("name").agg(F.sum("votes").alias("votes"))
+    found = authors.join(received, "name", "left").fillna(0, ["votes"]).join(standing(authors, votes), "name")
+    return found.select(F.col("name").alias("author"), "comments", "votes", F.col("standing").alias("influence"))
+
+
 def language_id_model(spark: SparkSession, root: str, holdout_mod: int = 5) -> DataFrame:
     """Train a language identifier on the tagged documents (all but every
     ``holdout_mod``-th doc_id), store it, tag every archive comment, and return the
