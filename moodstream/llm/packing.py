@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from moodstream.llm.bytespans import text_blocks
 from moodstream.llm.rows import append_columns, bounded_batches, read_table, stored
@@ -196,6 +196,30 @@ def rarest_terms(ids: np.ndarray, sizes: np.ndarray, spread: np.ndarray) -> np.n
     return rarest[:, 0] << 42 | rarest[:, 1] << 21 | rarest[:, 2]
 
 
+def _order_keys(related: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """related and row as bytes that sort like the pairs of both."""
+    return np.column_stack([related, row]).astype(">u8").view("S16")[:, 0]
+
+
+def range_bounds(encoded: DataFrame, kind: type, counts: TermCounts, tasks: int) -> np.ndarray:
+    """Keys that divide all documents into about equal ranges, one for each task.
+
+    They are read off some hundred documents for each task; every document then goes to the range of its own key.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array(rarest_terms(*_lines(batch, kind), counts.spread)), batch.column("row")], ["related", "row"])
+
+    if tasks == 1:
+        return np.zeros(0, "S16")
+    some = encoded.select("row", "ids").sample(min(1.0, 200 * tasks / counts.documents), seed=5)
+    found = some.mapInArrow(keys, "related long, row long").toPandas()
+    ordered = np.sort(_order_keys(found["related"].to_numpy(np.int64), found["row"].to_numpy(np.int64)))
+    return ordered[np.arange(1, tasks) * len(ordered) // tasks] if len(ordered) else ordered
+
+
 def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Pieces of all documents (doc_id, text), placed in sequences of at most 2048 ids.
 
@@ -231,10 +255,16 @@ def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     bounded_batches(documents.sparkSession)
     encoded = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "row long, doc_id long, ids binary"), "document-ids")
     counts = count_terms(encoded, kind, vocabulary)
-    related = append_columns(encoded, [StructField("related", LongType())], lambda b: [pa.array(rarest_terms(*_lines(b, kind), counts.spread))])
     tasks = max(1, round(counts.documents * counts.length / SHARD_IDS))
+    bounds = range_bounds(encoded, kind, counts, tasks)
+
+    def place(batch: pa.RecordBatch) -> list[pa.Array]:
+        related = rarest_terms(*_lines(batch, kind), counts.spread)
+        return [pa.array(related), pa.array(np.searchsorted(bounds, _order_keys(related, batch.column("row").to_numpy()), "right").astype(np.int32))]
+
+    placed = append_columns(encoded, [StructField("related", LongType()), StructField("range", IntegerType())], place)
     # The row number splits groups of any size, such as many copies of one text.
-    near = related.repartitionByRange(tasks, "related", "row").sortWithinPartitions("related", "row")
+    near = placed.repartitionById(tasks, "range").sortWithinPartitions("related", "row")
     return near.select("doc_id", "ids").mapInArrow(run, PIECES)
 
 

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,9 +39,22 @@ def learn_themes(texts: DataFrame, k: int, words: str = "words", vocabulary: int
     found = texts.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
     found = found.where(F.col("texts").between(min_texts, texts.count() / 2)).orderBy(F.desc("texts"), "word").limit(vocabulary)
     counter = CountVectorizerModel.from_vocabulary([r.word for r in found.collect()], inputCol=words, outputCol="counts")
-    counted = counter.transform(texts).where(F.size(words) > 0)
+    # Every pass reads the counts again, so they are made once and kept; that takes a few bytes for each different word of a text.
+    counted = counter.transform(texts).where(F.size(words) > 0).select("counts").persist(StorageLevel.MEMORY_AND_DISK)
     lda = LDA(k=k, featuresCol="counts", maxIter=passes, seed=seed, optimizer="online", subsamplingRate=0.2, topicDistributionCol="themes")
-    return Themes(counter, lda.fit(counted))
+    try:
+        return Themes(counter, lda.fit(counted))
+    finally:
+        counted.unpersist()
+
+
+def known_words() -> Column:
+    """``word, uses`` of the words of the vocabulary that a text has, from its counts.
+
+    The counts are sparse; written out for the whole vocabulary they would take thousands of times the space.
+    """
+    counts = F.unwrap_udt("counts")
+    return F.arrays_zip(counts["indices"].alias("word"), counts["values"].alias("uses"))
 
 
 def describe_themes(themes: Themes, n: int = 8) -> list[list[str]]:
@@ -54,7 +68,7 @@ def describe_themes(themes: Themes, n: int = 8) -> list[list[str]]:
 def theme_shares(themes: Themes, texts: DataFrame, keys: Sequence[str], words: str = "words") -> DataFrame:
     """``keys..., theme, words, share``: how the known words of the texts of each group divide over the themes."""
     counted = themes.words.transform(texts)
-    size = F.aggregate(vector_to_array("counts"), F.lit(0.0), lambda a, x: a + x)
+    size = F.aggregate(known_words(), F.lit(0.0), lambda a, x: a + x["uses"])
     mixed = themes.model.transform(counted.withColumn("known", size).where("known > 0"))
     parts = mixed.select(*keys, "known", F.posexplode(vector_to_array("themes")).alias("theme", "part"))
     sums = parts.groupBy(*keys, "theme").agg(F.sum(F.col("known") * F.col("part")).alias("words"))
@@ -70,6 +84,6 @@ def held_out_quality(themes: Themes, texts: DataFrame, words: str = "words") ->
     counted = themes.words.transform(texts).where(F.size(words) > 0)
     weights = themes.model.topicsMatrix().toArray().sum(1)
     frequency = np.log(weights / weights.sum())
-    uses = counted.select(F.posexplode(vector_to_array("counts")).alias("word", "uses")).groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 0")
+    uses = counted.select(F.inline(known_words())).groupBy("word").agg(F.sum("uses").alias("uses"))
     uses = np.array([(r.word, r.uses) for r in uses.collect()])  # one row for each word of the vocabulary at most
     return -themes.model.logPerplexity(counted), float((frequency[uses[:, 0].astype(int)] * uses[:, 1]).sum() / uses[:, 1].sum())
