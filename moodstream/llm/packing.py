@@ -184,16 +184,21 @@ def count_terms(encoded: DataFrame, kind: type, vocabulary: int) -> TermCounts:
 
 
 def rarest_terms(ids: np.ndarray, sizes: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    """The three rarest subwords that each document shares with others, in one number; related ones are near."""
-    document, term, _ = document_terms(ids, sizes)
-    shared = spread[term] > 1
-    document, term = document[shared], term[shared]
-    order = np.lexsort((term, spread[term], document))
-    document, term = document[order], term[order]
-    number = np.arange(len(document)) - np.searchsorted(document, document)
-    rarest, few = np.full((len(sizes), 3), (1 << 21) - 1), number < 3
-    rarest[document[few], number[few]] = term[few]
-    return rarest[:, 0] << 42 | rarest[:, 1] << 21 | rarest[:, 2]
+    """The three rarest subwords that each document shares with others, in one number; related ones are near.
+
+    Every document has its end at least.
+    """
+    order = np.argsort(spread, kind="stable")
+    shared = order[spread[order] > 1]
+    place = np.full(len(spread), len(shared), np.int32)
+    place[shared] = np.arange(len(shared))
+    terms = np.append(shared, (1 << 21) - 1)
+    left, starts, related = place[ids], np.cumsum(sizes) - sizes, np.zeros(len(sizes), np.int64)
+    for _ in range(3):
+        rarest = np.minimum.reduceat(left, starts)
+        related = related << 21 | terms[rarest]
+        left[left == np.repeat(rarest, sizes)] = len(shared)
+    return related
 
 
 def _order_keys(related: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -236,8 +241,10 @@ def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for low, high, data, offsets in text_blocks(batch.column("text")):
                 ids, starts = encoder(tokenizer).encode(data, offsets)
-                lines = [np.append(ids[a:b], END).astype(kind).tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + high - low)), batch.column("doc_id")[low:high], pa.array(lines, pa.binary())], ["row", "doc_id", "ids"])
+                ends = ((starts + np.arange(len(starts))) * np.dtype(kind).itemsize).astype(np.int32)
+                line = np.insert(ids, starts[1:], END).astype(kind)
+                lines = pa.Array.from_buffers(pa.binary(), high - low, [None, pa.py_buffer(ends), pa.py_buffer(line)])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + high - low)), batch.column("doc_id")[low:high], lines], ["row", "doc_id", "ids"])
                 row += high - low
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ one string.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from moodstream.llm.bytespans import BYTE_VALUES, FOLDED_VALUES, SPACED, prefix_sums, span_hash, word_spans
 
 #: Places for known words, a power of two.  A new word takes the place of the one there, which changes speed only.
-PLACES = 1 << 18
+PLACES = 1 << 19
 #: Ids kept for known words at most; beyond that the cache starts anew.
 KEPT_IDS = 1 << 21
 #: Words that go to the tokenizer in one string.
@@ -62,7 +63,7 @@ class SubwordEncoder:
         """Ids of the words end to end, and how many each has."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         size = np.array([len(ids) for ids in found], np.int64)
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(size.sum())), size
+        return np.fromiter(chain.from_iterable(found), np.int32, int(size.sum())), size
 
     def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same for words of letters alone, each of which the tokenizer closes once, at its end."""

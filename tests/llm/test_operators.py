@@ -153,6 +153,14 @@ def test_packing(documents, rows):
         assert total <= 2048 and total & (total - 1) == 0
 
 
+def test_rarest_terms_are_shared_and_ties_go_to_smaller_ones():
+    lines = [[7, 3, 7, 5, 4, 1], [3, 5, 9, 1], [1]]  # 9 and 4 are in no other document
+    spread = np.array([0, 0, 0, 9, 1, 2, 0, 2, 0, 1])
+    none = (1 << 21) - 1
+    found = packing.rarest_terms(np.concatenate(lines), np.array([6, 4, 1]), spread)
+    assert [[f >> 42, f >> 21 & none, f & none] for f in found.tolist()] == [[5, 7, 3], [5, 3, none], [none] * 3]
+
+
 def test_related_documents_are_packed_together_wherever_they_are(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_IDS", 20_000)
     texts = [words(i, 60) for i in range(300)]
