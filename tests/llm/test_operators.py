@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from moodstream.llm import (
@@ -19,6 +21,7 @@ from moodstream.llm import (
     toxicity,
     url_filters,
 )
+from moodstream.llm.rows import stored
 from moodstream.llm.subwords import tokenizer_file
 
 DOCUMENTS = "doc_id long, text string, bucket string, score string"
@@ -356,6 +359,25 @@ def test_all_pairs_of_neighbours_are_counted(spark):
         assert (uses[place] == np.where(known[at] == pairs[i], times[at], 0)).all()
 
 
+def test_finding_pairs_takes_little_memory():
+    pick, kind = np.random.default_rng(5), np.zeros(language_model.VOCABULARY, np.int64)
+    ids = pick.integers(2, 500, 2_000_000).astype(np.uint16)
+    tracemalloc.start()
+    pairs, place = language_model.find_pairs(ids, np.array([0, len(ids)]), kind, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * len(ids)
+    first, second = np.divmod(pairs[place] & 0xFFFFFFFF, language_model.VOCABULARY)
+    assert (second == ids).all() and (first[1:] == ids[:-1]).all() and first[0] == language_model.END
+
+
+def test_large_rows_are_read_one_at_a_time(spark):
+    values = spark.range(0, 5, 1, 1).selectExpr("id", "repeat(sha2(string(id), 256), 40000) value")
+    files = stored(values, "large-rows", large_rows=True).inputFiles()
+    groups = [pq.read_metadata(f.removeprefix("file://")) for f in files]
+    assert [(g.num_rows, g.num_row_groups) for g in groups] == [(5, 5)]
+
+
 def test_attention_model_beats_word_frequencies_on_unseen_texts(spark, data_root):
     rows = language_model.document_language_scores(spark, f"{data_root}/sf0.1").where("held_out").collect()
     assert rows and sum(r.score for r in rows) > sum(r.base_score for r in rows)
