@@ -74,21 +74,26 @@ def words_by_length(df: DataFrame, text_col: str, order: Sequence[str], chunk_wo
     """Words (case, punctuation and repeats kept) grouped by code-point length, joined by
     single spaces in message ``order`` and then position: ``length, count, words``.
 
-    Words get their position within their length from ``ordered_index`` (range
-    partitioned, so a common length spreads over many tasks), and are joined in chunks
-    of ``chunk_words`` consecutive words; only the chunk texts of a length are put
-    together at the end.  That last step is the result row itself, which holds every
-    word of the length.
+    ``ordered_index`` numbers the places in the order without their texts.  The texts are
+    then sent on in chunks of consecutive places, of about ``chunk_words`` words if a message
+    has a hundred.  Each chunk joins its words by length; only the chunk texts of a length are
+    put together at the end.  That last step is the result row itself, which holds every word
+    of the length.
     """
     from moodstream.operators.sequence import ordered_index
 
-    pieces = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), " "), lambda t: t != "")
-    w = df.select(*order, F.posexplode(pieces).alias("position", "word"))
+    # Messages at the same place share its number, so their words are ordered by position.
+    places = ordered_index(df.select(*order).distinct(), order, name="_place")
+    places = places.select(*[F.col(c).alias(f"_{c}") for c in order], "_place")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in order]
+    chunk = F.floor(F.col("_place") / max(1, chunk_words // 100)).cast("bigint")
+    messages = df.select(*order, F.col(text_col).alias("_text")).join(places, same)
+    messages = messages.select(chunk.alias("_chunk"), "_place", "_text").repartition("_chunk")
+    pieces = F.filter(F.split(F.coalesce(F.col("_text"), F.lit("")), " "), lambda t: t != "")
+    w = messages.select("_chunk", "_place", F.posexplode(pieces).alias("position", "word"))
     w = w.withColumn("length", F.length("word").cast("int"))
-    idx = ordered_index(w, [*order, "position"], ["length"])
-    idx = idx.withColumn("_chunk", F.floor(F.col("_idx") / chunk_words).cast("bigint"))
-    item = F.struct(F.col("_idx"), F.col("word"))
-    chunks = idx.groupBy("length", "_chunk").agg(
+    item = F.struct("_place", "position", "word")
+    chunks = w.groupBy("length", "_chunk").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda s: s["word"]), " ").alias("_text"),
         F.count(F.lit(1)).alias("_n"))
     out = chunks.groupBy("length").agg(

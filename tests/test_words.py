@@ -100,6 +100,23 @@ def test_words_by_length_keeps_every_word_in_order(spark):
     assert got == {1: (3, "A b a"), 2: (2, "cc bb")}
 
 
+def test_words_by_length_orders_copies_and_missing_keys(spark):
+    # Texts made up for the test.  Rows at the same place in the order take turns word by word; missing keys come first.
+    rows = [(2, 1, "x yy zz"), (2, 1, "x yy zz"), (1, None, "late  b"), (None, 5, "first"), (3, 1, ""), (3, 2, None), (3, 3, "\U0001f680 Ab")]
+    df = spark.createDataFrame(rows, "a int, b int, body string").repartition(3)
+    for chunk_words in (1, 200, 10_000):
+        got = {r.length: (r["count"], r.words) for r in W.words_by_length(df, "body", ("a", "b"), chunk_words).collect()}
+        assert got == {1: (4, "b x x \U0001f680"), 2: (5, "yy yy zz zz Ab"), 4: (1, "late"), 5: (1, "first")}
+    assert W.words_by_length(df.where("a = 3 and b < 3"), "body", ("a", "b")).count() == 0
+
+
+def test_words_by_length_shuffles_single_words_never(spark):
+    df = spark.createDataFrame([(1, "to the moon"), (2, "no")], "a int, body string")
+    plan = W.words_by_length(df, "body", ["a"])._jdf.queryExecution().executedPlan().toString()
+    after_splitting = plan[: plan.index("Generate posexplode")]
+    assert after_splitting.count("Exchange ") == 1  # the joined texts of each length
+
+
 def test_words_by_length_matches_brute_force(spark, sf001):
     rows = sorted(brute.valid(sf001, "scored_messages", "comments.scored"), key=brute.arrival)
     groups = {}
