op10_decontamination: locate all benchmark phrases of a block together

Symptom: finding benchmark passages took most of its processor time in many tiny steps, one series for each phrase that a block of text holds.
Evidence: a profile over 80 MB of documents showed 15,918 separate lookups of places in the text, 15 of 21 seconds; 198 CPU seconds a GB over 0.51 GB.
Fix: look up the places of all phrases of a block in one go, 65,536 at a time at most so that memory stays bounded; the index and the search are the same.
Effect: at 0.6 GB of input CPU 267 -> 144 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2190 -> 635 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 55 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 235 -> 140 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,6 +26,8 @@ PHRASE_WORDS = 13
 #: Bytes of benchmark text whose phrases are sent to the tasks at once.
 PHRASE_BYTES = 8 << 20
 SHARD_BYTES = 1 << 20
+#: Occurrences that are located at once.
+LOCATED = 1 << 16
 _SAMPLE = 8
 
 
@@ -127,8 +129,8 @@ def make_phrases(ids: list[str | None], texts: pa.Array) -> Phrases:
     return Phrases(vocabulary, table, np.array([len(h) for h in hashes], np.int64), [sorted(v - {None}) for v in grams.values()])
 
 
-def find_phrases(words: np.ndarray, owner: np.ndarray, phrases: Phrases) -> Iterator[tuple[np.ndarray, int]]:
-    """(first words of all occurrences, phrase number) of phrases within single texts."""
+def find_phrases(words: np.ndarray, owner: np.ndarray, phrases: Phrases) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(first words, phrase numbers) of the occurrences of all phrases within single texts, up to LOCATED at once."""
     if not len(words) or not len(phrases.items):
         return
     number = np.searchsorted(phrases.vocabulary, words)
@@ -146,8 +148,12 @@ def find_phrases(words: np.ndarray, owner: np.ndarray, phrases: Phrases) -> Iter
     sequence[here], source[here] = number[at] + 2, at
     index = FMIndex(sequence, len(phrases.vocabulary) + 2)
     low, high = index.search(phrases.words, phrases.lengths)
-    for phrase in np.flatnonzero(low < high):
-        yield source[index.locate(np.arange(low[phrase], high[phrase]))], int(phrase)
+    found = np.flatnonzero(low < high)
+    last = np.cumsum(high[found] - low[found])
+    for part in range(0, int(last[-1]) if len(found) else 0, LOCATED):
+        nth = np.arange(part, min(part + LOCATED, last[-1]))
+        of = np.searchsorted(last, nth, "right")
+        yield source[index.locate(high[found][of] - last[of] + nth)], found[of]
 
 
 def mark_contamination(documents: DataFrame, benchmark: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -195,8 +201,9 @@ def _mark(batch: pa.RecordBatch, phrases: Phrases) -> list[pa.Array]:
         for at, phrase in find_phrases(span_hash(prefix_sums(data), begin, end), owner, phrases):
             np.add.at(change, at, 1)
             np.add.at(change, at + phrases.lengths[phrase], -1)
-            for i in np.unique(owner[at]).tolist():
-                named.setdefault(i, set()).update(phrases.items[phrase])
+            for pair in np.unique(owner[at] * len(phrases.items) + phrase).tolist():
+                i, number = divmod(pair, len(phrases.items))
+                named.setdefault(i, set()).update(phrases.items[number])
         hit = np.cumsum(change[:-1]) > 0
         first = np.append(0, np.cumsum(count))
         for i in range(high - low):

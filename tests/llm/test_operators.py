@@ -21,6 +21,7 @@ from moodstream.llm import (
     toxicity,
     url_filters,
 )
+from moodstream.llm.bytespans import ALPHANUMERIC, prefix_sums, span_hash, text_blocks, word_spans
 from moodstream.llm.rows import stored
 from moodstream.llm.subwords import tokenizer_file
 
@@ -141,6 +142,30 @@ def test_contamination(spark, documents, rows):
     assert decontamination.mark_contamination(documents, spark.createDataFrame([], "item_id string, text string")).where("n_hit > 0").count() == 0
 
 
+def test_phrases_are_located_together(monkeypatch):
+    passage = words(41, 60)
+    items = pa.array([" ".join(passage), "same " * 15, "one two"])
+    texts = pa.array([None, "", " ".join(passage), "x " + " ".join(passage[:30]), "same " * 40, "one", "two one two", " ".join(passage)])
+    phrases = decontamination.make_phrases(["p", None, "q"], items)
+    ((_, _, data, offsets),) = text_blocks(texts)
+    begin, end, owner = word_spans(data, offsets, ALPHANUMERIC)
+    hashes = span_hash(prefix_sums(data), begin, end)
+    wanted = [phrases.vocabulary[row[:n] - 2].tolist() for row, n in zip(phrases.words, phrases.lengths, strict=True)]
+    expected = [(i, k) for i in range(len(hashes)) for k, w in enumerate(wanted) if hashes[i : i + len(w)].tolist() == w and owner[i] == owner[i + len(w) - 1]]
+
+    calls, locate = [], decontamination.FMIndex.locate
+    monkeypatch.setattr(decontamination.FMIndex, "locate", lambda index, rows: calls.append(len(rows)) or locate(index, rows))
+
+    def found():
+        return sorted((int(i), int(k)) for at, phrase in decontamination.find_phrases(hashes, owner, phrases) for i, k in np.broadcast(at, phrase))
+
+    assert found() == expected
+    assert calls == [len(expected)]
+    monkeypatch.setattr(decontamination, "LOCATED", 50)
+    assert found() == expected
+    assert max(calls[1:]) == 50
+
+
 def test_packing(documents, rows):
     from tokenizers import Tokenizer
 
